@@ -13,15 +13,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.operators import marts
-from ridelake.session import use_utc
-from ridelake.sources.tables import lake_table
+from ridelake.functions.schemas import BRONZE_SCHEMA
+from ridelake.operators import marts, quality
+from ridelake.plans.refresh import refresh_marts
+from ridelake.session import new_run_folder, use_utc
+from ridelake.sources.tables import lake_table, publish_table, read_table
 
 # Default parameters of the jobs.
 AS_OF = dt.date(2025, 9, 28)
 SILVER_DAYS = 7
 SINCE = dt.date(2025, 9, 21)
 MARKET = "CA-AB"
+RUN_TS = dt.datetime(2025, 9, 29, 0, 0, 0, tzinfo=dt.timezone.utc)
+BRONZE_SUITE_NAME = "bronze_trips"
 
 
 def _bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -69,3 +73,67 @@ def mart_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     bronze = _bronze(spark, lake_dir)
     silver = marts.silver_trips(bronze, AS_OF, SILVER_DAYS)
     return marts.mart_reconciliation(silver, marts.market_hourly_kpis(silver))
+
+
+def _stored_bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bronze with its columns as stored, for checks of the column layout."""
+    use_utc(spark)
+    return spark.read.parquet(f"{lake_dir.rstrip('/')}/bronze_trips.parquet")
+
+
+def _rules(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return lake_table(spark, lake_dir, "quality_rules")
+
+
+def expect_columns_ordered(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.validate(_stored_bronze(spark, lake_dir), quality.BRONZE_SUITE[:1])
+
+
+def expect_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.validate(_bronze(spark, lake_dir), quality.BRONZE_SUITE[1:3])
+
+
+def expect_duration_between(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return quality.validate(_bronze(spark, lake_dir), quality.BRONZE_SUITE[3:])
+
+
+def validate_bronze_suite(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """One checkpoint run of the declared bronze suite, kept as a run record."""
+    suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
+    report = quality.validate_run(_stored_bronze(spark, lake_dir), suite, RUN_TS)
+    runs = new_run_folder(spark, "quality_runs")
+    report.write.mode("append").parquet(runs)
+    return read_table(spark, runs, report.schema)
+
+
+def validate_declared_suites(spark: SparkSession, lake_dir: str) -> DataFrame:
+    rules = quality.suite_from_rules(_rules(spark, lake_dir))
+    return quality.validate_rules(_stored_bronze(spark, lake_dir), rules)
+
+
+def daily_partition_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
+    suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
+    return quality.validate_by(_stored_bronze(spark, lake_dir), suite, ["event_date"])
+
+
+def row_rule_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Quarantine set: written as a table, then read back."""
+    violations = quality.rule_violations(_bronze(spark, lake_dir))
+    root = new_run_folder(spark, "quarantine_rows")
+    location = publish_table(violations, root)
+    return read_table(spark, location, violations.schema)
+
+
+def mart_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
+    suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
+    root = new_run_folder(spark, "marts")
+    return refresh_marts(
+        _stored_bronze(spark, lake_dir),
+        suite,
+        AS_OF,
+        RUN_TS,
+        f"{root}/silver_trips",
+        f"{root}/gold_market_hourly_kpis",
+        SILVER_DAYS,
+        runs_path=f"{root}/quality_runs",
+    )
