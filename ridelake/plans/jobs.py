@@ -13,11 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.functions.schemas import BRONZE_SCHEMA
-from ridelake.operators import marts, quality
+from ridelake.functions.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
+from ridelake.operators import marts, messages, quality
+from ridelake.plans.backfill import backfill_from_replay
 from ridelake.plans.refresh import refresh_marts
 from ridelake.session import new_run_folder, use_utc
-from ridelake.sources.tables import lake_table, publish_table, read_table
+from ridelake.sources.tables import lake_table, publish_table, read_published, read_table
+from ridelake.streaming import ingest
+from ridelake.streaming.common import file_stream, run_to_end
 
 # Default parameters of the jobs.
 AS_OF = dt.date(2025, 9, 28)
@@ -26,6 +29,7 @@ SINCE = dt.date(2025, 9, 21)
 MARKET = "CA-AB"
 RUN_TS = dt.datetime(2025, 9, 29, 0, 0, 0, tzinfo=dt.timezone.utc)
 BRONZE_SUITE_NAME = "bronze_trips"
+LATE_SECONDS = 3600
 
 
 def _bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -137,3 +141,75 @@ def mart_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
         SILVER_DAYS,
         runs_path=f"{root}/quality_runs",
     )
+
+
+def _messages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    use_utc(spark)
+    return lake_table(spark, lake_dir, "trip_messages")
+
+
+def _message_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
+    use_utc(spark)
+    return file_stream(spark, lake_dir, MESSAGE_SCHEMA, glob="trip_messages.parquet")
+
+
+def parse_trip_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return messages.parse_trip_messages(_messages(spark, lake_dir))
+
+
+def unparseable_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Quarantine: listed messages are written with their bytes, then read back."""
+    listed = messages.unparseable_messages(_messages(spark, lake_dir), keep_bytes=True)
+    location = publish_table(listed, new_run_folder(spark, "quarantine_messages"))
+    return read_table(spark, location, listed.schema).drop("key", "value")
+
+
+def duplicate_deliveries(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return messages.duplicate_deliveries(_messages(spark, lake_dir))
+
+
+def late_partition_appends(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return messages.late_partition_appends(_messages(spark, lake_dir))
+
+
+def message_field_conformance(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return messages.message_field_conformance(_messages(spark, lake_dir))
+
+
+def message_lag_quantiles_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return messages.message_lag_quantiles(_messages(spark, lake_dir))
+
+
+def trip_latest_state(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Merge the whole log into an empty keyed trip table, then read it."""
+    state = messages.merge_trip_state(None, _messages(spark, lake_dir))
+    location = publish_table(state, new_run_folder(spark, "trip_latest_state"))
+    return read_table(spark, location, state.schema).select(*messages.TRIP_STATE_COLUMNS)
+
+
+def message_replay_encode(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return messages.encode_events(_bronze(spark, lake_dir))
+
+
+def bronze_backfill_from_replay(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return backfill_from_replay(_bronze(spark, lake_dir), new_run_folder(spark, "backfill"))
+
+
+def bronze_stream_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Ingest the message log as a stream, once over all input, into a new bronze table."""
+    work = new_run_folder(spark, "bronze_ingest")
+    query = ingest.start_bronze_ingest(
+        _message_stream(spark, lake_dir), f"{work}/bronze_trips", f"{work}/_checkpoints/ingest"
+    )
+    run_to_end(query)
+    return read_table(spark, f"{work}/bronze_trips", BRONZE_SCHEMA)
+
+
+def stream_ingest_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    work = new_run_folder(spark, "ingest_metrics")
+    metrics = ingest.ingest_metrics(_messages(spark, lake_dir), LATE_SECONDS)
+    query = ingest.start_ingest_metrics(
+        _message_stream(spark, lake_dir), f"{work}/table", f"{work}/_checkpoints/metrics", LATE_SECONDS
+    )
+    run_to_end(query)
+    return read_published(spark, f"{work}/table", metrics.schema)
