@@ -14,11 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
-from ridelake.operators import marts, messages, quality
+from ridelake.operators import freshness, marts, messages, quality
 from ridelake.plans.backfill import backfill_from_replay
 from ridelake.plans.refresh import refresh_marts
+from ridelake.plans.watch import run_watch
 from ridelake.session import new_run_folder, use_utc
 from ridelake.sources.tables import lake_table, publish_table, read_published, read_table
+from ridelake.functions.schemas import OBJECT_LISTING_SCHEMA, SCAN_SCHEMA
+from ridelake.streaming import freshness as stream_freshness
 from ridelake.streaming import ingest
 from ridelake.streaming.common import file_stream, run_to_end
 
@@ -30,6 +33,21 @@ MARKET = "CA-AB"
 RUN_TS = dt.datetime(2025, 9, 29, 0, 0, 0, tzinfo=dt.timezone.utc)
 BRONZE_SUITE_NAME = "bronze_trips"
 LATE_SECONDS = 3600
+# Watched storage prefixes: the bronze, silver and gold tables, landed feeds,
+# the ingest checkpoint, and an archive prefix that holds no objects.
+PREFIXES = [
+    "lake00/bronze/trips",
+    "lake00/silver/silver_trips",
+    "lake00/gold/gold_market_hourly_kpis",
+    "lake00/gtfs",
+    "lake00/checkpoints/bronze_trips",
+    "lake00/bronze/trips_archive",
+]
+WATCH_AS_OF = dt.datetime(2025, 9, 29, 0, 0, 0, tzinfo=dt.timezone.utc)
+SLA_SECONDS = 900
+ALERT_DELAY = "10 minutes"
+MAX_GAP_SECONDS = 60
+SMALL_FILE_BYTES = 16 * 1024
 
 
 def _bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -213,3 +231,79 @@ def stream_ingest_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
     run_to_end(query)
     return read_published(spark, f"{work}/table", metrics.schema)
+
+
+def _listing(spark: SparkSession, lake_dir: str) -> DataFrame:
+    use_utc(spark)
+    return lake_table(spark, lake_dir, "object_listing")
+
+
+def _scans(spark: SparkSession, lake_dir: str) -> DataFrame:
+    use_utc(spark)
+    return lake_table(spark, lake_dir, "freshness_scans")
+
+
+def prefix_object_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return freshness.prefix_object_stats(_listing(spark, lake_dir), PREFIXES)
+
+
+def prefix_freshness(spark: SparkSession, lake_dir: str) -> DataFrame:
+    stats = freshness.prefix_object_stats(_listing(spark, lake_dir), PREFIXES)
+    return freshness.with_freshness(stats, WATCH_AS_OF)
+
+
+def freshness_watch(spark: SparkSession, lake_dir: str) -> DataFrame:
+    work = new_run_folder(spark, "freshness_watch")
+    return run_watch(
+        _listing(spark, lake_dir), PREFIXES, WATCH_AS_OF, f"{work}/scan_history", f"{work}/alerts", SLA_SECONDS
+    )
+
+
+def sla_breaches(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return freshness.sla_breaches(_scans(spark, lake_dir), SLA_SECONDS)
+
+
+def alert_minute_dedupe(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return freshness.alert_minute_dedupe(freshness.sla_breaches(_scans(spark, lake_dir), SLA_SECONDS))
+
+
+def breach_episodes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return freshness.breach_episodes(_scans(spark, lake_dir), SLA_SECONDS)
+
+
+def watcher_scan_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    scans = freshness.distinct_scans(_scans(spark, lake_dir), "objects_total")
+    return freshness.watcher_scan_gaps(scans, MAX_GAP_SECONDS)
+
+
+def prefix_volume_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return freshness.prefix_volume_trend(_scans(spark, lake_dir))
+
+
+def latest_freshness_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return freshness.latest_freshness_metrics(_scans(spark, lake_dir))
+
+
+def bronze_partition_file_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return freshness.bronze_partition_file_stats(_listing(spark, lake_dir), SMALL_FILE_BYTES)
+
+
+def stream_freshness_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = new_run_folder(spark, "freshness_alerts")
+    scans = file_stream(spark, lake_dir, SCAN_SCHEMA, glob="freshness_scans.parquet")
+    run_to_end(
+        stream_freshness.start_stream_alerts(
+            scans, f"{work}/alerts", f"{work}/_checkpoints/alerts", SLA_SECONDS, ALERT_DELAY
+        )
+    )
+    return read_table(spark, f"{work}/alerts", "prefix string, minute timestamp")
+
+
+def stream_prefix_object_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = new_run_folder(spark, "prefix_gauges")
+    listing = file_stream(spark, lake_dir, OBJECT_LISTING_SCHEMA, glob="object_listing.parquet")
+    for query in stream_freshness.start_prefix_gauges(listing, PREFIXES, f"{work}/gauges", f"{work}/_checkpoints"):
+        run_to_end(query)
+    return stream_freshness.read_prefix_gauges(spark, PREFIXES, f"{work}/gauges")

@@ -27,7 +27,7 @@ VERSION_DIR = "_versions"
 def read_table(
     spark: SparkSession,
     path: str,
-    schema: T.StructType | None = None,
+    schema: T.StructType | str | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Read a stored table by path with a declared schema, in declared order."""
@@ -35,7 +35,7 @@ def read_table(
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(path)
-    if schema is not None:
+    if isinstance(schema, T.StructType):
         df = df.select(*schema.fieldNames())
     return df
 
@@ -129,7 +129,7 @@ def publish_table(
     return location
 
 
-def read_published(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
+def read_published(spark: SparkSession, table_root: str, schema: T.StructType | str) -> DataFrame:
     """Read the current version of a published table."""
     location = current_location(spark, table_root)
     if location is None:
