@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
-from ridelake.operators import freshness, marts, messages, quality
+from ridelake.operators import analytics, freshness, marts, messages, quality
 from ridelake.plans.backfill import backfill_from_replay
 from ridelake.plans.refresh import refresh_marts
 from ridelake.plans.watch import run_watch
@@ -307,3 +307,44 @@ def stream_prefix_object_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
     for query in stream_freshness.start_prefix_gauges(listing, PREFIXES, f"{work}/gauges", f"{work}/_checkpoints"):
         run_to_end(query)
     return stream_freshness.read_prefix_gauges(spark, PREFIXES, f"{work}/gauges")
+
+
+def completion_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return analytics.completion_metrics(_bronze(spark, lake_dir))
+
+
+def duration_by_distance(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return analytics.duration_by_distance(_bronze(spark, lake_dir), 1)
+
+
+def fare_histogram(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return analytics.fare_histogram(_bronze(spark, lake_dir), 5)
+
+
+def fare_deciles(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return analytics.fare_deciles(_bronze(spark, lake_dir))
+
+
+def fare_deciles_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return analytics.fare_deciles_approx(_bronze(spark, lake_dir))
+
+
+def pickup_density(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return analytics.pickup_density(_bronze(spark, lake_dir), 100)
+
+
+def distinct_trips_hourly_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return analytics.distinct_trips_hourly_approx(_bronze(spark, lake_dir))
+
+
+def trips_trend_7d(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return analytics.trips_trend(marts.market_hourly_kpis(_bronze(spark, lake_dir)))
+
+
+def hourly_market_pivot(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips per hour by market over full-history KPIs; markets are those in the data."""
+    hourly = marts.market_hourly_kpis(_bronze(spark, lake_dir))
+    markets = sorted(
+        r["market"] for r in hourly.where("market IS NOT NULL").select("market").distinct().collect()
+    )
+    return analytics.hourly_market_pivot(hourly, markets)
