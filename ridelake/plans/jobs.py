@@ -14,13 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
-from ridelake.operators import analytics, freshness, marts, messages, quality
+from ridelake.operators import analytics, feeds, freshness, marts, messages, quality
+from ridelake.sources import feeds as feed_files
 from ridelake.plans.backfill import backfill_from_replay
 from ridelake.plans.refresh import refresh_marts
 from ridelake.plans.watch import run_watch
-from ridelake.session import new_run_folder, use_utc
+from ridelake.session import new_run_folder, shared_root, use_utc
 from ridelake.sources.tables import lake_table, publish_table, read_published, read_table
 from ridelake.functions.schemas import OBJECT_LISTING_SCHEMA, SCAN_SCHEMA
+from ridelake.functions.schemas import FEED_ARCHIVE_SCHEMA
+from ridelake.streaming import feeds as stream_feeds
 from ridelake.streaming import freshness as stream_freshness
 from ridelake.streaming import ingest
 from ridelake.streaming.common import file_stream, run_to_end
@@ -348,3 +351,78 @@ def hourly_market_pivot(spark: SparkSession, lake_dir: str) -> DataFrame:
         r["market"] for r in hourly.where("market IS NOT NULL").select("market").distinct().collect()
     )
     return analytics.hourly_market_pivot(hourly, markets)
+
+
+def _archives(spark: SparkSession, lake_dir: str) -> DataFrame:
+    use_utc(spark)
+    return lake_table(spark, lake_dir, "feed_archives")
+
+
+def _landed(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Landed feed files of all archives, checkpointed so the archives are unzipped once."""
+    shared_root(spark)
+    members = feed_files.feed_members(feed_files.extract_all(_archives(spark, lake_dir)))
+    return feed_files.landed_files(members).checkpoint(eager=True)
+
+
+def feed_member_extract(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return feed_files.feed_members(feed_files.extract_all(_archives(spark, lake_dir)))
+
+
+def gtfs_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Land every archive's files under their keys; rejects go to ``_rejects``."""
+    shared_root(spark)
+    work = new_run_folder(spark, "gtfs_landing")
+    extracted = feed_files.extract_all(_archives(spark, lake_dir)).checkpoint(eager=True)
+    feed_files.write_landed(feed_files.landed_files(feed_files.feed_members(extracted)), f"{work}/landed")
+    feed_files.rejected_archives(extracted).write.mode("append").parquet(f"{work}/landed/_rejects")
+    return feed_files.manifest(feed_files.read_landed(spark, f"{work}/landed"))
+
+
+def incremental_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
+    use_utc(spark)
+    shared_root(spark)
+    work = new_run_folder(spark, "feed_stream")
+    archives = file_stream(spark, lake_dir, FEED_ARCHIVE_SCHEMA, glob="feed_archives.parquet", max_files_per_trigger=1)
+    run_to_end(stream_feeds.start_incremental_landing(archives, f"{work}/landed", f"{work}/_checkpoints/landing"))
+    return feed_files.manifest(feed_files.read_landed(spark, f"{work}/landed"))
+
+
+def feed_routes_read(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return feed_files.read_feed_table(_landed(spark, lake_dir), "routes")
+
+
+def feed_trips_read(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return feed_files.read_feed_table(_landed(spark, lake_dir), "trips")
+
+
+def feed_stops_read(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return feed_files.read_feed_table(_landed(spark, lake_dir), "stops")
+
+
+def feed_stop_times_read(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return feed_files.read_feed_table(_landed(spark, lake_dir), "stop_times")
+
+
+def feed_validate(spark: SparkSession, lake_dir: str) -> DataFrame:
+    landed = _landed(spark, lake_dir)
+    tables = {t: feed_files.read_feed_table(landed, t) for t in ("routes", "trips", "stops", "stop_times")}
+    return feeds.feed_validate(landed, tables["routes"], tables["trips"], tables["stops"], tables["stop_times"])
+
+
+def feed_route_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    landed = _landed(spark, lake_dir)
+    return feeds.feed_route_summary(
+        feed_files.read_feed_table(landed, "trips"), feed_files.read_feed_table(landed, "stop_times")
+    )
+
+
+def feed_stop_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    landed = _landed(spark, lake_dir)
+    return feeds.feed_stop_activity(
+        feed_files.read_feed_table(landed, "trips"), feed_files.read_feed_table(landed, "stop_times")
+    )
+
+
+def feed_trip_spans(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return feeds.feed_trip_spans(feed_files.read_feed_table(_landed(spark, lake_dir), "stop_times"))

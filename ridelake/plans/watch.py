@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.columns import minute_of
 from ridelake.operators.freshness import DEFAULT_SLA_SECONDS, SCAN_HISTORY_SCHEMA, freshness_watch
-from ridelake.sources.tables import read_table
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from ridelake.sources.tables import path_exists, read_table
 
 
 def run_watch(
@@ -41,7 +35,7 @@ def run_watch(
         "scan_ts",
         F.col("freshness_seconds").alias("age_seconds_exact"),
     )
-    if _exists(spark, alerts_path):
+    if path_exists(spark, alerts_path):
         sent = spark.read.parquet(alerts_path).select("prefix", "minute")
         alerts = alerts.join(sent, ["prefix", "minute"], "left_anti")
     alerts.write.mode("append").parquet(alerts_path)

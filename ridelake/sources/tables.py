@@ -52,6 +52,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file atomically: write a hidden temporary name, then rename."""
     jvm = spark.sparkContext._jvm
