@@ -12,20 +12,27 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ridelake.functions.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
-from ridelake.operators import analytics, feeds, freshness, marts, messages, quality
-from ridelake.sources import feeds as feed_files
+from pyspark.sql import functions as F
+
+from ridelake.functions.schemas import (
+    BRONZE_SCHEMA,
+    FEED_ARCHIVE_SCHEMA,
+    MESSAGE_SCHEMA,
+    OBJECT_LISTING_SCHEMA,
+    SCAN_SCHEMA,
+)
+from ridelake.operators import analytics, feeds, freshness, marts, messages, models, quality
+from ridelake.plans import gold_merge
 from ridelake.plans.backfill import backfill_from_replay
 from ridelake.plans.refresh import refresh_marts
 from ridelake.plans.watch import run_watch
 from ridelake.session import new_run_folder, shared_root, use_utc
+from ridelake.sources import feeds as feed_files
 from ridelake.sources.tables import lake_table, publish_table, read_published, read_table
-from ridelake.functions.schemas import OBJECT_LISTING_SCHEMA, SCAN_SCHEMA
-from ridelake.functions.schemas import FEED_ARCHIVE_SCHEMA
 from ridelake.streaming import feeds as stream_feeds
 from ridelake.streaming import freshness as stream_freshness
 from ridelake.streaming import ingest
+from ridelake.streaming import kpis as stream_kpis
 from ridelake.streaming.common import file_stream, run_to_end
 
 # Default parameters of the jobs.
@@ -426,3 +433,54 @@ def feed_stop_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def feed_trip_spans(spark: SparkSession, lake_dir: str) -> DataFrame:
     return feeds.feed_trip_spans(feed_files.read_feed_table(_landed(spark, lake_dir), "stop_times"))
+
+
+def pickup_hotspot_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return models.pickup_hotspot_clusters(_bronze(spark, lake_dir), k=8)
+
+
+def fare_linear_model(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return models.fare_linear_model(_bronze(spark, lake_dir))
+
+
+def trip_duration_model(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return models.trip_duration_model(_bronze(spark, lake_dir))
+
+
+def cancellation_risk_model(spark: SparkSession, lake_dir: str) -> DataFrame:
+    return models.cancellation_risk_model(_bronze(spark, lake_dir))
+
+
+def stream_hourly_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = new_run_folder(spark, "stream_kpis")
+    bronze = file_stream(spark, lake_dir, BRONZE_SCHEMA, glob="bronze_trips.parquet")
+    run_to_end(stream_kpis.start_hourly_kpis(bronze, f"{work}/table", f"{work}/_checkpoints/kpis"))
+    return read_published(spark, f"{work}/table", marts.market_hourly_kpis(_bronze(spark, lake_dir)).schema)
+
+
+def gold_incremental_merge(spark: SparkSession, lake_dir: str, batches: int = 3) -> DataFrame:
+    """Full-history KPIs from bronze, then the message log merged in broker-time batches.
+
+    The log is split at broker-time quantiles; the last batch is merged a
+    second time to show that a re-run batch is skipped.
+    """
+    bronze = _bronze(spark, lake_dir)
+    log = _messages(spark, lake_dir)
+    root = new_run_folder(spark, "gold_incremental")
+    gold_merge.initialize(bronze, root)
+    fractions = [i / batches for i in range(1, batches)]
+    cuts = log.agg(F.percentile_approx("broker_ts", fractions, 10_000).alias("q")).first()["q"] or []
+    bounds = [None, *cuts, None]
+    last = None
+    for i in range(batches):
+        lo, hi = bounds[i], bounds[i + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("broker_ts") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("broker_ts") < F.lit(hi))
+        last = (log.where(cond), f"broker_ts[{lo},{hi})")
+        gold_merge.merge_messages(last[0], last[1], root)
+    gold_merge.merge_messages(last[0], last[1], root)
+    return gold_merge.read_kpis(spark, root)
