@@ -227,7 +227,10 @@ def bronze_stream_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Ingest the message log as a stream, once over all input, into a new bronze table."""
     work = new_run_folder(spark, "bronze_ingest")
     query = ingest.start_bronze_ingest(
-        _message_stream(spark, lake_dir), f"{work}/bronze_trips", f"{work}/_checkpoints/ingest"
+        _message_stream(spark, lake_dir),
+        f"{work}/bronze_trips",
+        f"{work}/_checkpoints/ingest",
+        writer_tasks=spark.sparkContext.defaultParallelism * 2,
     )
     run_to_end(query)
     return read_table(spark, f"{work}/bronze_trips", BRONZE_SCHEMA)
