@@ -414,24 +414,26 @@ def feed_stop_times_read(spark: SparkSession, lake_dir: str) -> DataFrame:
     return feed_files.read_feed_table(_landed(spark, lake_dir), "stop_times")
 
 
-def feed_validate(spark: SparkSession, lake_dir: str) -> DataFrame:
+def _feed_tables(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Landed files and the four typed tables, each file parsed once (checkpointed)."""
     landed = _landed(spark, lake_dir)
-    tables = {t: feed_files.read_feed_table(landed, t) for t in ("routes", "trips", "stops", "stop_times")}
-    return feeds.feed_validate(landed, tables["routes"], tables["trips"], tables["stops"], tables["stop_times"])
+    parsed = feed_files.parse_feed_files(landed).checkpoint(eager=True)
+    return landed, {t: feed_files.feed_table(parsed, t) for t in feed_files.FEED_TABLES}
+
+
+def feed_validate(spark: SparkSession, lake_dir: str) -> DataFrame:
+    landed, t = _feed_tables(spark, lake_dir)
+    return feeds.feed_validate(landed, t["routes"], t["trips"], t["stops"], t["stop_times"])
 
 
 def feed_route_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
-    landed = _landed(spark, lake_dir)
-    return feeds.feed_route_summary(
-        feed_files.read_feed_table(landed, "trips"), feed_files.read_feed_table(landed, "stop_times")
-    )
+    _, t = _feed_tables(spark, lake_dir)
+    return feeds.feed_route_summary(t["trips"], t["stop_times"])
 
 
 def feed_stop_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
-    landed = _landed(spark, lake_dir)
-    return feeds.feed_stop_activity(
-        feed_files.read_feed_table(landed, "trips"), feed_files.read_feed_table(landed, "stop_times")
-    )
+    _, t = _feed_tables(spark, lake_dir)
+    return feeds.feed_stop_activity(t["trips"], t["stop_times"])
 
 
 def feed_trip_spans(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.session import ship_package
+
 # The four schedule files kept from an archive.
 FEED_FILE_PATTERN = re.compile(r"(stops|trips|stop_times|routes)\.txt$")
 FEED_FILES = ["routes.txt", "trips.txt", "stops.txt", "stop_times.txt"]
@@ -115,6 +117,7 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def extract_all(archives: DataFrame) -> DataFrame:
     """Kept members of every archive, plus one ``problem`` row per rejected archive."""
+    ship_package(archives.sparkSession)
     return archives.select("archive_path", "region", "fetched_at", "content").mapInPandas(_extract, MEMBER_SCHEMA)
 
 
@@ -197,54 +200,80 @@ def read_landed(spark, landing_path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(landing_path).select(*LANDED_SCHEMA.fieldNames())
 
 
-def _parse_csv_files(table: str):
-    names = [c for c, _ in FEED_TABLES[table]]
-    out_cols = ["region", "ingest_date"] + names
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                text = bytes(row.content).decode("utf-8", errors="replace")
-                if text.startswith("\ufeff"):
-                    text = text[1:]
-                reader = csv.reader(io.StringIO(text, newline=""))
-                header = next(reader, None)
-                if header is None:
-                    continue
-                position = {}
-                for i, h in enumerate(header):
-                    position.setdefault(h, i)
-                idx = [position.get(n) for n in names]
-                rows = []
-                for rec in reader:
-                    if not rec or (len(rec) == 1 and rec[0] == ""):
-                        continue
-                    vals = []
-                    for i in idx:
-                        v = rec[i] if i is not None and i < len(rec) else None
-                        vals.append(v if v != "" else None)
-                    rows.append([row.region, row.ingest_date] + vals)
-                if rows:
-                    yield pd.DataFrame(rows, columns=out_cols)
-
-    return parse
+# Every column of the four tables, once, in a fixed order: parsed files carry
+# all of them as text and each table keeps its own.
+ALL_FEED_COLUMNS = list(dict.fromkeys(c for spec in FEED_TABLES.values() for c, _ in spec))
+PARSED_SCHEMA = "region string, ingest_date date, feed_table string, " + ", ".join(
+    f"`{c}` string" for c in ALL_FEED_COLUMNS
+)
 
 
-def read_feed_table(landed: DataFrame, table: str) -> DataFrame:
-    """One typed table from the landed files named ``<table>.txt``.
+def _csv_rows(content: bytes, names: list[str]) -> list[list[str | None]]:
+    """Data rows of one CSV file, projected by header name onto ``names``."""
+    text = bytes(content).decode("utf-8", errors="replace")
+    if text.startswith("\ufeff"):
+        text = text[1:]
+    reader = csv.reader(io.StringIO(text, newline=""))
+    header = next(reader, None)
+    if header is None:
+        return []
+    position: dict[str, int] = {}
+    for i, h in enumerate(header):
+        position.setdefault(h, i)
+    idx = [position.get(n) for n in names]
+    out = []
+    for rec in reader:
+        if not rec or (len(rec) == 1 and rec[0] == ""):
+            continue
+        vals = []
+        for i in idx:
+            v = rec[i] if i is not None and i < len(rec) else None
+            vals.append(v if v != "" else None)
+        out.append(vals)
+    return out
+
+
+def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = ["region", "ingest_date", "feed_table"] + ALL_FEED_COLUMNS
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            table = row.file_name[: -len(".txt")]
+            names = [c for c, _ in FEED_TABLES[table]]
+            rows = []
+            for vals in _csv_rows(row.content, names):
+                by_name = dict(zip(names, vals))
+                rows.append([row.region, row.ingest_date, table] + [by_name.get(c) for c in ALL_FEED_COLUMNS])
+            if rows:
+                yield pd.DataFrame(rows, columns=cols)
+
+
+def parse_feed_files(landed: DataFrame, tables: list[str] | None = None) -> DataFrame:
+    """Data rows of the landed schedule files, all as text, tagged by ``feed_table``.
+
+    Each file is parsed once, by one task.  CSV is read by header (columns
+    matched by exact name, any order; extra ones ignored, missing ones null): a
+    byte-order mark is skipped, quoted fields may hold commas, line breaks and
+    doubled quotes, text is kept exactly and an empty field is null.
+    """
+    ship_package(landed.sparkSession)
+    names = [f"{t}.txt" for t in (tables or list(FEED_TABLES))]
+    files = landed.where(F.col("file_name").isin(names)).select("region", "ingest_date", "file_name", "content")
+    return files.mapInPandas(_parse_files, PARSED_SCHEMA)
 
-    CSV is read per file by header (columns matched by exact name, any order;
-    extra ones ignored, missing ones null): a byte-order mark is skipped,
-    quoted fields may hold commas, line breaks and doubled quotes, text is kept
-    exactly and an empty field is null.  Integer and double columns are read
-    after trimming blanks, null when unreadable.
+
+def feed_table(parsed: DataFrame, table: str) -> DataFrame:
+    """One typed table from parsed feed rows.
+
+    Integer and double columns are read after trimming blanks, null when
+    unreadable; text columns are kept exactly.
     """
-    spec = FEED_TABLES[table]
-    text_schema = "region string, ingest_date date, " + ", ".join(f"`{c}` string" for c, _ in spec)
-    files = landed.where(F.col("file_name") == f"{table}.txt").select("region", "ingest_date", "content")
-    raw = files.mapInPandas(_parse_csv_files(table), text_schema)
     typed = [
         (F.col(c) if t == "string" else F.trim(F.col(c)).try_cast(t)).alias(c)
-        for c, t in spec
+        for c, t in FEED_TABLES[table]
     ]
-    return raw.select("region", "ingest_date", *typed)
+    return parsed.where(F.col("feed_table") == table).select("region", "ingest_date", *typed)
+
+
+def read_feed_table(landed: DataFrame, table: str) -> DataFrame:
+    """One typed table read from the landed files named ``<table>.txt``."""
+    return feed_table(parse_feed_files(landed, [table]), table)

@@ -18,6 +18,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.session import ship_package
+
 INVENTORY_SCHEMA = "path string, size bigint, last_modified timestamp"
 
 
@@ -58,6 +60,7 @@ def _walk(seeds: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def file_inventory(spark: SparkSession, roots: list[str], tasks: int | None = None) -> DataFrame:
     """Every regular file under the roots, at any depth, with paths relative to its root."""
+    ship_package(spark)
     seeds = []
     for root in roots:
         base = _local(root).rstrip("/")
