@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 from ridelake.functions.columns import minute_of, seconds_between, trunc_to_long
 
 NO_OBJECT_AGE = 1e12
+# Watch lists up to this many prefixes are broadcast to the listing scan.
+MAX_BROADCAST_PREFIXES = 100_000
 DEFAULT_SLA_SECONDS = 900
 
 STATS_COLUMNS = ["prefix", "objects_total", "last_modified", "last_modified_seconds"]
@@ -57,8 +59,10 @@ def objects_under(listing: DataFrame, prefixes: list[str]) -> DataFrame:
         "*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("__len")
     ).where(F.length("path") >= F.col("__len"))
     keyed = probes.withColumn("prefix", F.substring("path", 1, F.col("__len")))
-    # The watch list is a bounded configuration list, so broadcasting it is safe.
-    return keyed.join(F.broadcast(watch), ["prefix", "__len"]).drop("__len")
+    # The watch list's size is known here; a long list is joined by shuffle instead.
+    if len(prefixes) <= MAX_BROADCAST_PREFIXES:
+        watch = F.broadcast(watch)
+    return keyed.join(watch, ["prefix", "__len"]).drop("__len")
 
 
 def prefix_object_stats(listing: DataFrame, prefixes: list[str]) -> DataFrame:

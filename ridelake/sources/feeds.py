@@ -3,7 +3,10 @@
 Archives are rows ``(archive_path, region, fetched_at, size_bytes, content)``.
 A zip cannot be split, so each archive is opened by one task
 (``mapInPandas`` with ``zipfile``); the work scales with the number of
-archives.  Everything after extraction is DataFrame work.
+archives.  Extraction runs on the scan's own partitions, whose size Spark caps
+at ``spark.sql.files.maxPartitionBytes``, so one Arrow batch holds at most
+about one split of archive bytes.  Everything after extraction is DataFrame
+work.
 
 Member rules: a member is kept when its full name ends in ``stops.txt``,
 ``trips.txt``, ``stop_times.txt`` or ``routes.txt`` (case-sensitive, not

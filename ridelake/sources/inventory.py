@@ -1,8 +1,8 @@
 """Recursive listing of storage roots as a DataFrame (path, size, last_modified).
 
-The driver lists only the first level under each root; the subtrees are then
-walked in parallel by Spark tasks, so the object list is produced on the
-executors and never passes through the driver.  Every regular file is listed,
+The driver lists only the top levels under each root, enough to split it into
+subtrees; the subtrees are then walked in parallel by Spark tasks, so the
+object list is produced on the executors and never passes through the driver.  Every regular file is listed,
 including empty files and names starting with ``_`` or ``.`` that Spark's own
 file sources skip.  File contents are never read.
 
@@ -58,14 +58,33 @@ def _walk(seeds: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": paths, "size": pd.Series(sizes, dtype="int64"), "last_modified": stamps})
 
 
-def file_inventory(spark: SparkSession, roots: list[str], tasks: int | None = None) -> DataFrame:
-    """Every regular file under the roots, at any depth, with paths relative to its root."""
-    ship_package(spark)
-    seeds = []
+def _seeds(roots: list[str], target: int, max_depth: int) -> list[tuple[str, str]]:
+    """Split the roots into subtrees to walk, listing a few levels on the driver.
+
+    Expands breadth-first until there are at least ``target`` subtrees or
+    ``max_depth`` levels are listed, so one large folder is not left to a
+    single task while the driver lists only the top of the tree.
+    """
+    frontier = []
     for root in roots:
         base = _local(root).rstrip("/")
-        for entry in os.scandir(base):
-            seeds.append((base, entry.name))
-    n = tasks or max(1, min(len(seeds), spark.sparkContext.defaultParallelism * 4))
+        frontier.extend((base, entry.name) for entry in os.scandir(base))
+    for _ in range(max_depth - 1):
+        dirs = [(b, r) for b, r in frontier if os.path.isdir(os.path.join(b, r)) and not os.path.islink(os.path.join(b, r))]
+        if len(frontier) >= target or not dirs:
+            break
+        nxt = [(b, r) for b, r in frontier if (b, r) not in set(dirs)]
+        for base, rel in dirs:
+            nxt.extend((base, f"{rel}/{e.name}") for e in os.scandir(os.path.join(base, rel)))
+        frontier = nxt
+    return frontier
+
+
+def file_inventory(spark: SparkSession, roots: list[str], tasks: int | None = None, max_depth: int = 3) -> DataFrame:
+    """Every regular file under the roots, at any depth, with paths relative to its root."""
+    ship_package(spark)
+    target = spark.sparkContext.defaultParallelism * 4
+    seeds = _seeds(roots, target, max_depth)
+    n = tasks or max(1, min(len(seeds), target))
     frame = spark.createDataFrame(seeds, "root string, rel string")
     return frame.repartition(n).mapInPandas(_walk, INVENTORY_SCHEMA)
