@@ -77,6 +77,9 @@ def prefix_object_stats(listing: DataFrame, prefixes: list[str]) -> DataFrame:
         F.count_distinct("path").alias("objects_total"),
         F.max("last_modified").alias("last_modified"),
     )
+    # One row per watched prefix at most, so its size is bounded by the list.
+    if len(prefixes) <= MAX_BROADCAST_PREFIXES:
+        stats = F.broadcast(stats)
     return (
         prefixes_frame(spark, prefixes)
         .join(stats, "prefix", "left")

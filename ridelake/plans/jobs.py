@@ -10,6 +10,8 @@ written table is returned).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +67,24 @@ def _bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
     return lake_table(spark, lake_dir, "bronze_trips")
 
 
+def _mart_root(spark: SparkSession, lake_dir: str, name: str) -> str:
+    """Stable location of a mart built from ``lake_dir``, under the shared folder."""
+    lake = hashlib.sha1(os.path.abspath(lake_dir).encode("utf-8")).hexdigest()[:12]
+    return f"{shared_root(spark)}/ridelake/marts/{lake}/{name}"
+
+
 def silver_trips(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return marts.silver_trips(_bronze(spark, lake_dir), AS_OF, SILVER_DAYS)
+    """Replace the silver table with this run's rows and return the published version."""
+    silver = marts.silver_trips(_bronze(spark, lake_dir), AS_OF, SILVER_DAYS)
+    location = publish_table(silver, _mart_root(spark, lake_dir, "silver_trips"))
+    return read_table(spark, location, silver.schema)
 
 
 def gold_market_hourly_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return marts.gold_market_hourly_kpis(_bronze(spark, lake_dir), AS_OF, SILVER_DAYS)
+    """Replace the gold table with this run's hourly KPIs and return the published version."""
+    gold = marts.gold_market_hourly_kpis(_bronze(spark, lake_dir), AS_OF, SILVER_DAYS)
+    location = publish_table(gold, _mart_root(spark, lake_dir, "gold_market_hourly_kpis"))
+    return read_table(spark, location, gold.schema)
 
 
 def hourly_kpis_full_history(spark: SparkSession, lake_dir: str) -> DataFrame:

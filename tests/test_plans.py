@@ -92,3 +92,16 @@ def test_watch_run_records_history_and_alerts_once_per_minute(spark, tmp_path):
     assert spark.read.parquet(hist).count() == 9
     sent = sorted((r["prefix"], r["minute"].minute) for r in spark.read.parquet(alerts).collect())
     assert sent == [("b/bronze/trips", 0), ("b/bronze/trips", 1)]
+
+
+def test_compaction_scope_limits_rewritten_partitions(spark, sf0001, tmp_path):
+    bronze = lake_table(spark, sf0001, "bronze_trips")
+    path = str(tmp_path / "bronze")
+    bronze.repartition(4).write.partitionBy(*BRONZE_PARTITIONS).parquet(path)
+    name = f"bt_{uuid.uuid4().hex[:8]}"
+    register_partitioned_table(spark, name, path, BRONZE_DDL, BRONZE_PARTITIONS)
+    plan = compact_table(spark, name, str(tmp_path / "staging"), BRONZE_PARTITIONS, 1 << 20, "event_date >= '2025-09-25'")
+    assert plan.count() > 0
+    assert plan.where("event_date < '2025-09-25' OR event_date IS NULL").count() == 0
+    after = spark.table(name).select(*BRONZE_COLUMNS)
+    assert after.exceptAll(bronze).count() == 0 and bronze.exceptAll(after).count() == 0
