@@ -26,6 +26,8 @@ def zip_bytes(members):
     return buf.getvalue()
 
 
+# Made-up feed files for the test, with a byte-order mark, CRLF line ends,
+# quoted commas and line breaks, doubled quotes, blanks and unreadable numbers.
 STOPS_A = "\ufeffstop_id,stop_name,stop_lat,stop_lon,stop_code\r\n007,\"Main, North\",51.05, -114.07 ,X\r\n8,\"Line\nbreak \"\"quoted\"\"\",bad,1\r\n\r\n9,,51,\r\n"
 STOPS_B = "stop_name,stop_id,stop_lon,stop_lat\nSecond,1,2.5,1.5\n"
 TRIPS = "trip_id,route_id,service_id\nT1,R1,S\nT2,R1,S\nT3,R9,S\nT4,,S\nT2,R2,S\n"
@@ -51,6 +53,7 @@ def archives(spark):
     rows = [
         ("dl/a.zip", "CA-AB", utc(2024, 1, 30, 10), len(a), a),
         ("dl/b.zip", "CA-AB", utc(2024, 1, 30, 11), len(later), later),
+        # A truncated download, made up for the test.
         ("dl/broken.zip", "CA-ON", utc(2024, 1, 30, 11), 5, a[: len(a) // 2]),
         ("dl/noregion.zip", None, utc(2024, 1, 30, 11), len(a), a),
         ("dl/other.zip", "CA-ON", utc(2024, 1, 31, 1), len(later), later),
