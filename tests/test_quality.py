@@ -113,3 +113,35 @@ def test_failed_suite_publishes_nothing_and_success_publishes_both(spark, tmp_pa
     assert current_location(spark, silver_root) == first_silver
     gold = spark.read.parquet(current_location(spark, gold_root))
     assert gold.agg(F.sum("trips")).first()[0] == 5
+
+
+def test_declared_suites_against_pandas(spark, sf001):
+    import json
+
+    bronze = spark.read.parquet(f"{sf001}/bronze_trips.parquet")
+    rules = lake_table(spark, sf001, "quality_rules")
+    got = {(r["suite_name"], r["rule_order"]): r for r in quality.validate_rules(bronze, quality.suite_from_rules(rules)).collect()}
+    pdf = bronze.toPandas()
+    n = len(pdf)
+    verdicts = {}
+    for r in rules.collect():
+        kw = json.loads(r["kwargs"])
+        g = got[(r["suite_name"], r["rule_order"])]
+        col = kw.get("column", r["column_name"])
+        if r["expectation_type"] == quality.COLUMNS_ORDERED:
+            ok = list(pdf.columns) == kw["column_list"]
+            assert (g["element_count"], g["missing_count"], g["success"]) == (n, None, ok)
+        elif r["expectation_type"] == quality.NOT_NULL:
+            nulls = int(pdf[col].isna().sum())
+            ok = nulls == 0
+            assert (g["element_count"], g["missing_count"], g["unexpected_count"], g["success"]) == (n, nulls, nulls, ok)
+        else:
+            # Collected values keep null (None) and NaN apart; NaN is present and out of range.
+            present = [v for (v,) in bronze.select(col).collect() if v is not None]
+            lo, hi = kw.get("min_value", float("-inf")), kw.get("max_value", float("inf"))
+            out = sum(1 for v in present if v != v or v < lo or v > hi)
+            ok = len(present) == 0 or (len(present) - out) / len(present) >= kw.get("mostly", 1.0)
+            assert (g["missing_count"], g["unexpected_count"], g["success"]) == (n - len(present), out, ok)
+        verdicts.setdefault(r["suite_name"], []).append(ok)
+    for (suite, _), g in got.items():
+        assert g["suite_success"] == all(verdicts[suite])
