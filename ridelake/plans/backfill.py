@@ -37,6 +37,6 @@ def backfill_from_replay(trips: DataFrame, work_folder: str) -> DataFrame:
     bronze_path = f"{work_folder}/bronze_trips"
     write_replay_log(trips, log_path)
     stream = file_stream(spark, log_path, MESSAGE_SCHEMA)
-    tasks = spark.sparkContext.defaultParallelism * 2
+    tasks = spark.sparkContext.defaultParallelism * 4
     run_to_end(start_bronze_ingest(stream, bronze_path, f"{work_folder}/_checkpoints/ingest", writer_tasks=tasks))
     return read_table(spark, bronze_path, BRONZE_SCHEMA)

@@ -244,7 +244,7 @@ def bronze_stream_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
         _message_stream(spark, lake_dir),
         f"{work}/bronze_trips",
         f"{work}/_checkpoints/ingest",
-        writer_tasks=spark.sparkContext.defaultParallelism * 2,
+        writer_tasks=spark.sparkContext.defaultParallelism * 4,
     )
     run_to_end(query)
     return read_table(spark, f"{work}/bronze_trips", BRONZE_SCHEMA)

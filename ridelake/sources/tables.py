@@ -140,3 +140,17 @@ def read_published(spark: SparkSession, table_root: str, schema: T.StructType |
     if location is None:
         return spark.createDataFrame([], schema)
     return read_table(spark, location, schema)
+
+
+def table_scan(spark: SparkSession, path_or_name: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read a table by path (with its declared schema) or by catalog name."""
+    if "/" in path_or_name or ":" in path_or_name:
+        return read_table(spark, path_or_name, schema, fmt)
+    df = spark.table(path_or_name)
+    return df.select(*schema.fieldNames()) if schema is not None else df
+
+
+def materialize_table(df: DataFrame, table_root: str, name: str | None = None) -> DataFrame:
+    """Replace a table with a query result atomically and return the new version's rows."""
+    location = publish_table(df, table_root, name)
+    return read_table(df.sparkSession, location, df.schema)

@@ -105,3 +105,21 @@ def test_compaction_scope_limits_rewritten_partitions(spark, sf0001, tmp_path):
     assert plan.where("event_date < '2025-09-25' OR event_date IS NULL").count() == 0
     after = spark.table(name).select(*BRONZE_COLUMNS)
     assert after.exceptAll(bronze).count() == 0 and bronze.exceptAll(after).count() == 0
+
+
+def test_table_scan_by_path_and_name_and_materialize(spark, tmp_path):
+    from ridelake.operators.messages import with_event_date
+    from ridelake.sources.tables import materialize_table, table_scan
+
+    rows = bronze_df(spark, [trip("a", "CA-AB", ts=utc(2025, 1, 1, 23, 30), event_date=None), trip("b", None, ts=None, event_date=None)])
+    dated = with_event_date(rows.drop("event_date"))
+    assert sorted((r["trip_id"], r["event_date"]) for r in dated.collect()) == [("a", dt.date(2025, 1, 1)), ("b", None)]
+    path = str(tmp_path / "bronze")
+    dated.select(*BRONZE_COLUMNS).write.partitionBy(*BRONZE_PARTITIONS).parquet(path)
+    by_path = table_scan(spark, path, BRONZE_SCHEMA)
+    assert by_path.columns == BRONZE_COLUMNS and by_path.count() == 2
+    name = f"m_{uuid.uuid4().hex[:8]}"
+    first = materialize_table(by_path, str(tmp_path / "t"), name)
+    assert first.count() == 2 and table_scan(spark, name).count() == 2
+    materialize_table(by_path.where("trip_id = 'a'"), str(tmp_path / "t"), name)
+    assert table_scan(spark, name, BRONZE_SCHEMA).count() == 1
