@@ -165,22 +165,36 @@ def _day(ts: str) -> Column:
     return F.date_trunc("day", F.col(ts))
 
 
-def with_previous_time(df: DataFrame, key: str, ts: str, out: str) -> DataFrame:
-    """Add the previous ``ts`` of the same key (null for the first).
+def with_previous_time(df: DataFrame, key: str, ts: str, out: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Add the previous ``ts`` of the same key (null for the first), and ``prev_<c>`` for each carried column.
 
-    Ordered per (key, day); the first row of a day takes the newest time of the
-    key's latest earlier day, from a per-day aggregate.
+    Ordered per (key, day); the first row of a day takes the newest row of the
+    key's latest earlier day, from a per-day aggregate, so no window holds more
+    than one day of a key's rows.
     """
     d = df.withColumn("__day", _day(ts))
-    d = d.withColumn(out, F.lag(ts).over(Window.partitionBy(key, "__day").orderBy(ts)))
-    days = d.groupBy(key, "__day").agg(F.max(ts).alias("__last"))
+    in_day = Window.partitionBy(key, "__day").orderBy(ts)
+    d = d.withColumn(out, F.lag(ts).over(in_day))
+    for c in carry:
+        d = d.withColumn(f"prev_{c}", F.lag(c).over(in_day))
+    days = d.groupBy(key, "__day").agg(
+        F.max(ts).alias("__last"), *[F.max_by(c, ts).alias(f"__last_{c}") for c in carry]
+    )
+    by_day = Window.partitionBy(key).orderBy("__day")
     days = days.select(
-        key, "__day", F.lag("__last").over(Window.partitionBy(key).orderBy("__day")).alias("__prev_day_last")
+        key,
+        "__day",
+        F.lag("__last").over(by_day).alias("__prev_day_last"),
+        *[F.lag(f"__last_{c}").over(by_day).alias(f"__prev_day_{c}") for c in carry],
     )
-    return (
-        d.join(days, [key, "__day"], "left")
-        .withColumn(out, F.coalesce(F.col(out), F.col("__prev_day_last")))
-        .drop("__day", "__prev_day_last")
+    joined = d.join(days, [key, "__day"], "left")
+    first_of_day = F.col(out).isNull()
+    for c in carry:
+        joined = joined.withColumn(
+            f"prev_{c}", F.when(first_of_day, F.col(f"__prev_day_{c}")).otherwise(F.col(f"prev_{c}"))
+        )
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("__prev_day_last"))).drop(
+        "__day", "__prev_day_last", *[f"__prev_day_{c}" for c in carry]
     )
 
 
@@ -238,15 +252,18 @@ def watcher_scan_gaps(scans: DataFrame, max_gap_seconds: float = 60) -> DataFram
 def prefix_volume_trend(scans: DataFrame) -> DataFrame:
     """Per prefix and hour: object count at the hour's last scan and its change.
 
-    The window runs over hourly aggregates, one row per prefix and hour.
+    The change is against the prefix's previous hour with a scan, found per
+    (prefix, day) and across days through a per-day aggregate.
     """
     s = distinct_scans(scans, "objects_total")
     hourly = s.groupBy("prefix", F.date_trunc("hour", "scan_ts").alias("hour")).agg(
         F.max_by("objects_total", "scan_ts").alias("objects_end"),
         F.count(F.lit(1)).alias("scans"),
     )
-    prev = F.lag("objects_end").over(Window.partitionBy("prefix").orderBy("hour"))
-    return hourly.select("prefix", "hour", "objects_end", (F.col("objects_end") - prev).alias("change"), "scans")
+    linked = with_previous_time(hourly, "prefix", "hour", "__prev_hour", ("objects_end",))
+    return linked.select(
+        "prefix", "hour", "objects_end", (F.col("objects_end") - F.col("prev_objects_end")).alias("change"), "scans"
+    )
 
 
 def latest_freshness_metrics(scans: DataFrame) -> DataFrame:
