@@ -24,3 +24,17 @@ def start_hourly_kpis(bronze: DataFrame, table_root: str, checkpoint: str, trigg
         .foreachBatch(publish_each_batch(table_root))
     )
     return apply_trigger(writer, trigger).start()
+
+
+def start_gold_merge(messages: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge each micro-batch of raw messages into the incremental hourly KPI table.
+
+    The table must exist (``gold_merge.initialize``).  The micro-batch's epoch
+    id is the batch id, so an epoch replayed after a restart is skipped.
+    """
+    from ridelake.plans import gold_merge
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, epoch_id: gold_merge.merge_messages(batch, f"epoch-{epoch_id}", table_root)
+    )
+    return apply_trigger(writer, trigger).start()
