@@ -24,7 +24,7 @@ from ridelake.functions.schemas import (
     SCAN_SCHEMA,
 )
 from ridelake.operators import analytics, feeds, freshness, marts, messages, models, quality
-from ridelake.plans import gold_merge
+from ridelake.plans import gold_merge, trip_state
 from ridelake.plans.backfill import backfill_from_replay
 from ridelake.plans.refresh import refresh_marts
 from ridelake.plans.watch import run_watch
@@ -224,9 +224,10 @@ def message_lag_quantiles_approx(spark: SparkSession, lake_dir: str) -> DataFram
 
 def trip_latest_state(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Merge the whole log into an empty keyed trip table, then read it."""
-    state = messages.merge_trip_state(None, _messages(spark, lake_dir))
-    location = publish_table(state, new_run_folder(spark, "trip_latest_state"))
-    return read_table(spark, location, state.schema).select(*messages.TRIP_STATE_COLUMNS)
+    log = _messages(spark, lake_dir)
+    root = new_run_folder(spark, "trip_latest_state")
+    trip_state.merge_batch(log, root)
+    return trip_state.read_trips(spark, root, messages.trip_latest_state(log).schema)
 
 
 def message_replay_encode(spark: SparkSession, lake_dir: str) -> DataFrame:
