@@ -395,13 +395,11 @@ def feed_member_extract(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def gtfs_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Land every archive's files under their keys; rejects go to ``_rejects``."""
+    """Land every archive's files under their keys; return the manifest."""
     shared_root(spark)
     work = new_run_folder(spark, "gtfs_landing")
-    extracted = feed_files.extract_all(_archives(spark, lake_dir)).checkpoint(eager=True)
-    feed_files.write_landed(feed_files.landed_files(feed_files.feed_members(extracted)), f"{work}/landed")
-    feed_files.rejected_archives(extracted).write.mode("append").parquet(f"{work}/landed/_rejects")
-    return feed_files.manifest(feed_files.read_landed(spark, f"{work}/landed"))
+    feed_files.land_archives(_archives(spark, lake_dir), f"{work}/landed")
+    return feed_files.landing_manifest(spark, f"{work}/landed")
 
 
 def incremental_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -410,7 +408,7 @@ def incremental_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
     work = new_run_folder(spark, "feed_stream")
     archives = file_stream(spark, lake_dir, FEED_ARCHIVE_SCHEMA, glob="feed_archives.parquet", max_files_per_trigger=1)
     run_to_end(stream_feeds.start_incremental_landing(archives, f"{work}/landed", f"{work}/_checkpoints/landing"))
-    return feed_files.manifest(feed_files.read_landed(spark, f"{work}/landed"))
+    return feed_files.landing_manifest(spark, f"{work}/landed")
 
 
 def feed_routes_read(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ Landing keys are ``gtfs/YYYY/MM/DD/<region>/<file_name>``, dated by the UTC
 date of ``fetched_at``.  Per key the archive with the latest ``fetched_at``
 wins.  The landed table is partitioned by ``key``; a run overwrites only the
 partitions of the keys it lands (dynamic partition overwrite), so reruns
-replace same-named files and delete nothing.
+replace same-named files and delete nothing.  An append-only archive log
+records which archives gave which keys (and which were rejected), so version
+counts are distinct counts over it and processed archives are skipped.
 """
 
 from __future__ import annotations
@@ -63,10 +65,13 @@ LANDED_SCHEMA = T.StructType(
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("member_name", T.StringType()),
         T.StructField("content", T.BinaryType()),
-        T.StructField("sources", T.ArrayType(T.StringType())),
         T.StructField("key", T.StringType()),
     ]
 )
+# Append-only log of processed archives: one row per (archive, landing key),
+# or one row with a null key and the problem for a rejected archive.
+ARCHIVE_LOG_SCHEMA = "archive_path string, fetched_at timestamp, key string, problem string"
+ARCHIVE_LOG_DIR = "_archives"
 MANIFEST_COLUMNS = ["key", "ingest_date", "region", "file_name", "archive_path", "content", "versions"]
 
 # Columns of the typed feed tables: (name, Spark type) in output order.
@@ -138,16 +143,14 @@ def landing_key(fetched_at: Column, region: Column, file_name: Column) -> Column
     return F.concat_ws("/", F.lit("gtfs"), F.date_format(fetched_at, "yyyy/MM/dd"), region, file_name)
 
 
-def _versions_by_key(rows: DataFrame) -> DataFrame:
+def _winners(rows: DataFrame) -> DataFrame:
+    """Per key, the file of the archive with the latest fetched_at (ties: larger path)."""
     order = F.struct("fetched_at", "archive_path")
-    record = F.struct("ingest_date", "region", "file_name", "archive_path", "fetched_at", "member_name", "content")
+    record = F.struct(*LANDED_SCHEMA.fieldNames()[:-1])
     return (
         rows.groupBy("key")
-        .agg(
-            F.max_by(record, order).alias("__w"),
-            F.array_distinct(F.flatten(F.collect_list("sources"))).alias("sources"),
-        )
-        .select(*[F.col("__w").getField(c).alias(c) for c in LANDED_SCHEMA.fieldNames()[:7]], "sources", "key")
+        .agg(F.max_by(record, order).alias("__w"))
+        .select(*[F.col("__w").getField(c).alias(c) for c in LANDED_SCHEMA.fieldNames()[:-1]], "key")
     )
 
 
@@ -161,31 +164,55 @@ def landing_rows(members: DataFrame) -> DataFrame:
         "fetched_at",
         "member_name",
         "content",
-        F.array(F.col("archive_path")).alias("sources"),
         landing_key(F.col("fetched_at"), F.col("region"), F.col("file_name")).alias("key"),
     )
 
 
 def landed_files(members: DataFrame) -> DataFrame:
-    """Winning file per landing key, with the archives that gave the key."""
-    return _versions_by_key(landing_rows(members))
+    """Winning file per landing key."""
+    return _winners(landing_rows(members))
+
+
+def archive_log_rows(extracted: DataFrame) -> DataFrame:
+    """Log rows of extracted archives: their landing keys, or the reason they were rejected."""
+    key = landing_key(F.col("fetched_at"), F.col("region"), F.col("file_name"))
+    return extracted.select(
+        "archive_path",
+        "fetched_at",
+        F.when(F.col("problem").isNull(), key).alias("key"),
+        "problem",
+    )
 
 
 def merge_landed(existing: DataFrame | None, members: DataFrame) -> DataFrame:
     """Merge new members into landed files: the latest fetched_at wins per key.
 
-    ``sources`` unites the archive paths seen, so re-merging the same archives
-    changes nothing and an older archive never replaces a newer file.
+    Only keys the new members touch are read and returned, so an older
+    archive never replaces a newer file and re-merging changes nothing.
     """
     fresh = landing_rows(members)
     if existing is None:
-        return _versions_by_key(fresh)
+        return _winners(fresh)
     touched = existing.join(fresh.select("key").distinct(), "key", "left_semi")
-    return _versions_by_key(touched.select(*fresh.columns).unionByName(fresh))
+    return _winners(touched.select(*fresh.columns).unionByName(fresh))
 
 
-def manifest(landed: DataFrame) -> DataFrame:
-    return landed.select(*MANIFEST_COLUMNS[:-1], F.size("sources").cast("bigint").alias("versions"))
+def versions_by_key(archive_log: DataFrame) -> DataFrame:
+    """Number of distinct archives that gave each key (repeated log rows count once)."""
+    return (
+        archive_log.where(F.col("key").isNotNull())
+        .select("key", "archive_path")
+        .distinct()
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("versions"))
+    )
+
+
+def manifest(landed: DataFrame, archive_log: DataFrame) -> DataFrame:
+    """One row per landed key with its winning archive and how many archives gave it."""
+    return landed.join(versions_by_key(archive_log), "key", "left").select(
+        *MANIFEST_COLUMNS[:-1], F.coalesce("versions", F.lit(0)).cast("bigint").alias("versions")
+    )
 
 
 def write_landed(landed: DataFrame, landing_path: str) -> None:
@@ -203,6 +230,44 @@ def read_landed(spark, landing_path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(landing_path).select(*LANDED_SCHEMA.fieldNames())
 
 
+def read_archive_log(spark, landing_path: str) -> DataFrame:
+    return spark.read.schema(ARCHIVE_LOG_SCHEMA).parquet(f"{landing_path}/{ARCHIVE_LOG_DIR}")
+
+
+def land_archives(archives: DataFrame, landing_path: str) -> None:
+    """Land a set of downloaded archives into the landing folder.
+
+    Archives already in the archive log are skipped.  The rest are extracted
+    once (checkpointed), their files merged into the landed keys they touch
+    (the latest fetched_at wins), and only then are they appended to the log,
+    so a run that stops midway is simply repeated: the merge is idempotent and
+    the log counts each archive once.
+    """
+    from ridelake.sources.tables import path_exists
+
+    spark = archives.sparkSession
+    log_path = f"{landing_path}/{ARCHIVE_LOG_DIR}"
+    if path_exists(spark, log_path):
+        archives = archives.join(read_archive_log(spark, landing_path).select("archive_path").distinct(), "archive_path", "left_anti")
+    extracted = extract_all(archives).checkpoint(eager=True)
+    existing = read_landed(spark, landing_path) if path_exists(spark, landing_path) else None
+    # The merge reads the key partitions it overwrites, so cut that lineage first.
+    merged = merge_landed(existing, feed_members(extracted)).checkpoint(eager=True)
+    write_landed(merged, landing_path)
+    archive_log_rows(extracted).write.mode("append").parquet(log_path)
+
+
+def landing_manifest(spark, landing_path: str) -> DataFrame:
+    return manifest(read_landed(spark, landing_path), read_archive_log(spark, landing_path))
+
+
+def landing_rejects(spark, landing_path: str) -> DataFrame:
+    """Archives that could not be read or lacked a region, with the reason."""
+    return read_archive_log(spark, landing_path).where(F.col("problem").isNotNull()).select(
+        "archive_path", "fetched_at", "problem"
+    ).distinct()
+
+
 # Every column of the four tables, once, in a fixed order: parsed files carry
 # all of them as text and each table keeps its own.
 ALL_FEED_COLUMNS = list(dict.fromkeys(c for spec in FEED_TABLES.values() for c, _ in spec))

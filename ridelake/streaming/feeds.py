@@ -5,8 +5,9 @@ processed once and progress lives in the checkpoint.  Each micro-batch
 extracts its archives, merges the members into the landed files of the keys
 it touches (the latest ``fetched_at`` wins, even when an older archive
 arrives later), and overwrites only those key partitions.  The merge is
-idempotent: a batch replayed after a failure lands the same files and counts
-no archive twice.  Rejected archives are appended to ``<landing>/_rejects``.
+idempotent and the archive log counts each archive once, so a batch replayed
+after a failure lands the same files; archives already in the log are
+skipped.  Rejected archives are recorded in the log with the reason.
 """
 
 from __future__ import annotations
@@ -14,33 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.sources.feeds import (
-    extract_all,
-    feed_members,
-    merge_landed,
-    read_landed,
-    rejected_archives,
-    write_landed,
-)
-from ridelake.sources.tables import path_exists
+from ridelake.sources.feeds import land_archives
 from ridelake.streaming.common import apply_trigger
 
 
-def land_batch(archives: DataFrame, landing_path: str) -> None:
-    """Land one batch of archives into the landed table at ``landing_path``."""
-    spark = archives.sparkSession
-    extracted = extract_all(archives).checkpoint(eager=True)
-    existing = read_landed(spark, landing_path) if path_exists(spark, landing_path) else None
-    # The merge reads the partitions it will overwrite, so cut that lineage first.
-    merged = merge_landed(existing, feed_members(extracted)).checkpoint(eager=True)
-    write_landed(merged, landing_path)
-    rejected_archives(extracted).write.mode("append").parquet(f"{landing_path}/_rejects")
-
-
 def start_incremental_landing(
     archives: DataFrame, landing_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
+    """Land each micro-batch of new archives (see ``sources.feeds.land_archives``)."""
     writer = archives.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, epoch_id: land_batch(batch, landing_path)
+        lambda batch, epoch_id: land_archives(batch, landing_path)
     )
     return apply_trigger(writer, trigger).start()

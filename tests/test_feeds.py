@@ -77,21 +77,39 @@ def test_member_rules(spark):
     assert rejected == {"dl/broken.zip": "not_a_zip", "dl/noregion.zip": "no_region"}
 
 
+def manifest_of(spark, path):
+    return {r["key"]: (r["archive_path"], r["versions"], bytes(r["content"])) for r in feed_files.landing_manifest(spark, path).collect()}
+
+
 def test_landing_keys_winners_and_reruns(spark, tmp_path):
-    members = feed_files.feed_members(feed_files.extract_all(archives(spark)))
     path = str(tmp_path / "landed")
-    feed_files.write_landed(feed_files.landed_files(members), path)
-    first = {r["key"]: r for r in feed_files.manifest(feed_files.read_landed(spark, path)).collect()}
-    routes = first["gtfs/2024/01/30/CA-AB/routes.txt"]
-    assert (routes["archive_path"], routes["versions"]) == ("dl/b.zip", 2)
-    assert bytes(first["gtfs/2024/01/30/CA-AB/stops.txt"]["content"]).decode() == STOPS_A
+    feed_files.land_archives(archives(spark), path)
+    first = manifest_of(spark, path)
+    assert first["gtfs/2024/01/30/CA-AB/routes.txt"][:2] == ("dl/b.zip", 2)
+    assert first["gtfs/2024/01/30/CA-AB/stops.txt"][2].decode() == STOPS_A
     assert "gtfs/2024/01/31/CA-ON/routes.txt" in first and len(first) == 6
-    # A rerun with only one archive replaces its keys and deletes nothing else.
-    only_a = members.where(F.col("archive_path") == "dl/a.zip")
-    feed_files.write_landed(feed_files.landed_files(only_a), path)
-    again = {r["key"]: r for r in feed_files.manifest(feed_files.read_landed(spark, path)).collect()}
-    assert set(again) == set(first)
-    assert again["gtfs/2024/01/30/CA-AB/routes.txt"]["archive_path"] == "dl/a.zip"
+    # Landing the same archives again changes nothing.
+    feed_files.land_archives(archives(spark), path)
+    assert manifest_of(spark, path) == first
+    # An older download arriving later adds a version but does not replace the file;
+    # a newer one replaces it.  Other keys stay as they were.
+    older = zip_bytes([("routes.txt", "route_id\nOLD\n")])
+    newer = zip_bytes([("routes.txt", "route_id\nNEW\n")])
+    late = spark.createDataFrame(
+        [("dl/older.zip", "CA-AB", utc(2024, 1, 30, 9), len(older), older)], FEED_ARCHIVE_SCHEMA
+    )
+    feed_files.land_archives(late, path)
+    after = manifest_of(spark, path)
+    assert after["gtfs/2024/01/30/CA-AB/routes.txt"][:2] == ("dl/b.zip", 3)
+    fresh = spark.createDataFrame([("dl/newer.zip", "CA-AB", utc(2024, 1, 30, 23), len(newer), newer)], FEED_ARCHIVE_SCHEMA)
+    feed_files.land_archives(fresh, path)
+    final = manifest_of(spark, path)
+    assert final["gtfs/2024/01/30/CA-AB/routes.txt"] == ("dl/newer.zip", 4, b"route_id\nNEW\n")
+    assert {k: v for k, v in final.items() if not k.endswith("CA-AB/routes.txt")} == {
+        k: v for k, v in first.items() if not k.endswith("CA-AB/routes.txt")
+    }
+    rejects = {r["archive_path"]: r["problem"] for r in feed_files.landing_rejects(spark, path).collect()}
+    assert rejects == {"dl/broken.zip": "not_a_zip", "dl/noregion.zip": "no_region"}
 
 
 def test_incremental_landing_never_lets_older_archive_win(spark, tmp_path):
@@ -104,13 +122,14 @@ def test_incremental_landing_never_lets_older_archive_win(spark, tmp_path):
     def run():
         stream = file_stream(spark, src, FEED_ARCHIVE_SCHEMA, max_files_per_trigger=1)
         run_to_end(start_incremental_landing(stream, landing, ck))
-        return {r["key"]: (r["archive_path"], r["versions"], bytes(r["content"])) for r in feed_files.manifest(feed_files.read_landed(spark, landing)).collect()}
+        return manifest_of(spark, landing)
 
-    got = run()
-    batch = {r["key"]: (r["archive_path"], r["versions"], bytes(r["content"])) for r in feed_files.manifest(feed_files.landed_files(feed_files.feed_members(feed_files.extract_all(arch)))).collect()}
-    assert got == batch
+    batch_path = str(tmp_path / "batch")
+    feed_files.land_archives(arch, batch_path)
+    batch = manifest_of(spark, batch_path)
+    assert run() == batch
     assert run() == batch
-    rejects = {r["archive_path"] for r in spark.read.parquet(f"{landing}/_rejects").collect()}
+    rejects = {r["archive_path"] for r in feed_files.landing_rejects(spark, landing).collect()}
     assert rejects == {"dl/broken.zip", "dl/noregion.zip"}
 
 
