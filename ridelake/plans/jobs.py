@@ -402,6 +402,14 @@ def gtfs_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
     return feed_files.landing_manifest(spark, f"{work}/landed")
 
 
+def feed_rejected_archives(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Downloads that cannot be read as zips or lack a region, as a landing run records them."""
+    shared_root(spark)
+    work = new_run_folder(spark, "gtfs_landing")
+    feed_files.land_archives(_archives(spark, lake_dir), f"{work}/landed")
+    return feed_files.landing_rejects(spark, f"{work}/landed")
+
+
 def incremental_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
     use_utc(spark)
     shared_root(spark)
