@@ -86,27 +86,41 @@ def pickup_hotspot_clusters(
     """k pickup hotspots per market: centres equal the means of their nearest points.
 
     Iterates until the centres stop moving (a fixed point of Lloyd's
-    algorithm); clusters that lose all points are dropped.
+    algorithm); clusters that lose all points are dropped.  Each iteration
+    reassigns only the points of markets whose centres still moved, so a
+    market that converges early costs nothing further until the final pass.
     """
     spark = trips.sparkSession
     points = _pickup_points(trips).persist(StorageLevel.MEMORY_AND_DISK)
     schema = "market string, cluster_id int, clat double, clon double"
-    current = _initial_centres(points, k, seed)
+    centres_by_market: dict = {}
+    for m, c, la, lo in _initial_centres(points, k, seed):
+        centres_by_market.setdefault(m, []).append((m, c, la, lo))
+    active = set(centres_by_market)
     try:
         for _ in range(max_iter):
-            centres = spark.createDataFrame(current, schema)
-            rows = _means(_assign(points, centres)).collect()
-            nxt = sorted((r["market"], r["cluster_id"], r["clat"], r["clon"]) for r in rows)
-            old = {(m, c): (la, lo) for m, c, la, lo in current}
-            stable = len(nxt) == len(current) and all(
-                (m, c) in old and _close(old[(m, c)][0], la, tol) and _close(old[(m, c)][1], lo, tol)
-                for m, c, la, lo in nxt
-            )
-            current = nxt
-            if stable:
+            if not active:
                 break
-        centres = spark.createDataFrame(current, schema)
-        final = _means(_assign(points, centres)).collect()
+            moving = [row for m in active for row in centres_by_market[m]]
+            centres = spark.createDataFrame(moving, schema)
+            # A hash-set membership test on the market; the set has one entry per market.
+            rows = _means(_assign(points.where(F.col("market").isin(sorted(active))), centres)).collect()
+            updated: dict = {}
+            for r in rows:
+                updated.setdefault(r["market"], []).append((r["market"], r["cluster_id"], r["clat"], r["clon"]))
+            still = set()
+            for m in active:
+                new = sorted(updated.get(m, []), key=lambda t: t[1])
+                old = {c: (la, lo) for _, c, la, lo in centres_by_market[m]}
+                stable = len(new) == len(old) and all(
+                    c in old and _close(old[c][0], la, tol) and _close(old[c][1], lo, tol) for _, c, la, lo in new
+                )
+                centres_by_market[m] = new
+                if not stable:
+                    still.add(m)
+            active = still
+        current = [row for rows_ in centres_by_market.values() for row in rows_]
+        final = _means(_assign(points, spark.createDataFrame(current, schema))).collect()
     finally:
         points.unpersist()
     return spark.createDataFrame(
