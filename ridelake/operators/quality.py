@@ -183,6 +183,24 @@ def validate_by(df: DataFrame, suite: list[Expectation], by: list[str]) -> DataF
     return _report(df, suite, by).select(*by, *REPORT_COLUMNS)
 
 
+def expect_columns_ordered(df: DataFrame, column_list: list[str]) -> DataFrame:
+    """Report: the column names equal ``column_list``, same order and case."""
+    return validate(df, [Expectation(COLUMNS_ORDERED, None, {"column_list": list(column_list)})])
+
+
+def expect_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Report: ``column`` has no nulls."""
+    return validate(df, [Expectation(NOT_NULL, column, {"column": column})])
+
+
+def expect_between(
+    df: DataFrame, column: str, min_value: float | None = None, max_value: float | None = None, mostly: float = 1.0
+) -> DataFrame:
+    """Report: at least ``mostly`` of the non-null values lie in the inclusive range."""
+    kwargs = {"column": column, "min_value": min_value, "max_value": max_value, "mostly": mostly}
+    return validate(df, [Expectation(BETWEEN, column, kwargs)])
+
+
 def run_name(run_ts: dt.datetime | str, suffix: str = "bronze") -> Column:
     """Run name ``YYYYMMDD-HHMMSS-<suffix>`` of a checkpoint run at ``run_ts`` (UTC)."""
     return F.concat(F.date_format(F.lit(run_ts).cast("timestamp"), "yyyyMMdd-HHmmss"), F.lit(f"-{suffix}"))

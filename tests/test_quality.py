@@ -145,3 +145,11 @@ def test_declared_suites_against_pandas(spark, sf001):
         verdicts.setdefault(r["suite_name"], []).append(ok)
     for (suite, _), g in got.items():
         assert g["suite_success"] == all(verdicts[suite])
+
+
+def test_single_expectation_helpers(spark):
+    df = durations(spark, [0, 5, -1, None])
+    r = quality.expect_between(df, "duration_sec", 0, 21600, 0.5).collect()[0]
+    assert (r["missing_count"], r["unexpected_count"], r["success"]) == (1, 1, True)
+    assert quality.expect_not_null(df, "duration_sec").collect()[0]["success"] is False
+    assert quality.expect_columns_ordered(df, df.columns).collect()[0]["success"] is True
