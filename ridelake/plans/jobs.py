@@ -35,7 +35,7 @@ from ridelake.streaming import feeds as stream_feeds
 from ridelake.streaming import freshness as stream_freshness
 from ridelake.streaming import ingest
 from ridelake.streaming import kpis as stream_kpis
-from ridelake.streaming.common import file_stream, run_to_end
+from ridelake.streaming.common import file_stream, read_by_day, run_to_end
 
 # Default parameters of the jobs.
 AS_OF = dt.date(2025, 9, 28)
@@ -258,7 +258,7 @@ def stream_ingest_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
         _message_stream(spark, lake_dir), f"{work}/table", f"{work}/_checkpoints/metrics", LATE_SECONDS
     )
     run_to_end(query)
-    return read_published(spark, f"{work}/table", metrics.schema)
+    return read_by_day(spark, f"{work}/table", metrics.schema)
 
 
 def _listing(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -482,7 +482,7 @@ def stream_hourly_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
     work = new_run_folder(spark, "stream_kpis")
     bronze = file_stream(spark, lake_dir, BRONZE_SCHEMA, glob="bronze_trips.parquet")
     run_to_end(stream_kpis.start_hourly_kpis(bronze, f"{work}/table", f"{work}/_checkpoints/kpis"))
-    return read_published(spark, f"{work}/table", marts.market_hourly_kpis(_bronze(spark, lake_dir)).schema)
+    return read_by_day(spark, f"{work}/table", marts.market_hourly_kpis(_bronze(spark, lake_dir)).schema)
 
 
 def gold_incremental_merge(spark: SparkSession, lake_dir: str, batches: int = 3) -> DataFrame:

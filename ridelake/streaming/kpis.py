@@ -2,9 +2,10 @@
 
 A stateful streaming aggregation with no watermark: a late row still updates
 its old hour.  The state is one aggregation buffer per (hour, market), bounded
-by the history's span, not by trip volume.  Every micro-batch publishes the
-complete result atomically, and the checkpoint holds offsets and state, so a
-restart resumes without double counting.
+by the history's span, not by trip volume.  Output is in ``update`` mode: each
+micro-batch upserts the hours it changed into a table partitioned by day, so a
+batch rewrites only the days it touched.  The checkpoint holds offsets and
+state, so a restart resumes without double counting.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.marts import market_hourly_kpis
-from ridelake.streaming.common import apply_trigger, publish_each_batch
+from ridelake.streaming.common import apply_trigger, upsert_by_day
 
 
-def start_hourly_kpis(bronze: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_hourly_kpis(bronze: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     writer = (
         market_hourly_kpis(bronze)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish_each_batch(table_root))
+        .foreachBatch(upsert_by_day(table_path, ["hour", "market"], "hour"))
     )
     return apply_trigger(writer, trigger).start()
 
