@@ -88,34 +88,42 @@ def gold_market_hourly_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def hourly_kpis_full_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Hourly per-market trips and mean duration, distance and fare over all of bronze."""
     return marts.market_hourly_kpis(_bronze(spark, lake_dir))
 
 
 def latest_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The 20 newest gold KPI rows (hour descending, then market), for the dashboard's latest view."""
     return marts.latest_kpis(gold_market_hourly_kpis(spark, lake_dir), 20)
 
 
 def bronze_partition_filter(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bronze rows of one market from a date on, read only from matching partitions."""
     return marts.bronze_partition_filter(_bronze(spark, lake_dir), SINCE, MARKET)
 
 
 def market_trip_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bronze row count for one market since a date; no row when nothing matches."""
     return marts.market_trip_counts(_bronze(spark, lake_dir), SINCE, MARKET)
 
 
 def bronze_preview(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """A handful of bronze rows with all columns, in no particular order."""
     return marts.bronze_preview(_bronze(spark, lake_dir), 5)
 
 
 def bronze_partition_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Rows, distinct trips and time span per bronze storage partition."""
     return marts.bronze_partition_counts(_bronze(spark, lake_dir))
 
 
 def market_daily_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per day and market: trips, completed and canceled counts, gross fare, mean duration."""
     return marts.market_daily_kpis(_bronze(spark, lake_dir))
 
 
 def mart_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Check that gold's hourly trip counts add up to silver's rows per date and market."""
     bronze = _bronze(spark, lake_dir)
     silver = marts.silver_trips(bronze, AS_OF, SILVER_DAYS)
     return marts.mart_reconciliation(silver, marts.market_hourly_kpis(silver))
@@ -132,14 +140,17 @@ def _rules(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def expect_columns_ordered(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Check that bronze's column names equal the declared 14 names in order."""
     return quality.validate(_stored_bronze(spark, lake_dir), quality.BRONZE_SUITE[:1])
 
 
 def expect_not_null(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Check that trip_id and ts are never null in bronze."""
     return quality.validate(_bronze(spark, lake_dir), quality.BRONZE_SUITE[1:3])
 
 
 def expect_duration_between(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Check that at least 98% of non-null durations lie between 0 and 21600 seconds."""
     return quality.validate(_bronze(spark, lake_dir), quality.BRONZE_SUITE[3:])
 
 
@@ -153,11 +164,13 @@ def validate_bronze_suite(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def validate_declared_suites(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Evaluate every declared quality suite against bronze, with each suite's verdict."""
     rules = quality.suite_from_rules(_rules(spark, lake_dir))
     return quality.validate_rules(_stored_bronze(spark, lake_dir), rules)
 
 
 def daily_partition_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Run the bronze suite per event date, to locate the days that fail."""
     suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
     return quality.validate_by(_stored_bronze(spark, lake_dir), suite, ["event_date"])
 
@@ -171,6 +184,7 @@ def row_rule_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def mart_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Validate bronze with its declared suite, then replace silver and gold only if it passes."""
     suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
     root = new_run_folder(spark, "marts")
     return refresh_marts(
@@ -196,6 +210,7 @@ def _message_stream(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def parse_trip_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Parse every raw message into the 13 typed trip fields and its UTC event date."""
     return messages.parse_trip_messages(_messages(spark, lake_dir))
 
 
@@ -207,18 +222,22 @@ def unparseable_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Messages delivered more than once: identical key and payload bytes."""
     return messages.duplicate_deliveries(_messages(spark, lake_dir))
 
 
 def late_partition_appends(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Late events per arrival date and event date, landing in older bronze partitions."""
     return messages.late_partition_appends(_messages(spark, lake_dir))
 
 
 def message_field_conformance(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per trip field: messages sending it and how many fail to read as the declared type."""
     return messages.message_field_conformance(_messages(spark, lake_dir))
 
 
 def message_lag_quantiles_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 delivery lag per market and arrival date."""
     return messages.message_lag_quantiles(_messages(spark, lake_dir))
 
 
@@ -231,10 +250,12 @@ def trip_latest_state(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def message_replay_encode(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Encode bronze rows as keyed JSON messages in the producer's format."""
     return messages.encode_events(_bronze(spark, lake_dir))
 
 
 def bronze_backfill_from_replay(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Rebuild bronze by replaying its rows as messages through the streaming ingest."""
     return backfill_from_replay(_bronze(spark, lake_dir), new_run_folder(spark, "backfill"))
 
 
@@ -252,6 +273,7 @@ def bronze_stream_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def stream_ingest_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Streaming per-minute counts of messages, unparseable payloads, null trip ids and late events."""
     work = new_run_folder(spark, "ingest_metrics")
     metrics = ingest.ingest_metrics(_messages(spark, lake_dir), LATE_SECONDS)
     query = ingest.start_ingest_metrics(
@@ -272,15 +294,18 @@ def _scans(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def prefix_object_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Objects and newest modification per watched storage prefix."""
     return freshness.prefix_object_stats(_listing(spark, lake_dir), PREFIXES)
 
 
 def prefix_freshness(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Age of the newest object per watched prefix at the watch time."""
     stats = freshness.prefix_object_stats(_listing(spark, lake_dir), PREFIXES)
     return freshness.with_freshness(stats, WATCH_AS_OF)
 
 
 def freshness_watch(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """One watcher run: stats, age and SLA breach per prefix, recorded with once-per-minute alerts."""
     work = new_run_folder(spark, "freshness_watch")
     return run_watch(
         _listing(spark, lake_dir), PREFIXES, WATCH_AS_OF, f"{work}/scan_history", f"{work}/alerts", SLA_SECONDS
@@ -288,35 +313,43 @@ def freshness_watch(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def sla_breaches(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Scans whose data age exceeds the freshness SLA, with an alert message."""
     return freshness.sla_breaches(_scans(spark, lake_dir), SLA_SECONDS)
 
 
 def alert_minute_dedupe(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """At most one SLA alert per prefix and UTC minute, the first breach of the minute."""
     return freshness.alert_minute_dedupe(freshness.sla_breaches(_scans(spark, lake_dir), SLA_SECONDS))
 
 
 def breach_episodes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Runs of consecutive breaching scans per prefix, with start, end, length and worst age."""
     return freshness.breach_episodes(_scans(spark, lake_dir), SLA_SECONDS)
 
 
 def watcher_scan_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Periods where the watcher did not scan a prefix for over a minute."""
     scans = freshness.distinct_scans(_scans(spark, lake_dir), "objects_total")
     return freshness.watcher_scan_gaps(scans, MAX_GAP_SECONDS)
 
 
 def prefix_volume_trend(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Object count at each hour's last scan per prefix, and its change."""
     return freshness.prefix_volume_trend(_scans(spark, lake_dir))
 
 
 def latest_freshness_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current object count, newest modification and age per prefix, for the dashboard."""
     return freshness.latest_freshness_metrics(_scans(spark, lake_dir))
 
 
 def bronze_partition_file_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Data files, bytes and small files per bronze storage partition, from the listing."""
     return freshness.bronze_partition_file_stats(_listing(spark, lake_dir), SMALL_FILE_BYTES)
 
 
 def stream_freshness_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Streaming SLA alerts, one per prefix and minute, surviving restarts without repeats."""
     use_utc(spark)
     work = new_run_folder(spark, "freshness_alerts")
     scans = file_stream(spark, lake_dir, SCAN_SCHEMA, glob="freshness_scans.parquet")
@@ -329,6 +362,7 @@ def stream_freshness_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def stream_prefix_object_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Streaming per-prefix object gauges kept current as listing entries arrive."""
     use_utc(spark)
     work = new_run_folder(spark, "prefix_gauges")
     listing = file_stream(spark, lake_dir, OBJECT_LISTING_SCHEMA, glob="object_listing.parquet")
@@ -338,34 +372,42 @@ def stream_prefix_object_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def completion_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per market: completed and canceled trips and the completion rate."""
     return analytics.completion_metrics(_bronze(spark, lake_dir))
 
 
 def duration_by_distance(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips and mean duration per market and 1 km distance bin."""
     return analytics.duration_by_distance(_bronze(spark, lake_dir), 1)
 
 
 def fare_histogram(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips per 5-unit fare bin."""
     return analytics.fare_histogram(_bronze(spark, lake_dir), 5)
 
 
 def fare_deciles(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Exact bottom and top fare deciles per market, with trip counts and mean fares."""
     return analytics.fare_deciles(_bronze(spark, lake_dir))
 
 
 def fare_deciles_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bottom and top fare deciles per market from a quantile sketch, counts exact."""
     return analytics.fare_deciles_approx(_bronze(spark, lake_dir))
 
 
 def pickup_density(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Pickups per 0.01-degree grid tile per market."""
     return analytics.pickup_density(_bronze(spark, lake_dir), 100)
 
 
 def distinct_trips_hourly_approx(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Approximate distinct trips per hour and market, discounting re-sent duplicates."""
     return analytics.distinct_trips_hourly_approx(_bronze(spark, lake_dir))
 
 
 def trips_trend_7d(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trailing 168-hour trips and hourly mean per market, for the 7-day trendline."""
     return analytics.trips_trend(marts.market_hourly_kpis(_bronze(spark, lake_dir)))
 
 
@@ -391,6 +433,7 @@ def _landed(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def feed_member_extract(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The four schedule files of every downloaded feed archive."""
     return feed_files.feed_members(feed_files.extract_all(_archives(spark, lake_dir)))
 
 
@@ -411,6 +454,7 @@ def feed_rejected_archives(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def incremental_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Land feed archives as a stream, each archive once, and return the manifest."""
     use_utc(spark)
     shared_root(spark)
     work = new_run_folder(spark, "feed_stream")
@@ -420,18 +464,22 @@ def incremental_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def feed_routes_read(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Landed routes.txt files of all regions and dates as one typed table."""
     return feed_files.read_feed_table(_landed(spark, lake_dir), "routes")
 
 
 def feed_trips_read(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Landed trips.txt files of all regions and dates as one typed table."""
     return feed_files.read_feed_table(_landed(spark, lake_dir), "trips")
 
 
 def feed_stops_read(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Landed stops.txt files of all regions and dates as one typed table."""
     return feed_files.read_feed_table(_landed(spark, lake_dir), "stops")
 
 
 def feed_stop_times_read(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Landed stop_times.txt files of all regions and dates as one typed table."""
     return feed_files.read_feed_table(_landed(spark, lake_dir), "stop_times")
 
 
@@ -443,41 +491,50 @@ def _feed_tables(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, dict[st
 
 
 def feed_validate(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Missing files, bad keys and dangling references per landed feed."""
     landed, t = _feed_tables(spark, lake_dir)
     return feeds.feed_validate(landed, t["routes"], t["trips"], t["stops"], t["stop_times"])
 
 
 def feed_route_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per feed and route: trips, stop events, stops served, first departure, last arrival."""
     _, t = _feed_tables(spark, lake_dir)
     return feeds.feed_route_summary(t["trips"], t["stop_times"])
 
 
 def feed_stop_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per feed and stop: stop events, trips and routes serving it."""
     _, t = _feed_tables(spark, lake_dir)
     return feeds.feed_stop_activity(t["trips"], t["stop_times"])
 
 
 def feed_trip_spans(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per scheduled transit trip: stop events, sequence range and time span."""
     return feeds.feed_trip_spans(feed_files.read_feed_table(_landed(spark, lake_dir), "stop_times"))
 
 
 def pickup_hotspot_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Eight pickup hotspots per market (k-means fixed point)."""
     return models.pickup_hotspot_clusters(_bronze(spark, lake_dir), k=8)
 
 
 def fare_linear_model(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per-market least-squares fit of fare on distance and duration."""
     return models.fare_linear_model(_bronze(spark, lake_dir))
 
 
 def trip_duration_model(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Train a duration model and score the held-out trips."""
     return models.trip_duration_model(_bronze(spark, lake_dir))
 
 
 def cancellation_risk_model(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Train a cancellation classifier and score the held-out trips."""
     return models.cancellation_risk_model(_bronze(spark, lake_dir))
 
 
 def stream_hourly_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Streaming hourly per-market KPIs over arriving bronze rows, late rows included."""
     use_utc(spark)
     work = new_run_folder(spark, "stream_kpis")
     bronze = file_stream(spark, lake_dir, BRONZE_SCHEMA, glob="bronze_trips.parquet")
