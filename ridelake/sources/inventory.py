@@ -7,7 +7,10 @@ including empty files and names starting with ``_`` or ``.`` that Spark's own
 file sources skip.  File contents are never read.
 
 Roots are folders of a file system mounted on every executor (``file:`` or
-plain paths), such as a shared volume.
+plain paths), such as a shared volume.  Other roots (object stores such as
+``s3a://``) are listed with Spark's own parallel file listing
+(``binaryFile`` without reading content), which skips names starting with
+``_`` or ``.`` and empty files.
 """
 
 from __future__ import annotations
@@ -80,11 +83,42 @@ def _seeds(roots: list[str], target: int, max_depth: int) -> list[tuple[str, str
     return frontier
 
 
+def _is_local(root: str) -> bool:
+    return "://" not in root or root.startswith("file:")
+
+
+def object_store_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Files under an object-store root via Spark's parallel listing; contents are not read."""
+    from pyspark.sql import functions as F
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = fs.makeQualified(path).toString().rstrip("/") + "/"
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return listed.select(
+        F.expr(f"substring(path, {len(base) + 1})").alias("path"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("last_modified"),
+    )
+
+
 def file_inventory(spark: SparkSession, roots: list[str], tasks: int | None = None, max_depth: int = 3) -> DataFrame:
     """Every regular file under the roots, at any depth, with paths relative to its root."""
+    remote = [r for r in roots if not _is_local(r)]
+    roots = [r for r in roots if _is_local(r)]
+    parts = [object_store_inventory(spark, r) for r in remote]
+    if not roots:
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
     ship_package(spark)
     target = spark.sparkContext.defaultParallelism * 4
     seeds = _seeds(roots, target, max_depth)
     n = tasks or max(1, min(len(seeds), target))
     frame = spark.createDataFrame(seeds, "root string, rel string")
-    return frame.repartition(n).mapInPandas(_walk, INVENTORY_SCHEMA)
+    out = frame.repartition(n).mapInPandas(_walk, INVENTORY_SCHEMA)
+    for p in parts:
+        out = out.unionByName(p)
+    return out
