@@ -72,7 +72,7 @@ def _publish(spark: SparkSession, table_root: str, parts: DataFrame, batches: li
     import time
     import uuid
 
-    location = f"{table_root.rstrip('/')}/_versions/{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    location = f"{table_root.rstrip('/')}/_versions/{time.time_ns():020d}-{uuid.uuid4().hex}"
     parts.write.parquet(f"{location}/parts")
     spark.createDataFrame([(b,) for b in batches], "batch_id string").write.parquet(f"{location}/batches")
     commit_table(spark, table_root, location)

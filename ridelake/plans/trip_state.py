@@ -34,7 +34,7 @@ def merge_batch(batch: DataFrame, table_root: str) -> str:
     schema = trip_latest_state(batch.limit(0)).schema
     state, applied = _current(spark, table_root, schema)
     merged, positions = merge_trip_state(state, applied, batch)
-    location = f"{table_root.rstrip('/')}/_versions/{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    location = f"{table_root.rstrip('/')}/_versions/{time.time_ns():020d}-{uuid.uuid4().hex}"
     merged.write.parquet(f"{location}/trips")
     positions.select(*POSITION_COLUMNS).write.parquet(f"{location}/applied")
     commit_table(spark, table_root, location)

@@ -101,7 +101,7 @@ def stage_table(
     fmt: str = "parquet",
 ) -> str:
     """Write ``df`` to a new, not yet visible, version folder; return its path."""
-    location = f"{table_root.rstrip('/')}/{VERSION_DIR}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    location = f"{table_root.rstrip('/')}/{VERSION_DIR}/{time.time_ns():020d}-{uuid.uuid4().hex}"
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -111,7 +111,7 @@ def stage_table(
 
 def commit_table(spark: SparkSession, table_root: str, location: str, name: str | None = None) -> None:
     """Make a staged version current; optionally repoint catalog table ``name``."""
-    pointer = f"{table_root.rstrip('/')}/{POINTER_DIR}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    pointer = f"{table_root.rstrip('/')}/{POINTER_DIR}/{time.time_ns():020d}-{uuid.uuid4().hex}"
     _write_text_file(spark, pointer, location)
     if name:
         exists = spark.catalog.tableExists(name)
