@@ -108,3 +108,24 @@ def test_reconciliation_matches_when_built_from_same_bronze(spark, sf001):
     mismatched_dates = bronze.where(F.col("event_date") != F.to_date("ts")).count()
     assert len(bad) == 0 or mismatched_dates > 0
     assert rec.agg(F.sum("silver_rows")).first()[0] == silver.count()
+
+
+def test_gold_trips_sum_to_silver_rows_and_ignore_partitioning(spark, sf001):
+    from ridelake.sources.tables import lake_table
+
+    bronze = lake_table(spark, sf001, "bronze_trips")
+    silver = marts.silver_trips(bronze, dt.date(2025, 9, 28))
+    gold = marts.market_hourly_kpis(silver)
+    assert gold.agg(F.sum("trips")).first()[0] == silver.count()
+
+    def keyed(df):
+        return {(r["hour"], r["market"]): r for r in marts.market_hourly_kpis(df).collect()}
+
+    one, many = keyed(bronze.coalesce(1)), keyed(bronze.repartition(7, "trip_id"))
+    assert set(one) == set(many)
+    for k, a in one.items():
+        b = many[k]
+        assert a["trips"] == b["trips"]
+        for c in ("avg_duration_sec", "avg_distance_km", "avg_fare"):
+            x, y = a[c], b[c]
+            assert (x is None and y is None) or (x != x and y != y) or abs(x - y) <= 1e-9 * max(1.0, abs(x))
