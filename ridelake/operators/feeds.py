@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.columns import clock_seconds
+from ridelake.sources.feeds import FEED_FILES
 
 FEED = ["region", "ingest_date"]
 
@@ -56,8 +57,9 @@ def _orphans(child: DataFrame, parent: DataFrame, key: str, name: str) -> DataFr
 
 def feed_validate(landed: DataFrame, routes: DataFrame, trips: DataFrame, stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Eight violation counts per landed feed, zeros included."""
-    present = F.size(F.array_distinct(F.collect_list(F.when(F.col("file_name").isin("routes.txt", "trips.txt", "stops.txt", "stop_times.txt"), F.col("file_name")))))
-    feeds = landed.groupBy(*FEED).agg((F.lit(4) - present).cast("bigint").alias("missing_files"))
+    schedule_file = F.when(F.col("file_name").isin(*FEED_FILES), F.col("file_name"))
+    present = F.count_distinct(schedule_file)
+    feeds = landed.groupBy(*FEED).agg((F.lit(len(FEED_FILES)) - present).cast("bigint").alias("missing_files"))
     parts = [
         _key_violations(routes, ["route_id"], "routes_key"),
         _key_violations(trips, ["trip_id"], "trips_key"),
