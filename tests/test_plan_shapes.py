@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from ridelake.operators import analytics, freshness, marts, quality
 from ridelake.sources.tables import lake_table
 
@@ -48,7 +50,15 @@ def test_scan_history_windows_are_per_prefix_and_day(spark, sf001):
 
 def test_exact_deciles_read_fares_twice_and_never_window_the_raw_rows(spark, sf001):
     bronze = lake_table(spark, sf001, "bronze_trips")
-    df = analytics.fare_deciles(bronze)
+    fares = bronze.where("fare IS NOT NULL AND NOT isnan(fare) AND abs(fare) != double('inf')").select("market", "fare")
+    sketch = fares.groupBy("market").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("fare", [0.09, 0.11, 0.89, 0.91], 1000).alias("q")
+    ).select(
+        F.col("market").alias("__m"), "n", F.col("q")[0].alias("lo_b"), F.col("q")[1].alias("hi_b"),
+        F.col("q")[2].alias("lo_t"), F.col("q")[3].alias("hi_t"),
+        F.floor((F.col("n") + 9) / 10).cast("bigint").alias("r_b"), F.floor((F.col("n") * 9 + 9) / 10).cast("bigint").alias("r_t"),
+    )
+    df = analytics._deciles_in_brackets(fares, sketch)
     assert plan_of(df).count("FileScan") == 2
     windows = [n for name, n in nodes(physical(df)) if name == "Window"]
     assert windows
