@@ -134,14 +134,20 @@ def _measures(df: DataFrame, e: Expectation, i: int) -> tuple[list[Column], tupl
     lo, hi = _num(e.kwargs.get("min_value")), _num(e.kwargs.get("max_value"))
     mostly = _num(e.kwargs.get("mostly"))
     mostly = 1.0 if mostly is None else mostly
-    numeric = isinstance(df.schema[target].dataType, T.NumericType)
-    out = F.isnan(c) if numeric else F.lit(False)
+    if not isinstance(df.schema[target].dataType, T.NumericType):
+        # Text and other values are read as numbers; one that cannot be read is out of range.
+        c = c.try_cast("double")
+        out = c.isNull() | F.isnan(c)
+        c_present = F.col(f"`{target}`").isNotNull()
+    else:
+        out = F.isnan(c)
+        c_present = c.isNotNull()
     if lo is not None:
         out = out | (c < F.lit(lo))
     if hi is not None:
         out = out | (c > F.lit(hi))
     unexp = f"__u{i}"
-    aggs.append(F.count_if(c.isNotNull() & out).alias(unexp))
+    aggs.append(F.count_if(c_present & F.coalesce(out, F.lit(True))).alias(unexp))
     nonnull = n - F.col(miss)
     u = F.col(unexp)
     success = F.when(nonnull == 0, F.lit(True)).otherwise((nonnull - u) / nonnull >= F.lit(mostly))

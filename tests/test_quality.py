@@ -153,3 +153,11 @@ def test_single_expectation_helpers(spark):
     assert (r["missing_count"], r["unexpected_count"], r["success"]) == (1, 1, True)
     assert quality.expect_not_null(df, "duration_sec").collect()[0]["success"] is False
     assert quality.expect_columns_ordered(df, df.columns).collect()[0]["success"] is True
+
+
+def test_range_rule_on_text_reads_numbers(spark):
+    rows = [trip("a", ts=utc(2025, 1, 1), rider_id="5"), trip("b", ts=utc(2025, 1, 1), rider_id="x"),
+            trip("c", ts=utc(2025, 1, 1), rider_id=None), trip("d", ts=utc(2025, 1, 1), rider_id="50")]
+    rule = quality.Expectation(quality.BETWEEN, "rider_id", {"column": "rider_id", "min_value": 0, "max_value": 10})
+    r = quality.validate(bronze_df(spark, rows), [rule]).collect()[0]
+    assert (r["missing_count"], r["unexpected_count"], r["success"]) == (1, 2, False)
