@@ -219,3 +219,22 @@ def test_summaries_match_pandas_on_test_tables(spark, sf001):
     counts = ev.groupby(["region", "ingest_date", "route_id"]).size()
     for _, r in routes.iterrows():
         assert r["stop_events"] == counts.get((r["region"], r["ingest_date"], r["route_id"]), 0)
+
+
+def test_incremental_landing_skips_archives_seen_before(spark, tmp_path):
+    src = str(tmp_path / "downloads")
+    arch = archives(spark)
+    arch.coalesce(1).write.parquet(src)
+    landing, ck = str(tmp_path / "landed"), str(tmp_path / "ck")
+
+    def run():
+        stream = file_stream(spark, src, FEED_ARCHIVE_SCHEMA, max_files_per_trigger=1)
+        run_to_end(start_incremental_landing(stream, landing, ck))
+        return manifest_of(spark, landing)
+
+    first = run()
+    # The same downloads delivered again in a new file are recognised by path and skipped.
+    arch.coalesce(1).write.mode("append").parquet(src)
+    assert run() == first
+    log = feed_files.read_archive_log(spark, landing)
+    assert log.select("archive_path").distinct().count() == arch.count()
