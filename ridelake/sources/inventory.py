@@ -2,15 +2,16 @@
 
 The driver lists only the top levels under each root, enough to split it into
 subtrees; the subtrees are then walked in parallel by Spark tasks, so the
-object list is produced on the executors and never passes through the driver.  Every regular file is listed,
-including empty files and names starting with ``_`` or ``.`` that Spark's own
-file sources skip.  File contents are never read.
+object list is produced on the executors and never passes through the driver.
+Every regular file is listed, including empty files and names starting with
+``_`` or ``.`` that Spark's own file sources skip. File contents are never
+read.
 
 Roots are folders of a file system mounted on every executor (``file:`` or
-plain paths), such as a shared volume.  Other roots (object stores such as
-``s3a://``) are listed with Spark's own parallel file listing
-(``binaryFile`` without reading content), which skips names starting with
-``_`` or ``.`` and empty files.
+plain paths), such as a shared volume. Other roots (object stores such as
+``s3a://``) are listed with Spark's own parallel file listing (``binaryFile``
+without reading content), which skips names starting with ``_`` or ``.`` and
+empty files.
 """
 
 from __future__ import annotations
