@@ -55,7 +55,9 @@ def _orphans(child: DataFrame, parent: DataFrame, key: str, name: str) -> DataFr
     return missing.groupBy(*FEED).agg(F.count(F.lit(1)).alias(name))
 
 
-def feed_validate(landed: DataFrame, routes: DataFrame, trips: DataFrame, stops: DataFrame, stop_times: DataFrame) -> DataFrame:
+def feed_validate(
+    landed: DataFrame, routes: DataFrame, trips: DataFrame, stops: DataFrame, stop_times: DataFrame
+) -> DataFrame:
     """Eight violation counts per landed feed, zeros included."""
     schedule_file = F.when(F.col("file_name").isin(*FEED_FILES), F.col("file_name"))
     present = F.count_distinct(schedule_file)
@@ -71,8 +73,9 @@ def feed_validate(landed: DataFrame, routes: DataFrame, trips: DataFrame, stops:
     ]
     wide = feeds
     for p in parts:
-        wide = wide.join(p.withColumnRenamed("region", "__r").withColumnRenamed("ingest_date", "__d"),
-                         wide["region"].eqNullSafe(F.col("__r")) & (wide["ingest_date"] == F.col("__d")), "left").drop("__r", "__d")
+        p = p.withColumnRenamed("region", "__r").withColumnRenamed("ingest_date", "__d")
+        same_feed = wide["region"].eqNullSafe(F.col("__r")) & (wide["ingest_date"] == F.col("__d"))
+        wide = wide.join(p, same_feed, "left").drop("__r", "__d")
     checks = F.array(
         *[
             F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("violations"))

@@ -107,7 +107,9 @@ def breach_flag(last_modified: Column, age: Column, sla_seconds: int) -> Column:
     return last_modified.isNotNull() & F.lit(sla_seconds > 0) & (trunc_to_long(age) > F.lit(sla_seconds))
 
 
-def freshness_watch(listing: DataFrame, prefixes: list[str], as_of, sla_seconds: int = DEFAULT_SLA_SECONDS) -> DataFrame:
+def freshness_watch(
+    listing: DataFrame, prefixes: list[str], as_of, sla_seconds: int = DEFAULT_SLA_SECONDS
+) -> DataFrame:
     """One scan: stats, age and breach flag per watched prefix at ``as_of``."""
     scans = with_freshness(prefix_object_stats(listing, prefixes), as_of)
     return scans.select(

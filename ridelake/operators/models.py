@@ -141,7 +141,12 @@ def fare_linear_model(trips: DataFrame, singular_tol: float = 1e-12) -> DataFram
     """
     used = trips.where(
         F.col("market").isNotNull() & is_finite("fare") & is_finite("distance_km") & F.col("duration_sec").isNotNull()
-    ).select("market", F.col("distance_km").alias("x1"), F.col("duration_sec").cast("double").alias("x2"), F.col("fare").alias("y"))
+    ).select(
+        "market",
+        F.col("distance_km").alias("x1"),
+        F.col("duration_sec").cast("double").alias("x2"),
+        F.col("fare").alias("y"),
+    )
     m = used.groupBy("market").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("x1").alias("m1"),
@@ -207,7 +212,15 @@ def trip_duration_model(trips: DataFrame, max_iter: int = 40, max_depth: int = 5
         & is_finite("distance_km")
         & is_finite("pickup_lat")
         & is_finite("pickup_lon")
-    ).select("trip_id", _category("market").alias("market"), "ts", "distance_km", "pickup_lat", "pickup_lon", F.col("duration_sec").cast("double").alias("label"))
+    ).select(
+        "trip_id",
+        _category("market").alias("market"),
+        "ts",
+        "distance_km",
+        "pickup_lat",
+        "pickup_lon",
+        F.col("duration_sec").cast("double").alias("label"),
+    )
     data = _time_features(valid).withColumn("held_out", holdout_flag())
     pipeline = Pipeline(
         stages=[

@@ -102,8 +102,10 @@ def merge_messages(messages: DataFrame, batch_id: str, table_root: str) -> bool:
     if parts is None:
         merged = fresh
     else:
-        touched = parts.join(fresh.select("hour", "market"), [parts["hour"].eqNullSafe(fresh["hour"]), parts["market"].eqNullSafe(fresh["market"])], "left_semi")
-        kept = parts.join(fresh.select("hour", "market"), [parts["hour"].eqNullSafe(fresh["hour"]), parts["market"].eqNullSafe(fresh["market"])], "left_anti")
+        keys = fresh.select("hour", "market")
+        same_key = parts["hour"].eqNullSafe(keys["hour"]) & parts["market"].eqNullSafe(keys["market"])
+        touched = parts.join(keys, same_key, "left_semi")
+        kept = parts.join(keys, same_key, "left_anti")
         merged = kept.unionByName(_add(touched.unionByName(fresh)))
     _publish(spark, table_root, merged, applied + [batch_id])
     return True

@@ -247,7 +247,8 @@ def land_archives(archives: DataFrame, landing_path: str) -> None:
     spark = archives.sparkSession
     log_path = f"{landing_path}/{ARCHIVE_LOG_DIR}"
     if path_exists(spark, log_path):
-        archives = archives.join(read_archive_log(spark, landing_path).select("archive_path").distinct(), "archive_path", "left_anti")
+        seen = read_archive_log(spark, landing_path).select("archive_path").distinct()
+        archives = archives.join(seen, "archive_path", "left_anti")
     extracted = extract_all(archives).checkpoint(eager=True)
     existing = read_landed(spark, landing_path) if path_exists(spark, landing_path) else None
     # The merge reads the key partitions it overwrites, so cut that lineage first.

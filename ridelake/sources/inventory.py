@@ -74,7 +74,11 @@ def _seeds(roots: list[str], target: int, max_depth: int) -> list[tuple[str, str
         base = _local(root).rstrip("/")
         frontier.extend((base, entry.name) for entry in os.scandir(base))
     for _ in range(max_depth - 1):
-        dirs = [(b, r) for b, r in frontier if os.path.isdir(os.path.join(b, r)) and not os.path.islink(os.path.join(b, r))]
+        dirs = [
+            (b, r)
+            for b, r in frontier
+            if os.path.isdir(os.path.join(b, r)) and not os.path.islink(os.path.join(b, r))
+        ]
         if len(frontier) >= target or not dirs:
             break
         nxt = [(b, r) for b, r in frontier if (b, r) not in set(dirs)]

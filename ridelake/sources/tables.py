@@ -142,7 +142,9 @@ def read_published(spark: SparkSession, table_root: str, schema: T.StructType |
     return read_table(spark, location, schema)
 
 
-def table_scan(spark: SparkSession, path_or_name: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+def table_scan(
+    spark: SparkSession, path_or_name: str, schema: T.StructType | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Read a table by path (with its declared schema) or by catalog name."""
     if "/" in path_or_name or ":" in path_or_name:
         return read_table(spark, path_or_name, schema, fmt)

@@ -17,7 +17,9 @@ from ridelake.operators.marts import market_hourly_kpis
 from ridelake.streaming.common import apply_trigger, upsert_by_day
 
 
-def start_hourly_kpis(bronze: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_hourly_kpis(
+    bronze: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     writer = (
         market_hourly_kpis(bronze)
         .writeStream.outputMode("update")
@@ -27,7 +29,9 @@ def start_hourly_kpis(bronze: DataFrame, table_path: str, checkpoint: str, trigg
     return apply_trigger(writer, trigger).start()
 
 
-def start_gold_merge(messages: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_gold_merge(
+    messages: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Merge each micro-batch of raw messages into the incremental hourly KPI table.
 
     The table must exist (``gold_merge.initialize``).  The micro-batch's epoch
