@@ -16,7 +16,7 @@ from ridelake.functions.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
 from ridelake.operators.messages import encode_events
 from ridelake.sources.tables import read_table
 from ridelake.streaming.common import file_stream, run_to_end
-from ridelake.streaming.ingest import start_bronze_ingest
+from ridelake.streaming.ingest import default_writer_tasks, start_bronze_ingest
 
 
 def write_replay_log(trips: DataFrame, log_path: str) -> None:
@@ -37,6 +37,6 @@ def backfill_from_replay(trips: DataFrame, work_folder: str) -> DataFrame:
     bronze_path = f"{work_folder}/bronze_trips"
     write_replay_log(trips, log_path)
     stream = file_stream(spark, log_path, MESSAGE_SCHEMA)
-    tasks = spark.sparkContext.defaultParallelism * 4
+    tasks = default_writer_tasks(spark)
     run_to_end(start_bronze_ingest(stream, bronze_path, f"{work_folder}/_checkpoints/ingest", writer_tasks=tasks))
     return read_table(spark, bronze_path, BRONZE_SCHEMA)
