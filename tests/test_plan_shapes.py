@@ -78,3 +78,19 @@ def test_suite_has_no_shuffle_by_key(spark, sf001):
     bronze = lake_table(spark, sf001, "bronze_trips")
     plan = plan_of(quality.validate(bronze, quality.BRONZE_SUITE))
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_message_payloads_are_parsed_once(spark, sf001):
+    from ridelake.operators import messages
+    from ridelake.streaming.ingest import ingest_metrics
+
+    log = lake_table(spark, sf001, "trip_messages")
+    for df in (
+        messages.trip_latest_state(log),
+        messages.message_lag_quantiles(log),
+        messages.parse_trip_messages(log),
+        ingest_metrics(log),
+    ):
+        assert plan_of(df).count("from_json(") == 1
+    for df in (messages.unparseable_messages(log), messages.message_field_conformance(log), ingest_metrics(log)):
+        assert plan_of(df).count("parseJson(") == 1
