@@ -94,3 +94,16 @@ def test_message_payloads_are_parsed_once(spark, sf001):
         assert plan_of(df).count("from_json(") == 1
     for df in (messages.unparseable_messages(log), messages.message_field_conformance(log), ingest_metrics(log)):
         assert plan_of(df).count("parseJson(") == 1
+
+
+def test_duplicates_need_no_shuffle_on_a_log_bucketed_by_key(spark, sf001, tmp_path):
+    import uuid
+
+    from ridelake.operators import messages
+
+    log = lake_table(spark, sf001, "trip_messages")
+    name = f"log_{uuid.uuid4().hex[:8]}"
+    log.write.bucketBy(8, "key").option("path", str(tmp_path / "log")).saveAsTable(name)
+    bucketed = messages.duplicate_deliveries(spark.table(name))
+    assert "Exchange" not in plan_of(bucketed)
+    assert bucketed.count() == messages.duplicate_deliveries(log).count()
