@@ -17,6 +17,9 @@ Layout:
 - ``streaming``: Structured Streaming jobs with durable checkpoints.
 - ``plans``: multi-step jobs (gated mart refresh, compaction, backfill,
   incremental merges) and the ``jobs`` module, one callable per job.
+
+``python -m ridelake list`` lists the jobs and ``python -m ridelake run JOB
+LAKE_DIR`` runs one.
 """
 
 __version__ = "0.1.0"
