@@ -146,7 +146,8 @@ def test_typed_reads(spark):
         ("9", None, 51.0, None),
     ])
     assert {r["region"] for r in stops} == {"CA-AB"} and {r["ingest_date"] for r in stops} == {dt.date(2024, 1, 30)}
-    routes = sorted((r["region"], r["route_id"], r["route_short_name"], r["route_type"]) for r in feed_files.read_feed_table(landed(spark), "routes").collect())
+    table = feed_files.read_feed_table(landed(spark), "routes").collect()
+    routes = sorted((r["region"], r["route_id"], r["route_short_name"], r["route_type"]) for r in table)
     assert routes == [("CA-AB", "R1", "one", 7), ("CA-ON", "R1", "one", 7)]
     st = feed_files.read_feed_table(landed(spark), "stop_times").collect()
     assert sorted(r["stop_sequence"] for r in st) == [1, 1, 1, 2, 3, 4]
@@ -156,7 +157,8 @@ def test_typed_reads(spark):
 def test_validate_counts_every_check(spark):
     l = landed(spark)
     t = {n: feed_files.read_feed_table(l, n) for n in ("routes", "trips", "stops", "stop_times")}
-    got = {(r["region"], r["ingest_date"], r["check"]): r["violations"] for r in feeds.feed_validate(l, t["routes"], t["trips"], t["stops"], t["stop_times"]).collect()}
+    report = feeds.feed_validate(l, t["routes"], t["trips"], t["stops"], t["stop_times"]).collect()
+    got = {(r["region"], r["ingest_date"], r["check"]): r["violations"] for r in report}
     ab = {c: got[("CA-AB", dt.date(2024, 1, 30), c)] for c in feeds.FEED_CHECKS}
     assert ab == {
         "missing_files": 0,

@@ -68,7 +68,8 @@ def test_declared_rules_with_unknown_kind_and_missing_column(spark, sf001):
         ],
         "suite_name string, rule_order int, expectation_type string, column_name string, kwargs string",
     )
-    df = bronze_df(spark, [trip("a", ts=utc(2025, 1, 1), fare=float("nan")), trip("b", ts=utc(2025, 1, 1), fare=-1.0), trip("c", ts=utc(2025, 1, 1), fare=3.0)])
+    day = utc(2025, 1, 1)
+    df = bronze_df(spark, [trip("a", ts=day, fare=float("nan")), trip("b", ts=day, fare=-1.0), trip("c", ts=day, fare=3.0)])
     got = {(r["suite_name"], r["rule_order"]): r for r in quality.validate_rules(df, quality.suite_from_rules(rules)).collect()}
     assert got[("s1", 1)]["success"] is True
     fare = got[("s1", 2)]
