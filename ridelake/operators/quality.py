@@ -321,3 +321,60 @@ SELECT *, 'ts_null' AS rule FROM bronze_trips WHERE ts IS NULL
 UNION ALL
 SELECT *, 'duration_out_of_range' AS rule FROM bronze_trips WHERE duration_sec < 0 OR duration_sec > 21600
 """
+
+
+# Every declared rule of every suite against bronze: rule arguments read from
+# the JSON kwargs, bronze unpivoted into (column, is_null, number) so each rule
+# joins the values of its own column.
+_NUMERIC_BRONZE = {"pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon", "duration_sec", "distance_km", "fare"}
+
+
+def _as_number(c: str) -> str:
+    return f"CAST({c} AS DOUBLE)" if c in _NUMERIC_BRONZE else f"TRY_CAST(CAST({c} AS VARCHAR) AS DOUBLE)"
+
+
+_UNPIVOTED_BRONZE = "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS col, {c} IS NULL AS is_null, {_as_number(c)} AS x FROM bronze_trips" for c in BRONZE_COLUMNS
+)
+
+VALIDATE_DECLARED_SUITES_SQL = f"""
+WITH r AS (
+  SELECT suite_name, rule_order, expectation_type,
+         coalesce(json_extract_string(kwargs, '$.column'), column_name) AS col,
+         TRY_CAST(json_extract(kwargs, '$.min_value') AS DOUBLE) AS lo,
+         TRY_CAST(json_extract(kwargs, '$.max_value') AS DOUBLE) AS hi,
+         coalesce(TRY_CAST(json_extract(kwargs, '$.mostly') AS DOUBLE), 1.0) AS mostly,
+         array_to_string(CAST(json_extract_string(kwargs, '$.column_list[*]') AS VARCHAR[]), ',') AS wanted_columns
+  FROM quality_rules
+), v AS (
+  {_UNPIVOTED_BRONZE}
+), n AS (
+  SELECT count(*) AS rows FROM bronze_trips
+), stored AS (
+  SELECT string_agg(column_name, ',' ORDER BY ordinal_position) AS columns
+  FROM information_schema.columns WHERE table_name = 'bronze_trips'
+), m AS (
+  SELECT r.suite_name, r.rule_order,
+         count(v.col) FILTER (WHERE v.is_null) AS nulls,
+         count(v.col) FILTER (WHERE NOT v.is_null) AS present,
+         count(v.col) FILTER (WHERE NOT v.is_null AND (v.x IS NULL OR isnan(v.x)
+                                  OR (r.lo IS NOT NULL AND v.x < r.lo) OR (r.hi IS NOT NULL AND v.x > r.hi))) AS out,
+         count(v.col) > 0 AS known_column
+  FROM r LEFT JOIN v ON v.col = r.col
+  GROUP BY r.suite_name, r.rule_order
+), report AS (
+  SELECT r.suite_name, r.rule_order, r.expectation_type AS expectation, r.col AS column_name,
+         CASE WHEN r.expectation_type = '{COLUMNS_ORDERED}' THEN n.rows
+              WHEN r.expectation_type IN ('{NOT_NULL}', '{BETWEEN}') AND m.known_column THEN n.rows END AS element_count,
+         CASE WHEN r.expectation_type IN ('{NOT_NULL}', '{BETWEEN}') AND m.known_column THEN m.nulls END AS missing_count,
+         CASE WHEN r.expectation_type = '{NOT_NULL}' AND m.known_column THEN m.nulls
+              WHEN r.expectation_type = '{BETWEEN}' AND m.known_column THEN m.out END AS unexpected_count,
+         CASE WHEN r.expectation_type = '{COLUMNS_ORDERED}' THEN stored.columns = r.wanted_columns
+              WHEN r.expectation_type = '{NOT_NULL}' AND m.known_column THEN m.nulls = 0
+              WHEN r.expectation_type = '{BETWEEN}' AND m.known_column
+                THEN m.present = 0 OR (m.present - m.out)::DOUBLE / m.present >= r.mostly
+              ELSE false END AS success
+  FROM r JOIN m USING (suite_name, rule_order) CROSS JOIN n CROSS JOIN stored
+)
+SELECT *, bool_and(success) OVER (PARTITION BY suite_name) AS suite_success FROM report
+"""
