@@ -2,7 +2,7 @@
 
     python -m ridelake list
     python -m ridelake run gold_market_hourly_kpis /data/lake --show 20
-    spark-submit --py-files ridelake.zip -m ridelake run fare_deciles /data/lake --output /data/out/fare_deciles
+    spark-submit --py-files ridelake.zip ridelake/__main__.py run fare_deciles /data/lake --output /data/out
 
 A run writes the job's result to ``--output`` (Parquet by default) or shows
 its first rows.
