@@ -123,3 +123,13 @@ def test_table_scan_by_path_and_name_and_materialize(spark, tmp_path):
     assert first.count() == 2 and table_scan(spark, name).count() == 2
     materialize_table(by_path.where("trip_id = 'a'"), str(tmp_path / "t"), name)
     assert table_scan(spark, name, BRONZE_SCHEMA).count() == 1
+
+
+def test_run_folders_live_under_the_session_checkpoint_folder(spark):
+    from ridelake.session import new_run_folder, shared_root
+
+    root = shared_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
+    assert first.startswith(f"{root}/ridelake/job/") and second.startswith(f"{root}/ridelake/job/")
+    assert first != second
