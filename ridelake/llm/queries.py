@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import phrase_dedup, simhash_ball
+from ridelake.llm import outlier_rules, phrase_dedup, ppm_language, quality_classifier, simhash_ball
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +23,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return phrase_dedup.strip_repeated_passages(docs).select(
         "row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def robust_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text counts, base rules and outlier verdict of every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    return outlier_rules.judge_documents(docs).drop("text", "lang", "source")
+
+
+def _remainder(modulus: int) -> Column:
+    """crc32 of doc_id as text, modulo ``modulus``: a fixed split into folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four folds in five."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    scored = quality_classifier.score_quality(docs, table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three folds in four."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    found = ppm_language.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
