@@ -2,16 +2,45 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm import outlier_rules, phrase_dedup, ppm_language, quality_classifier, simhash_ball
+from ridelake.llm import (
+    lexicon_bpe,
+    license_rules,
+    outlier_rules,
+    phrase_dedup,
+    ppm_language,
+    quality_classifier,
+    simhash_ball,
+    template_decontamination,
+    training_order,
+    url_trees,
+)
+from ridelake.session import new_run_folder
+
+#: Verdicts by host and path; each holds for subdomains and longer paths too.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """Content of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, by SimHash within two bits."""
     return simhash_ball.near_duplicate_groups(table(spark, folder, "documents"))
@@ -50,3 +79,41 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
     found = ppm_language.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_trees.filter_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents repeat, with the same or other names and numbers."""
+    return template_decontamination.find_benchmark_questions(
+        table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    )
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences in training order, written as shards and read back."""
+    return training_order.write_training_order(
+        table(spark, folder, "documents"),
+        tokenizer_file("byte_bpe_50k.tiktoken"),
+        new_run_folder(spark, "training-order"),
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of word-level BPE tokens, and digests of the ids and of the decoded text."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    coded = lexicon_bpe.encode_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return coded.select(
+        "row.doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents state, by known sentences in order."""
+    return license_rules.scan_licenses(table(spark, folder, "documents"))
