@@ -130,8 +130,10 @@ def filter_urls(
         usual = sample.agg(F.avg("label")).first()[0]
         # Ten examples' worth of the usual share keep rare suffixes near it.
         shares = {suffix: (positive + 10 * usual) / (n + 10) for suffix, (n, positive) in blocked.items()}
-        trainer = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1)
-        model = trainer.fit(_with_features(sample, shares, usual).select("features", "label"))
+        # Both verdicts weigh the same, however many examples the rules give of each.
+        weight = F.when(F.col("label") == 1, 0.5 / usual).otherwise(0.5 / (1 - usual)).alias("weight")
+        trainer = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol="weight")
+        model = trainer.fit(_with_features(sample, shares, usual).select("features", "label", weight))
         judged = model.transform(_with_features(urls, shares, usual))
         learned = judged.withColumn("learned", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
     return learned.select("page_id", "host", "path", "rule", F.coalesce("decided", "learned").alias("verdict"))
