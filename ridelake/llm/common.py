@@ -8,6 +8,7 @@ texts stay UTF-8 bytes from Arrow to the hash functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,21 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
+def text_slices(texts: list[str], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges that split ``texts`` after about ``most`` characters each."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= most or i + 1 == len(texts):
+            yield start, i + 1
+            start, size = i + 1, 0
+
+
+def small(table: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """``table``, marked for broadcast if it has at most ``most_rows`` rows; else joins shuffle."""
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
 def with_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Deal documents into blocks of about ``block_bytes`` of text: (block, row).
 

@@ -16,11 +16,13 @@ from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
+from ridelake.llm.common import mixed, small
 from ridelake.session import ship_package
 
 #: Split pattern that belongs to byte-level rank files.
@@ -31,32 +33,32 @@ class SlotPermutation:
     """A permutation of 0 to size - 1 that is fixed by a key."""
 
     def __init__(self, size: int, key: int, rounds: int = 6):
-        self.size, self.key, self.rounds = size, key, rounds
-        self.half = max(1, math.ceil(max(size - 1, 1).bit_length() / 2))
-        self.mask = (1 << self.half) - 1
-
-    def _mixed(self, value: int, turn: int) -> int:
-        return xxh64_intdigest(value.to_bytes(8, "little") + bytes([turn]), self.key) & self.mask
-
-    def slot(self, number: int) -> int:
-        """Slot of a sequence number."""
-        while True:
-            left, right = number >> self.half, number & self.mask
-            for turn in range(self.rounds):
-                left, right = right, left ^ self._mixed(right, turn)
-            number = left << self.half | right
-            if number < self.size:
-                return number
-
-    def number(self, slot: int) -> int:
-        """Sequence number in a slot."""
-        while True:
-            left, right = slot >> self.half, slot & self.mask
-            for turn in reversed(range(self.rounds)):
-                left, right = right ^ self._mixed(left, turn), left
-            slot = left << self.half | right
-            if slot < self.size:
-                return slot
+        self.size = np.uint64(size)
+        self.half = np.uint64(max(1, math.ceil(max(size - 1, 1).bit_length() / 2)))
+        self.mask = np.uint64((1 << int(self.half)) - 1)
+        self.keys = mixed(np.arange(rounds, dtype=np.uint64) + np.uint64(rounds * key + 1))
+
+    def _walk(self, values: np.ndarray, forward: bool) -> np.ndarray:
+        out = np.array(values, np.uint64)
+        left = np.arange(len(out))
+        while len(left):
+            high, low = out[left] >> self.half, out[left] & self.mask
+            for key in self.keys if forward else self.keys[::-1]:
+                if forward:
+                    high, low = low, high ^ (mixed(low ^ key) & self.mask)
+                else:
+                    high, low = low ^ (mixed(high ^ key) & self.mask), high
+            out[left] = high << self.half | low
+            left = left[out[left] >= self.size]
+        return out.astype(np.int64)
+
+    def slots(self, numbers: np.ndarray) -> np.ndarray:
+        """Slots of sequence numbers."""
+        return self._walk(numbers, True)
+
+    def numbers(self, slots: np.ndarray) -> np.ndarray:
+        """Sequence numbers in slots."""
+        return self._walk(slots, False)
 
 
 @lru_cache(maxsize=2)
@@ -83,47 +85,69 @@ def sequences(text: str | None, encoding: tiktoken.Encoding, length: int) -> lis
     return [(min(length, left - at), data[2 * at : 2 * (at + length)]) for at in range(0, len(held), length)]
 
 
+def token_sequences(docs: DataFrame, ranks: str, length: int) -> DataFrame:
+    """All records of all documents: (doc_id, part, n_tokens, tokens)."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = load_encoding(ranks)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                pairs = zip(*(column.to_pylist() for column in batch.slice(at, 500).columns), strict=True)
+                rows = [
+                    (doc_id, part, size, tokens)
+                    for doc_id, text in pairs
+                    for part, (size, tokens) in enumerate(sequences(text, encoding, length))
+                ]
+                columns = zip(*rows, strict=True) if rows else [[]] * 4
+                types = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)],
+                    ["doc_id", "part", "n_tokens", "tokens"],
+                )
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id bigint, part int, n_tokens int, tokens binary")
+
+
 def write_training_order(
     docs: DataFrame, ranks: str, path: str, key: int = 1, length: int = 1024, shard_sequences: int = 8192
 ) -> DataFrame:
     """Write all sequences of ``docs`` in training order and return them as a table.
 
     ``ranks`` is the content of a byte-level rank file of at most 65,535 tokens.  ``path``
-    must not exist yet.  It gets one folder per shard, with one Parquet file whose rows
-    are the shard's slots in order: slot ``s`` is row ``s % shard_sequences`` of shard
-    ``s // shard_sequences``.  Columns are slot, doc_id, part, n_tokens, tokens and shard;
-    other columns of ``docs`` are ignored.  Repeated rows are separate sequences, and null
-    and empty texts give none.
-
-    Sequences are numbered by partition and place, in an RDD whose partitions stay the
-    same for counting and writing, so tokens move only once: to their shard.
+    must not exist yet.  Its folder ``shards`` gets one folder per shard, with one Parquet
+    file whose rows are the shard's slots in order: slot ``s`` is row
+    ``s % shard_sequences`` of shard ``s // shard_sequences``.  Columns are slot, doc_id,
+    part, n_tokens, tokens and shard; other columns of ``docs`` are ignored.  Repeated rows
+    are separate sequences, and null and empty texts give none.
+
+    Texts are encoded once, into the folder ``encoded``.  A sequence's number is its row in
+    its file there plus the rows of the files before, so numbers are dense without a sort.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows = docs.select("doc_id", "text").rdd
+    token_sequences(docs, ranks, length).write.option("compression", "zstd").parquet(f"{path}/encoded")
+    encoded = spark.read.schema("doc_id bigint, part int, n_tokens int, tokens binary").parquet(f"{path}/encoded")
+    encoded = encoded.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = sorted(map(tuple, encoded.groupBy("file").count().collect()))
+    firsts = list(accumulate((count for _, count in files), initial=0))
+    order = SlotPermutation(firsts[-1], key)
+    before = spark.createDataFrame(
+        [(file, first) for (file, _), first in zip(files, firsts, strict=False)], "file string, before bigint"
+    )
 
-    def counted(part: Iterator[Row]) -> Iterator[int]:
-        encoding = load_encoding(ranks)
-        yield sum(len(encoding.encode_to_numpy(text, disallowed_special=())) // length + 1 for _, text in part if text)
-
-    counts = rows.mapPartitions(counted).collect()
-    firsts, total = [0, *accumulate(counts)], sum(counts)
-    order = SlotPermutation(total, key)
-
-    def placed(index: int, part: Iterator[Row]) -> Iterator[tuple]:
-        encoding, number = load_encoding(ranks), firsts[index]
-        for doc_id, text in part:
-            for at, (size, tokens) in enumerate(sequences(text, encoding, length)):
-                slot = order.slot(number)
-                yield slot // shard_sequences, slot, doc_id, at, size, tokens
-                number += 1
-
-    columns = "shard int, slot bigint, doc_id bigint, part int, n_tokens int, tokens binary"
-    table = spark.createDataFrame(rows.mapPartitionsWithIndex(placed), columns, verifySchema=False)
-    shards = max(1, math.ceil(total / shard_sequences))
+    @F.pandas_udf("bigint")
+    def slot(numbers: pd.Series) -> pd.Series:
+        return pd.Series(order.slots(numbers.to_numpy()))
+
+    placed = encoded.join(small(before), "file").withColumn("slot", slot(F.col("before") + F.col("row")))
+    table = placed.select(
+        F.expr(f"int(slot div {shard_sequences})").alias("shard"), "slot", "doc_id", "part", "n_tokens", "tokens"
+    )
+    shards = max(1, math.ceil(firsts[-1] / shard_sequences))
     ordered = table.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
-    return spark.read.schema("slot bigint, doc_id bigint, part int, n_tokens int, tokens binary, shard int").parquet(path)
+    ordered.write.partitionBy("shard").option("compression", "zstd").parquet(f"{path}/shards")
+    columns = "slot bigint, doc_id bigint, part int, n_tokens int, tokens binary, shard int"
+    return spark.read.schema(columns).parquet(f"{path}/shards")
 
 
 def from_slot(table: DataFrame, slot: int, shard_sequences: int = 8192) -> DataFrame:
