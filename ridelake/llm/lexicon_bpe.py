@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers.models import BPE
 
+from ridelake.llm.common import text_slices
 from ridelake.session import ship_package
 
+#: Characters encoded together; each distinct word among them is looked up once.
+_SLICE = 1 << 22
+
+_MARKS = frozenset(".,;:!?|")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+
 
 def _byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -39,6 +48,15 @@ def _byte_characters() -> dict[int, str]:
     return {byte: chr(byte) for byte in plain} | {byte: chr(256 + i) for i, byte in enumerate(shifted)}
 
 
+def unspaced(text: str) -> list[str]:
+    """Parts of a text that no word crosses: what stands between white space.
+
+    ``str.split`` also cuts at four control characters that belong to words; a text that
+    has them is one part.
+    """
+    return [text] if _SEPARATORS.search(text) else text.split()
+
+
 class WordTokenizer:
     """Splits texts into words and merges words into token ids."""
 
@@ -64,6 +82,10 @@ class WordTokenizer:
 
     def words(self, text: str) -> list[str]:
         """The words of a text in order; special tokens stay whole."""
+        # Most parts are a plain word, or one with a mark behind it, and need no pattern.
+        core = text[:-1] if text[-1:] in _MARKS else text
+        if core.isascii() and core.isalpha():
+            return [core.lower(), text[-1]] if len(core) < len(text) else [core.lower()]
         if not self._specials or not self._specials.search(text):
             return self._words(text)
         found, at = [], 0
@@ -176,47 +198,67 @@ class LexiconEncoder:
 
     def __init__(self, tokenizer: WordTokenizer, file: str):
         self.tokenizer, self._file = tokenizer, file
+        self._merge = lru_cache(maxsize=1 << 18)(tokenizer.merge)
+
+    def __reduce__(self):
+        return load_encoder, (self.tokenizer, self._file)
 
     @cached_property
     def lexicon(self) -> Lexicon:
         return Lexicon(np.load(SparkFiles.get(self._file), mmap_mode="r"))
 
+    def _word_ids(self, words: set[str]) -> dict[str, list[int]]:
+        ordered = list(words)
+        places = self.lexicon.places([word.encode("utf-8", "replace") for word in ordered]).tolist()
+        offsets, ids = self.lexicon.offsets, self.lexicon.ids
+        return {
+            word: ids[offsets[at] : offsets[at + 1]].tolist() if at >= 0 else self._merge(word)
+            for word, at in zip(ordered, places, strict=True)
+        }
+
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
         """Token ids and decoded text of each text."""
         index: defaultdict[str, int] = defaultdict()
         index.default_factory = index.__len__
         coded = []
         for text in texts:
-            words = self.tokenizer.words(text)
-            coded.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
-        places = self.lexicon.places([word.encode("utf-8", "replace") for word in index])
-        offsets, table = self.lexicon.offsets, self.lexicon.ids
-        ids = [
-            table[offsets[at] : offsets[at + 1]].tolist() if at >= 0 else self.tokenizer.merge(word)
-            for word, at in zip(index, places.tolist(), strict=True)
-        ]
+            chunks = unspaced(text)
+            coded.append(np.fromiter(map(index.__getitem__, chunks), np.int64, len(chunks)))
+        split = list(map(self.tokenizer.words, index))
+        table = self._word_ids({word for words in split for word in words})
+        ids = [table[words[0]] if len(words) == 1 else [i for word in words for i in table[word]] for words in split]
         names = self.tokenizer.names
-        decoded = [" ".join([names[i] for i in word]) for word in ids]
+        decoded = [" ".join([names[i] for i in chunk]) for chunk in ids]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.int32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
         firsts = np.cumsum(sizes) - sizes
         encoded, texts_back = [], []
-        for words in coded:
-            lengths = sizes[words]
-            shift = np.repeat(firsts[words] - (np.cumsum(lengths) - lengths), lengths)
+        for chunks in coded:
+            lengths = sizes[chunks]
+            shift = np.repeat(firsts[chunks] - (np.cumsum(lengths) - lengths), lengths)
             encoded.append(flat[shift + np.arange(len(shift))])
-            texts_back.append(" ".join([decoded[word] for word in words.tolist()]))
+            texts_back.append(" ".join([decoded[chunk] for chunk in chunks.tolist() if ids[chunk]]))
         return encoded, texts_back
 
 
+@lru_cache(maxsize=2)
+def load_encoder(tokenizer: WordTokenizer, file: str) -> LexiconEncoder:
+    """The encoder for a lexicon file, built once per process."""
+    return LexiconEncoder(tokenizer, file)
+
+
 def frequent_words(docs: DataFrame, tokenizer: WordTokenizer, most: int) -> DataFrame:
     """The ``most`` most frequent words of all texts, ties by name: (word, n)."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[str] = Counter()
+            chunks: Counter[str] = Counter()
             for text in batch.column("text").to_pylist():
-                counts.update(tokenizer.words(text or ""))
+                chunks.update(unspaced(text or ""))
+            counts: Counter[str] = Counter()
+            for chunk, n in chunks.items():
+                for word in tokenizer.words(chunk):
+                    counts[word] += n
             yield pa.RecordBatch.from_arrays(
                 [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"]
             )
@@ -225,7 +267,7 @@ def frequent_words(docs: DataFrame, tokenizer: WordTokenizer, most: int) -> Data
     return words.orderBy(F.desc("n"), "word").limit(most)
 
 
-def encode_documents(docs: DataFrame, definition: str, lexicon_words: int = 200_000) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, lexicon_words: int = 300_000) -> DataFrame:
     """``docs`` with token ids and the text they decode to: row, ids, decoded.
 
     ``definition`` is the content of a tokenizer file.  ``row`` holds the columns of
@@ -255,12 +297,14 @@ def encode_documents(docs: DataFrame, definition: str, lexicon_words: int = 200_
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.column("row").slice(at, 500)
-                ids, texts = encoder.encode([text or "" for text in rows.field("text").to_pylist()])
+            column = batch.column("row")
+            texts = [text or "" for text in column.field("text").to_pylist()]
+            for start, end in text_slices(texts, _SLICE):
+                rows = column.slice(start, end - start)
+                ids, back = encoder.encode(texts[start:end])
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([rows, lists, pa.array(texts, pa.string())], ["row", "ids", "decoded"])
+                yield pa.RecordBatch.from_arrays([rows, lists, pa.array(back, pa.string())], ["row", "ids", "decoded"])
 
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     results = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]

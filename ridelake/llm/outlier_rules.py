@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import written
+from ridelake.llm.common import small, written
 from ridelake.llm.text_statistics import with_text_statistics
 
 #: Statistics judged together, and the spread below which differences do not matter.
@@ -111,7 +111,7 @@ def _nearest(vectors: DataFrame, distance: Column, share: float) -> DataFrame:
     """The ``share`` of each group's vectors with the smallest distance."""
     measured = vectors.withColumn("distance", distance)
     limits = measured.groupBy("group").agg(F.percentile_approx("distance", share, 10_000).alias("limit"))
-    return measured.join(limits, "group").where("distance <= limit")
+    return measured.join(small(written(limits, "outlier-limits")), "group").where("distance <= limit")
 
 
 def _robust_estimates(vectors: DataFrame, core_share: float, tolerance: float) -> DataFrame:
@@ -119,10 +119,11 @@ def _robust_estimates(vectors: DataFrame, core_share: float, tolerance: float) -
     names, floors = list(VECTOR), [floor for _, floor in VECTOR.values()]
     medians = vectors.groupBy("group").agg(*(F.percentile_approx(n, 0.5).alias(f"mid_{n}") for n in names))
     offset = _sum([((F.col(n) - F.col(f"mid_{n}")) / floor) ** 2 for n, floor in zip(names, floors, strict=True)])
+    medians = small(written(medians, "outlier-medians"))
     core = _nearest(vectors.join(medians, "group"), offset, core_share)
     fit = written(_estimate(core, names, floors), "outlier-fit")
     while True:
-        core = _nearest(vectors.join(fit, "group"), _distance(names), core_share)
+        core = _nearest(vectors.join(small(fit), "group"), _distance(names), core_share)
         refit = written(_estimate(core, names, floors), "outlier-fit")
         change = fit.select("group", F.col("spread").alias("before")).join(refit, "group")
         narrower = change.where(F.col("before") - F.col("spread") > tolerance).limit(1).count()
@@ -133,7 +134,7 @@ def _robust_estimates(vectors: DataFrame, core_share: float, tolerance: float) -
     # that of a normal distribution (Wilson and Hilferty's approximation).
     size = len(names)
     usual = size * (1 - 2 / (9 * size)) ** 3
-    middle = vectors.join(fit, "group").groupBy("group").agg(F.percentile_approx(_distance(names), 0.5).alias("middle"))
+    middle = vectors.join(small(fit), "group").groupBy("group").agg(F.percentile_approx(_distance(names), 0.5).alias("middle"))
     return fit.join(middle.select("group", F.greatest(F.col("middle") / usual, F.lit(1.0)).alias("scale")), "group")
 
 
@@ -166,7 +167,7 @@ def judge_documents(
     vector = [F.expr(expression).alias(name) for name, (expression, _) in VECTOR.items()]
     judged = counted.where("NOT base_failed").select(member, *vector)
     groups = written(_groups(judged, min_group), "outlier-groups")
-    vectors = written(judged.join(groups, "member").drop("member"), "outlier-vectors")
+    vectors = written(judged.join(small(groups), "member").drop("member"), "outlier-vectors")
     fits = written(
         groups.join(_robust_estimates(vectors, core_share, tolerance), "group").select(
             "member", F.struct("centre", "inverse", "scale").alias("fit")
@@ -176,7 +177,7 @@ def judge_documents(
     held = counted.select(F.struct(*counted.columns).alias("row"), member, F.struct(*vector).alias("vector"))
     distance = _distance([f"vector.{name}" for name in VECTOR], "fit.") / F.col("fit.scale")
     return (
-        held.join(fits, "member", "left")
+        held.join(small(fits), "member", "left")
         .withColumn("distance", F.when(~F.col("row.base_failed"), distance))
         .select("row.*", "distance", F.coalesce(F.col("distance") <= cutoff, F.lit(False)).alias("kept"))
     )

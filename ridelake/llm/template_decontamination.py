@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ridelake.llm.common import window_hashes
+from ridelake.llm.common import text_slices, window_hashes
 from ridelake.session import ship_package
 
 #: Units of measure and currencies, as they stand after numbers.
@@ -124,16 +124,6 @@ class Questions:
         ]
 
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about ``_SLICE`` characters."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= _SLICE or i + 1 == len(texts):
-            yield start, i + 1
-            start, size = i + 1, 0
-
-
 def question_blocks(benchmark: DataFrame, window: int, min_share: float, block_bytes: int) -> Iterator[Questions]:
     """The benchmark's items in blocks of about ``block_bytes``, each small enough to send to every task."""
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
@@ -165,7 +155,7 @@ def find_benchmark_questions(
                 texts = [text or "" for text in batch.column("text").to_pylist()]
                 rows = [
                     (ids[start + doc], questions.ids[item], words, changed)
-                    for start, end in _slices(texts)
+                    for start, end in text_slices(texts, _SLICE)
                     for doc, item, words, changed in questions.found(texts[start:end])
                 ]
                 columns = zip(*rows, strict=True) if rows else [[]] * 4
@@ -190,7 +180,7 @@ def without_benchmark_questions(
             for batch in batches:
                 texts = [text or "" for text in batch.column("row").field("text").to_pylist()]
                 clean = np.ones(len(texts), bool)
-                for start, end in _slices(texts):
+                for start, end in text_slices(texts, _SLICE):
                     clean[[start + hit[0] for hit in questions.found(texts[start:end])]] = False
                 yield batch.filter(pa.array(clean))
 
