@@ -35,7 +35,7 @@ from ridelake.llm.common import text_slices
 from ridelake.session import ship_package
 
 #: Characters encoded together; each distinct word among them is looked up once.
-_SLICE = 1 << 22
+_SLICE = 1 << 21
 
 _MARKS = frozenset(".,;:!?|")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -198,7 +198,7 @@ class LexiconEncoder:
 
     def __init__(self, tokenizer: WordTokenizer, file: str):
         self.tokenizer, self._file = tokenizer, file
-        self._merge = lru_cache(maxsize=1 << 18)(tokenizer.merge)
+        self._merge = lru_cache(maxsize=1 << 16)(tokenizer.merge)
 
     def __reduce__(self):
         return load_encoder, (self.tokenizer, self._file)
@@ -237,7 +237,7 @@ class LexiconEncoder:
             lengths = sizes[chunks]
             shift = np.repeat(firsts[chunks] - (np.cumsum(lengths) - lengths), lengths)
             encoded.append(flat[shift + np.arange(len(shift))])
-            texts_back.append(" ".join([decoded[chunk] for chunk in chunks.tolist() if ids[chunk]]))
+            texts_back.append(" ".join(filter(None, map(decoded.__getitem__, chunks.tolist()))))
         return encoded, texts_back
 
 
@@ -267,7 +267,7 @@ def frequent_words(docs: DataFrame, tokenizer: WordTokenizer, most: int) -> Data
     return words.orderBy(F.desc("n"), "word").limit(most)
 
 
-def encode_documents(docs: DataFrame, definition: str, lexicon_words: int = 300_000) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, lexicon_words: int = 200_000) -> DataFrame:
     """``docs`` with token ids and the text they decode to: row, ids, decoded.
 
     ``definition`` is the content of a tokenizer file.  ``row`` holds the columns of

@@ -141,7 +141,7 @@ def _strip(docs: pa.Table, earlier: pa.Table, window: int) -> pa.Table:
 
 
 def strip_repeated_passages(
-    docs: DataFrame, window: int = 20, phrase: int = 10, block_bytes: int = 8 << 20
+    docs: DataFrame, window: int = 20, phrase: int = 10, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Documents with the words left after repeated passages are removed.
 
