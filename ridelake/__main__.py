@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ridelake.plans import jobs
+from ridelake.session import STORE_SETTING
 
 
 def job_names() -> list[str]:
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("lake_dir")
     run.add_argument("--output", help="write the result here instead of showing it")
+    run.add_argument("--store", help="lasting folder for the job's tables and progress")
     run.add_argument("--format", default="parquet")
     run.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
@@ -52,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see 'python -m ridelake list'")
     spark = SparkSession.builder.appName(f"ridelake-{args.job}").getOrCreate()
+    if args.store:
+        spark.conf.set(STORE_SETTING, args.store)
     result = getattr(jobs, args.job)(spark, args.lake_dir)
     if args.output:
         result.write.mode("errorifexists").format(args.format).save(args.output)

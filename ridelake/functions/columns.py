@@ -17,6 +17,25 @@ COMPLETED = "completed"
 CANCELED = "canceled"
 
 
+# Options under which only JSON by the standard can be read.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Event times in payloads: RFC 3339, with up to nine digits of a second.
+TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][.SSSSSS][.SSS]XXX"
+
+
+def is_json_value(text: str | Column) -> Column:
+    """True when a text is exactly one JSON value, with nothing before or after it.
+
+    Spark's parser stops after the first value.  As the only element of an array and of an
+    object, a text with anything behind its value, brackets included, breaks one of the two.
+    """
+    c = col_of(text)
+    element = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"w":'), c, F.lit("}")), "map<string,string>", STRICT_JSON)
+    return F.coalesce(F.is_valid_utf8(c) & (F.size(element) == 1) & (F.size(field) == 1), F.lit(False))
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -26,9 +45,11 @@ def payload_struct(value: str | Column = "value") -> Column:
 
     Permissive: broken JSON or a non-object gives all fields null, a wrongly
     typed field is null alone, names match exactly and unknown fields are
-    ignored.
+    ignored.  A ``ts`` needs a date, a time and an offset.
     """
-    return F.from_json(col_of(value).cast("string"), TRIP_SCHEMA)
+    text = col_of(value).cast("string")
+    whole = F.when(is_json_value(text) & F.ltrim(text).startswith("{"), text)
+    return F.from_json(whole, TRIP_SCHEMA, {**STRICT_JSON, "timestampFormat": TS_FORMAT})
 
 
 def event_date(ts: str | Column = "ts") -> Column:

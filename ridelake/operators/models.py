@@ -26,6 +26,10 @@ from ridelake.functions.columns import CANCELED, is_finite
 # ---------------------------------------------------------------- hotspots
 
 
+#: Centres sent to every task; with more, the join shuffles.
+MAX_BROADCAST_CENTRES = 100_000
+
+
 def _pickup_points(trips: DataFrame) -> DataFrame:
     lat, lon = F.col("pickup_lat"), F.col("pickup_lon")
     return trips.where(
@@ -57,7 +61,8 @@ def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     per_market = centres.groupBy("market").agg(
         F.collect_list(F.struct("cluster_id", "clat", "clon")).alias("__c")
     )
-    joined = points.join(per_market, "market")
+    # A join with the centres moves no points as long as there are few markets.
+    joined = points.join(F.broadcast(per_market) if centres.count() <= MAX_BROADCAST_CENTRES else per_market, "market")
     nearest = F.array_min(
         F.transform(
             "__c",
@@ -81,7 +86,7 @@ def _close(a: float, b: float, tol: float) -> bool:
 
 
 def pickup_hotspot_clusters(
-    trips: DataFrame, k: int = 8, max_iter: int = 300, tol: float = 1e-12, seed: int = 17
+    trips: DataFrame, k: int = 8, tol: float = 1e-12, seed: int = 17
 ) -> DataFrame:
     """k pickup hotspots per market: centres equal the means of their nearest points.
 
@@ -98,9 +103,7 @@ def pickup_hotspot_clusters(
         centres_by_market.setdefault(m, []).append((m, c, la, lo))
     active = set(centres_by_market)
     try:
-        for _ in range(max_iter):
-            if not active:
-                break
+        while active:
             moving = [row for m in active for row in centres_by_market[m]]
             centres = spark.createDataFrame(moving, schema)
             # A hash-set membership test on the market; the set has one entry per market.

@@ -131,10 +131,18 @@ def _measures(df: DataFrame, e: Expectation, i: int) -> tuple[list[Column], tupl
     if e.kind == NOT_NULL:
         m = F.col(miss)
         return aggs, (n, m, m, m == 0)
-    lo, hi = _num(e.kwargs.get("min_value")), _num(e.kwargs.get("max_value"))
+    kind = df.schema[target].dataType
+    bounds = e.kwargs.get("min_value"), e.kwargs.get("max_value")
+    dated = isinstance(kind, (T.DateType, T.TimestampType))
+    lo, hi = (v if dated else _num(v) for v in bounds)
     mostly = _num(e.kwargs.get("mostly"))
     mostly = 1.0 if mostly is None else mostly
-    if not isinstance(df.schema[target].dataType, T.NumericType):
+    if dated:
+        # Bounds are dates or times as text; one that cannot be read lets nothing pass.
+        c_present = c.isNotNull()
+        lo, hi = (None if v is None else F.lit(str(v)).try_cast(kind) for v in (lo, hi))
+        out = F.lit(False)
+    elif not isinstance(kind, T.NumericType):
         # Text and other values are read as numbers; one that cannot be read is out of range.
         c = c.try_cast("double")
         out = c.isNull() | F.isnan(c)
@@ -143,9 +151,9 @@ def _measures(df: DataFrame, e: Expectation, i: int) -> tuple[list[Column], tupl
         out = F.isnan(c)
         c_present = c.isNotNull()
     if lo is not None:
-        out = out | (c < F.lit(lo))
+        out = out | (c < lo)
     if hi is not None:
-        out = out | (c > F.lit(hi))
+        out = out | (c > hi)
     unexp = f"__u{i}"
     aggs.append(F.count_if(c_present & F.coalesce(out, F.lit(True))).alias(unexp))
     nonnull = n - F.col(miss)

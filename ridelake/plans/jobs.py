@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,9 @@ from ridelake.plans import gold_merge, trip_state
 from ridelake.plans.backfill import backfill_from_replay
 from ridelake.plans.refresh import refresh_marts
 from ridelake.plans.watch import run_watch
-from ridelake.session import new_run_folder, shared_root, use_utc
+from ridelake.session import STORE_SETTING, job_folder, new_run_folder, shared_root, use_utc
 from ridelake.sources import feeds as feed_files
-from ridelake.sources.tables import lake_table, publish_table, read_table
+from ridelake.sources.tables import current_location, lake_table, publish_table, read_table, stored_table
 from ridelake.streaming import feeds as stream_feeds
 from ridelake.streaming import freshness as stream_freshness
 from ridelake.streaming import ingest
@@ -68,8 +67,10 @@ def _bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def _mart_root(spark: SparkSession, lake_dir: str, name: str) -> str:
-    """Stable location of a mart built from ``lake_dir``, under the shared folder."""
-    lake = hashlib.sha1(os.path.abspath(lake_dir).encode("utf-8")).hexdigest()[:12]
+    """Location of a mart built from ``lake_dir``: lasting with a store, else this session's."""
+    if spark.conf.get(STORE_SETTING, None):
+        return job_folder(spark, lake_dir, name)
+    lake = hashlib.sha1(lake_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/ridelake/marts/{lake}/{name}"
 
 
@@ -123,16 +124,22 @@ def market_daily_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Check that gold's hourly trip counts add up to silver's rows per date and market."""
-    bronze = _bronze(spark, lake_dir)
-    silver = marts.silver_trips(bronze, AS_OF, SILVER_DAYS)
-    return marts.mart_reconciliation(silver, marts.market_hourly_kpis(silver))
+    """Check that the published gold's hourly trip counts add up to published silver's rows per date and market.
+
+    A mart that was never published is built first.
+    """
+    published = []
+    for name, build in (("silver_trips", silver_trips), ("gold_market_hourly_kpis", gold_market_hourly_kpis)):
+        use_utc(spark)
+        location = current_location(spark, _mart_root(spark, lake_dir, name))
+        published.append(spark.read.parquet(location) if location else build(spark, lake_dir))
+    return marts.mart_reconciliation(*published)
 
 
 def _stored_bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Bronze with its columns as stored, for checks of the column layout."""
     use_utc(spark)
-    return spark.read.parquet(f"{lake_dir.rstrip('/')}/bronze_trips.parquet")
+    return stored_table(spark, f"{lake_dir.rstrip('/')}/bronze_trips.parquet", BRONZE_SCHEMA)
 
 
 def _rules(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -158,7 +165,7 @@ def validate_bronze_suite(spark: SparkSession, lake_dir: str) -> DataFrame:
     """One checkpoint run of the declared bronze suite, kept as a run record."""
     suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
     report = quality.validate_run(_stored_bronze(spark, lake_dir), suite, RUN_TS)
-    runs = new_run_folder(spark, "quality_runs")
+    runs = job_folder(spark, lake_dir, "quality_runs")
     report.write.mode("append").parquet(runs)
     return read_table(spark, runs, report.schema)
 
@@ -186,16 +193,15 @@ def row_rule_violations(spark: SparkSession, lake_dir: str) -> DataFrame:
 def mart_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Validate bronze with its declared suite, then replace silver and gold only if it passes."""
     suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
-    root = new_run_folder(spark, "marts")
     return refresh_marts(
         _stored_bronze(spark, lake_dir),
         suite,
         AS_OF,
         RUN_TS,
-        f"{root}/silver_trips",
-        f"{root}/gold_market_hourly_kpis",
+        _mart_root(spark, lake_dir, "silver_trips"),
+        _mart_root(spark, lake_dir, "gold_market_hourly_kpis"),
         SILVER_DAYS,
-        runs_path=f"{root}/quality_runs",
+        runs_path=job_folder(spark, lake_dir, "refresh_runs"),
     )
 
 
@@ -244,7 +250,7 @@ def message_lag_quantiles_approx(spark: SparkSession, lake_dir: str) -> DataFram
 def trip_latest_state(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Merge the whole log into an empty keyed trip table, then read it."""
     log = _messages(spark, lake_dir)
-    root = new_run_folder(spark, "trip_latest_state")
+    root = job_folder(spark, lake_dir, "trip_latest_state")
     trip_state.merge_batch(log, root)
     return trip_state.read_trips(spark, root, messages.trip_latest_state(log).schema)
 
@@ -261,7 +267,7 @@ def bronze_backfill_from_replay(spark: SparkSession, lake_dir: str) -> DataFrame
 
 def bronze_stream_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Ingest the message log as a stream, once over all input, into a new bronze table."""
-    work = new_run_folder(spark, "bronze_ingest")
+    work = job_folder(spark, lake_dir, "bronze_ingest")
     query = ingest.start_bronze_ingest(
         _message_stream(spark, lake_dir),
         f"{work}/bronze_trips",
@@ -274,7 +280,7 @@ def bronze_stream_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def stream_ingest_metrics(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Streaming per-minute counts of messages, unparseable payloads, null trip ids and late events."""
-    work = new_run_folder(spark, "ingest_metrics")
+    work = job_folder(spark, lake_dir, "ingest_metrics")
     metrics = ingest.ingest_metrics(_messages(spark, lake_dir), LATE_SECONDS)
     query = ingest.start_ingest_metrics(
         _message_stream(spark, lake_dir), f"{work}/table", f"{work}/_checkpoints/metrics", LATE_SECONDS
@@ -306,7 +312,7 @@ def prefix_freshness(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def freshness_watch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """One watcher run: stats, age and SLA breach per prefix, recorded with once-per-minute alerts."""
-    work = new_run_folder(spark, "freshness_watch")
+    work = job_folder(spark, lake_dir, "freshness_watch")
     return run_watch(
         _listing(spark, lake_dir), PREFIXES, WATCH_AS_OF, f"{work}/scan_history", f"{work}/alerts", SLA_SECONDS
     )
@@ -351,7 +357,7 @@ def bronze_partition_file_stats(spark: SparkSession, lake_dir: str) -> DataFrame
 def stream_freshness_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Streaming SLA alerts, one per prefix and minute, surviving restarts without repeats."""
     use_utc(spark)
-    work = new_run_folder(spark, "freshness_alerts")
+    work = job_folder(spark, lake_dir, "freshness_alerts")
     scans = file_stream(spark, lake_dir, SCAN_SCHEMA, glob="freshness_scans.parquet")
     run_to_end(
         stream_freshness.start_stream_alerts(
@@ -364,7 +370,7 @@ def stream_freshness_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
 def stream_prefix_object_stats(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Streaming per-prefix object gauges kept current as listing entries arrive."""
     use_utc(spark)
-    work = new_run_folder(spark, "prefix_gauges")
+    work = job_folder(spark, lake_dir, "prefix_gauges")
     listing = file_stream(spark, lake_dir, OBJECT_LISTING_SCHEMA, glob="object_listing.parquet")
     for query in stream_freshness.start_prefix_gauges(listing, PREFIXES, f"{work}/gauges", f"{work}/_checkpoints"):
         run_to_end(query)
@@ -457,7 +463,7 @@ def incremental_feed_landing(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Land feed archives as a stream, each archive once, and return the manifest."""
     use_utc(spark)
     shared_root(spark)
-    work = new_run_folder(spark, "feed_stream")
+    work = job_folder(spark, lake_dir, "feed_stream")
     archives = file_stream(spark, lake_dir, FEED_ARCHIVE_SCHEMA, glob="feed_archives.parquet", max_files_per_trigger=1)
     run_to_end(stream_feeds.start_incremental_landing(archives, f"{work}/landed", f"{work}/_checkpoints/landing"))
     return feed_files.landing_manifest(spark, f"{work}/landed")
@@ -536,7 +542,7 @@ def cancellation_risk_model(spark: SparkSession, lake_dir: str) -> DataFrame:
 def stream_hourly_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Streaming hourly per-market KPIs over arriving bronze rows, late rows included."""
     use_utc(spark)
-    work = new_run_folder(spark, "stream_kpis")
+    work = job_folder(spark, lake_dir, "stream_kpis")
     bronze = file_stream(spark, lake_dir, BRONZE_SCHEMA, glob="bronze_trips.parquet")
     run_to_end(stream_kpis.start_hourly_kpis(bronze, f"{work}/table", f"{work}/_checkpoints/kpis"))
     return read_by_day(spark, f"{work}/table", marts.market_hourly_kpis(_bronze(spark, lake_dir)).schema)
@@ -550,7 +556,7 @@ def gold_incremental_merge(spark: SparkSession, lake_dir: str, batches: int = 3)
     """
     bronze = _bronze(spark, lake_dir)
     log = _messages(spark, lake_dir)
-    root = new_run_folder(spark, "gold_incremental")
+    root = job_folder(spark, lake_dir, "gold_incremental")
     gold_merge.initialize(bronze, root)
     fractions = [i / batches for i in range(1, batches)]
     cuts = log.agg(F.percentile_approx("broker_ts", fractions, 10_000).alias("q")).first()["q"] or []

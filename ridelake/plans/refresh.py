@@ -1,8 +1,8 @@
 """Gated mart refresh: validate bronze, then publish silver, then gold.
 
 The suite runs first, in one scan.  Only when every expectation succeeds is
-silver staged and made current, and gold is then computed from that very
-silver version and made current.  A failing suite publishes nothing: both
+silver staged and gold staged from that very silver version; then both are made
+current.  If either cannot be built, both marts stay as they were.  A failing suite publishes nothing: both
 marts stay as they were and remain readable.  Each publish is atomic (see
 ``ridelake.sources.tables``), so readers never see a half-written mart.
 
@@ -48,8 +48,8 @@ def refresh_marts(
     if rows and all(bool(r["success"]) for r in rows):
         silver = marts.silver_trips(bronze, as_of, days)
         silver_loc = stage_table(silver, silver_root)
+        staged = read_table(spark, silver_loc, silver.select(*SILVER_COLUMNS).schema)
+        gold_loc = stage_table(marts.market_hourly_kpis(staged), gold_root)
         commit_table(spark, silver_root, silver_loc, silver_name)
-        published = read_table(spark, silver_loc, silver.select(*SILVER_COLUMNS).schema)
-        gold_loc = stage_table(marts.market_hourly_kpis(published), gold_root)
         commit_table(spark, gold_root, gold_loc, gold_name)
     return kept

@@ -13,12 +13,17 @@ created and registered as the checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+#: Setting that names a lasting folder for the tables and progress of jobs.
+STORE_SETTING = "spark.ridelake.store"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -34,11 +39,26 @@ def shared_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ridelake-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def job_folder(spark: SparkSession, lake_dir: str, job: str) -> str:
+    """Where a job keeps its tables and progress for one lake.
+
+    With the setting ``spark.ridelake.store``, a fixed folder there: the next run, in
+    any session, finds what the last one left.  Without it, a fresh folder per run.
+    """
+    store = spark.conf.get(STORE_SETTING, None)
+    if not store:
+        return new_run_folder(spark, job)
+    lake = hashlib.sha1(lake_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{store.rstrip('/')}/{lake}/{job}"
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/ridelake/{job}/{uuid.uuid4().hex}"

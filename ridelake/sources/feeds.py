@@ -281,6 +281,8 @@ def _csv_rows(content: bytes, names: list[str]) -> list[list[str | None]]:
     text = bytes(content).decode("utf-8", errors="replace")
     if text.startswith("\ufeff"):
         text = text[1:]
+    # One unclosed quote makes the rest of a file a single field.
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     if header is None:

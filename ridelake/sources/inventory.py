@@ -9,9 +9,8 @@ read.
 
 Roots are folders of a file system mounted on every executor (``file:`` or
 plain paths), such as a shared volume. Other roots (object stores such as
-``s3a://``) are listed with Spark's own parallel file listing (``binaryFile``
-without reading content), which skips names starting with ``_`` or ``.`` and
-empty files.
+``s3a://``) are listed page by page through their Hadoop file system, empty and hidden files
+included.
 """
 
 from __future__ import annotations
@@ -21,8 +20,9 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridelake.session import ship_package
+from ridelake.session import new_run_folder, ship_package
 
 INVENTORY_SCHEMA = "path string, size bigint, last_modified timestamp"
 
@@ -92,20 +92,28 @@ def _is_local(root: str) -> bool:
     return "://" not in root or root.startswith("file:")
 
 
-def object_store_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Files under an object-store root via Spark's parallel listing; contents are not read."""
-    from pyspark.sql import functions as F
+def object_store_inventory(spark: SparkSession, root: str, page: int = 100_000) -> DataFrame:
+    """Every file under an object-store root, empty and hidden ones included.
 
+    Stores list their keys page by page.  Each ``page`` of entries is added to a table in
+    the shared folder, so a long listing never stays in memory.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     base = fs.makeQualified(path).toString().rstrip("/") + "/"
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return listed.select(
-        F.expr(f"substring(path, {len(base) + 1})").alias("path"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("last_modified"),
-    )
+    entries, schema = fs.listFiles(path, True), "path string, size bigint, modified bigint"
+    target, rows, more = new_run_folder(spark, "listing"), [], True
+    while more:
+        more = entries.hasNext()
+        if more:
+            entry = entries.next()
+            rows.append((entry.getPath().toString()[len(base) :], entry.getLen(), entry.getModificationTime()))
+        if len(rows) >= page or not more:
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(target)
+            rows = []
+    listed = spark.read.schema(schema).parquet(target)
+    return listed.select("path", "size", F.timestamp_millis("modified").alias("last_modified"))
 
 
 def file_inventory(spark: SparkSession, roots: list[str], tasks: int | None = None, max_depth: int = 3) -> DataFrame:

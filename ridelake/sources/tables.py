@@ -12,10 +12,12 @@ write leaves the previous version readable.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.schemas import TABLE_SCHEMAS
@@ -134,6 +136,23 @@ def publish_table(
     return location
 
 
+def stored_table(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """A Parquet table with declared types and its columns in stored order.
+
+    Partition folders keep a column's values out of the files, and Spark then lists it
+    last.  Such columns return to their declared place; the others stand as in the files.
+    """
+    stored = spark.read.parquet(path)
+    file = stored.select(F.input_file_name()).first()
+    folders = re.findall(r"/([^/=]+)=", file[0].rpartition(path.rstrip("/").rpartition("/")[2])[2]) if file else []
+    types = {field.name: field for field in declared}
+    schema = T.StructType([types.get(field.name, field) for field in stored.schema])
+    order = [name for name in stored.columns if name not in folders]
+    for name in sorted(folders, key=lambda name: declared.names.index(name) if name in types else len(types)):
+        order.insert(declared.names.index(name) if name in types else len(order), name)
+    return spark.read.schema(schema).parquet(path).select(*(f"`{name}`" for name in order))
+
+
 def read_published(spark: SparkSession, table_root: str, schema: T.StructType | str) -> DataFrame:
     """Read the current version of a published table."""
     location = current_location(spark, table_root)

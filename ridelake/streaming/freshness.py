@@ -36,7 +36,8 @@ def alert_pairs(scans: DataFrame, sla_seconds: int = DEFAULT_SLA_SECONDS, delay:
     breaching = scans.where(breach_flag(F.col("last_modified"), F.col("freshness_seconds"), sla_seconds))
     return (
         breaching.select("prefix", minute_of("scan_ts").alias("minute"))
-        .withWatermark("minute", delay)
+        # A minute starts up to one minute before its scans, and Spark drops rows at the watermark itself.
+        .withWatermark("minute", f"{delay} 1 minute")
         .dropDuplicates(["prefix", "minute"])
     )
 
