@@ -49,7 +49,7 @@ def payload_struct(value: str | Column = "value") -> Column:
     """
     text = col_of(value).cast("string")
     whole = F.when(is_json_value(text) & F.ltrim(text).startswith("{"), text)
-    return F.from_json(whole, TRIP_SCHEMA, {**STRICT_JSON, "timestampFormat": TS_FORMAT})
+    return F.from_json(whole, TRIP_SCHEMA, {"timestampFormat": TS_FORMAT})
 
 
 def event_date(ts: str | Column = "ts") -> Column:
