@@ -20,11 +20,11 @@ from ridelake.llm.text_statistics import with_text_statistics
 #: Statistics judged together, and the spread below which differences do not matter.
 #: Square roots of shares and logarithms have about the same spread at every level.
 VECTOR = {
-    "symbols": ("sqrt(n_symbols / word_chars)", 0.05),
-    "upper": ("sqrt(n_upper / word_chars)", 0.08),
-    "marks": ("sqrt(n_marks / n_words)", 0.08),
-    "length": ("ln(word_chars / n_words)", 0.12),
-    "repeats": ("sqrt(n_repeat_words / n_words)", 0.12),
+    "symbols": ("sqrt(try_divide(n_symbols, word_chars))", 0.05),
+    "upper": ("sqrt(try_divide(n_upper, word_chars))", 0.08),
+    "marks": ("sqrt(try_divide(n_marks, n_words))", 0.08),
+    "length": ("ln(try_divide(word_chars, n_words))", 0.12),
+    "repeats": ("sqrt(try_divide(n_repeat_words, n_words))", 0.12),
 }
 
 

@@ -24,13 +24,13 @@ from ridelake.session import ship_package
 #: Inputs of the score.  Ratios with a count of zero below them are zero.
 FEATURES = {
     "words": "ln(1 + n_words)",
-    "symbols": "sqrt(n_symbols / word_chars)",
-    "upper": "sqrt(n_upper / word_chars)",
-    "marks": "sqrt(n_marks / n_words)",
-    "length": "ln(word_chars / n_words)",
-    "repeats": "sqrt(n_repeat_words / n_words)",
-    "lines": "sqrt(n_dup_lines / n_lines)",
-    "line_words": "ln(n_words / n_lines)",
+    "symbols": "sqrt(try_divide(n_symbols, word_chars))",
+    "upper": "sqrt(try_divide(n_upper, word_chars))",
+    "marks": "sqrt(try_divide(n_marks, n_words))",
+    "length": "ln(try_divide(word_chars, n_words))",
+    "repeats": "sqrt(try_divide(n_repeat_words, n_words))",
+    "lines": "sqrt(try_divide(n_dup_lines, n_lines))",
+    "line_words": "ln(try_divide(n_words, n_lines))",
 }
 
 
