@@ -20,7 +20,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,15 @@ from tokenizers.models import BPE
 from ridelake.llm.common import text_slices
 from ridelake.session import ship_package
 
-#: Characters encoded together; each distinct word among them is looked up once.
+#: Characters encoded together.
 _SLICE = 1 << 21
 
+#: Characters whose words are counted together.
+_COUNTED = 1 << 24
+
+#: Distinct parts between white space, and their token ids, that a worker remembers before it starts afresh.
+_REMEMBERED = 1 << 21
+
 _MARKS = frozenset(".,;:!?|")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -198,7 +204,7 @@ class LexiconEncoder:
 
     def __init__(self, tokenizer: WordTokenizer, file: str):
         self.tokenizer, self._file = tokenizer, file
-        self._merge = lru_cache(maxsize=1 << 16)(tokenizer.merge)
+        self._forget()
 
     def __reduce__(self):
         return load_encoder, (self.tokenizer, self._file)
@@ -212,32 +218,45 @@ class LexiconEncoder:
         places = self.lexicon.places([word.encode("utf-8", "replace") for word in ordered]).tolist()
         offsets, ids = self.lexicon.offsets, self.lexicon.ids
         return {
-            word: ids[offsets[at] : offsets[at + 1]].tolist() if at >= 0 else self._merge(word)
+            word: ids[offsets[at] : offsets[at + 1]].tolist() if at >= 0 else self.tokenizer.merge(word)
             for word, at in zip(ordered, places, strict=True)
         }
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
-        """Token ids and decoded text of each text."""
-        index: defaultdict[str, int] = defaultdict()
-        index.default_factory = index.__len__
-        coded = []
-        for text in texts:
-            chunks = unspaced(text)
-            coded.append(np.fromiter(map(index.__getitem__, chunks), np.int64, len(chunks)))
-        split = list(map(self.tokenizer.words, index))
+    def _forget(self) -> None:
+        """Start with no remembered parts."""
+        self._index: defaultdict[str, int] = defaultdict()
+        self._index.default_factory = self._index.__len__
+        self._decoded: list[str] = []
+        self._sizes, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _remember(self, chunks: list[str]) -> None:
+        """Encode parts that were not seen before; they stand last in the index."""
+        split = list(map(self.tokenizer.words, chunks))
         table = self._word_ids({word for words in split for word in words})
         ids = [table[words[0]] if len(words) == 1 else [i for word in words for i in table[word]] for words in split]
         names = self.tokenizer.names
-        decoded = [" ".join([names[i] for i in chunk]) for chunk in ids]
+        self._decoded += [" ".join([names[i] for i in chunk]) for chunk in ids]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
-        firsts = np.cumsum(sizes) - sizes
+        self._sizes, self._ids = np.concatenate([self._sizes, sizes]), np.concatenate([self._ids, flat])
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[str]]:
+        """Token ids and decoded text of each text."""
+        if len(self._index) + len(self._ids) > _REMEMBERED:
+            self._forget()
+        known = len(self._index)
+        coded = []
+        for text in texts:
+            chunks = unspaced(text)
+            coded.append(np.fromiter(map(self._index.__getitem__, chunks), np.int64, len(chunks)))
+        self._remember(list(islice(self._index, known, None)))
+        firsts = np.cumsum(self._sizes) - self._sizes
         encoded, texts_back = [], []
         for chunks in coded:
-            lengths = sizes[chunks]
+            lengths = self._sizes[chunks]
             shift = np.repeat(firsts[chunks] - (np.cumsum(lengths) - lengths), lengths)
-            encoded.append(flat[shift + np.arange(len(shift))])
-            texts_back.append(" ".join(filter(None, map(decoded.__getitem__, chunks.tolist()))))
+            encoded.append(self._ids[shift + np.arange(len(shift))])
+            texts_back.append(" ".join(filter(None, map(self._decoded.__getitem__, chunks.tolist()))))
         return encoded, texts_back
 
 
@@ -250,18 +269,27 @@ def load_encoder(tokenizer: WordTokenizer, file: str) -> LexiconEncoder:
 def frequent_words(docs: DataFrame, tokenizer: WordTokenizer, most: int) -> DataFrame:
     """The ``most`` most frequent words of all texts, ties by name: (word, n)."""
 
+    def totals(chunks: Counter[str]) -> pa.RecordBatch:
+        counts: Counter[str] = Counter()
+        for chunk, n in chunks.items():
+            for word in tokenizer.words(chunk):
+                counts[word] += n
+        return pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"]
+        )
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks: Counter[str] = Counter()
+        read = 0
         for batch in batches:
-            chunks: Counter[str] = Counter()
-            for text in batch.column("text").to_pylist():
-                chunks.update(unspaced(text or ""))
-            counts: Counter[str] = Counter()
-            for chunk, n in chunks.items():
-                for word in tokenizer.words(chunk):
-                    counts[word] += n
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"]
-            )
+            for text in filter(None, batch.column("text").to_pylist()):
+                chunks.update(unspaced(text))
+                read += len(text)
+                if read >= _COUNTED:
+                    yield totals(chunks)
+                    chunks.clear()
+                    read = 0
+        yield totals(chunks)
 
     words = docs.select("text").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     return words.orderBy(F.desc("n"), "word").limit(most)
