@@ -272,7 +272,6 @@ def bronze_stream_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
         _message_stream(spark, lake_dir),
         f"{work}/bronze_trips",
         f"{work}/_checkpoints/ingest",
-        writer_tasks=ingest.default_writer_tasks(spark),
     )
     run_to_end(query)
     return read_table(spark, f"{work}/bronze_trips", BRONZE_SCHEMA)
