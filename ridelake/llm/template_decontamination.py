@@ -2,15 +2,16 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders, other
 words are lower-cased and lose their punctuation.  Windows of template words are hashed
-and looked up among those of the benchmark.  Where they meet, the words behind the
-placeholders must agree: one value of the question always stands for one value of the
-document.  That separates a re-parameterised question from text that merely has its shape.
+and looked up among those of the benchmark.  Where they meet, changed words behind the
+placeholders must agree: one value of the question stands for one value of the document.
+That separates a re-parameterised question from text that merely has its shape.  Unchanged
+words count whatever stands elsewhere.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,9 @@ _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) +
 _WORD, _NUMBER, _UNIT, _NAME = range(4)
 _PLACEHOLDERS = np.array([0, *(xxh3_64_intdigest(f"<{kind}>") for kind in ("number", "unit", "name"))], np.uint64)
 
+#: Mark of an item's words that a text repeats with another value.
+_CHANGED = 1
+
 #: Characters of text turned into templates at once.
 _SLICE = 1 << 21
 
@@ -79,6 +83,17 @@ class Templates:
         self.whole = np.arange(len(self.windows)) + window <= last
 
 
+def _in_runs(flags: np.ndarray, size: int) -> np.ndarray:
+    """Which places belong to a run of at least ``size`` set flags."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    long = ends - starts >= size
+    steps = np.zeros(len(flags) + 1, np.int8)
+    steps[starts[long]] = 1
+    steps[ends[long]] = -1
+    return np.cumsum(steps[:-1]) > 0
+
+
 @dataclass
 class Questions:
     """Templates of benchmark items with their windows sorted by hash."""
@@ -102,27 +117,44 @@ class Questions:
         docs, questions = Templates(texts, self.window), self.templates
         low = np.searchsorted(self.keys, docs.windows)
         hit = docs.whole & (np.append(self.keys, 0)[low] == docs.windows) & (low < len(self.keys))
-        aligned: dict[tuple[int, int, int], list[int]] = defaultdict(list)
+        aligned: set[tuple[int, int, int]] = set()
         for at, first in zip(np.flatnonzero(hit).tolist(), low[hit].tolist(), strict=True):
             while first < len(self.keys) and self.keys[first] == docs.windows[at]:
                 place = int(self.places[first])
-                aligned[int(docs.owner[at]), int(questions.owner[place]), at - place].append(place)
+                aligned.add((int(docs.owner[at]), int(questions.owner[place]), at - place))
                 first += 1
-        covered: dict[tuple[int, int], dict[int, bool]] = defaultdict(dict)
-        for (doc, item, shift), places in aligned.items():
-            words = np.unique(np.add.outer(places, np.arange(self.window)))
-            asked, given = questions.surface[words], docs.surface[words + shift]
-            slots = questions.kinds[words] != _WORD
-            pairs = set(zip(asked[slots].tolist(), given[slots].tolist(), strict=True))
-            if len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}):
-                covered[doc, item].update(zip(words.tolist(), (asked != given).tolist(), strict=True))
         sizes = np.diff(questions.bounds)
+        covered: dict[tuple[int, int], np.ndarray] = {}
+        for doc, item, shift in sorted(aligned):
+            known = covered.setdefault((doc, item), np.zeros(sizes[item], np.int8))
+            start = questions.bounds[item]
+            low = max(start, docs.bounds[doc] - shift)
+            high = min(questions.bounds[item + 1], docs.bounds[doc + 1] - shift)
+            same, repeated = self._repeated(docs, low, high, shift)
+            part = known[low - start : high - start]
+            np.maximum(part, np.where(repeated, 1 + same, 0), out=part)
         return [
-            (doc, item, len(words), sum(words.values()))
-            for (doc, item), words in covered.items()
-            if len(words) >= self.min_share * sizes[item]
+            (doc, item, int(np.count_nonzero(known)), int(np.count_nonzero(known == _CHANGED)))
+            for (doc, item), known in covered.items()
+            if np.count_nonzero(known) >= self.min_share * sizes[item]
         ]
 
+    def _repeated(self, docs: Templates, low: int, high: int, shift: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words ``low`` to ``high`` of the items stand unchanged in the documents ``shift`` words on, and which are repeated."""
+        there, questions = slice(low + shift, high + shift), self.templates
+        asked, given = questions.surface[low:high], docs.surface[there]
+        same = asked == given
+        fits = same | (questions.hashes[low:high] == docs.hashes[there])
+        if not same.all():
+            # Each value of the question stands for the one that most often takes its place; words
+            # with another value are not repeated, but the windows without them still are.
+            slots = np.flatnonzero(_in_runs(fits, self.window) & (questions.kinds[low:high] != _WORD))
+            pairs = list(zip(asked[slots].tolist(), given[slots].tolist(), strict=True))
+            often = sorted(Counter(pairs).items(), key=lambda entry: (entry[1], entry[0][0] == entry[0][1]))
+            value = dict(pair for pair, _ in often)
+            fits[slots] = [old == new or value[old] == new for old, new in pairs]
+        return same, _in_runs(fits, self.window)
+
 
 def question_blocks(benchmark: DataFrame, window: int, min_share: float, block_bytes: int) -> Iterator[Questions]:
     """The benchmark's items in blocks of about ``block_bytes``, each small enough to send to every task."""

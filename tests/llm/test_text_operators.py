@@ -130,12 +130,16 @@ def test_slots_are_a_permutation(size):
 
 
 def test_changed_questions_are_found_and_inconsistent_ones_not(spark, docs):
-    bench = spark.createDataFrame([(7, QUESTION), (8, None), (9, "")], "item_id bigint, text string")
+    fares = "Then Ann pays 12 coins for the ride and Tim pays 12 coins for the boat while we pay 12 coins more"
+    bench = spark.createDataFrame([(7, QUESTION), (8, None), (9, ""), (10, fares)], "item_id bigint, text string")
     changed = QUESTION.replace("12", "31").replace("Bob", "Tom")
     mixed = "Alice has 5 apples and gives Bob 5 of them. How many apples does Alice have left after that day?"
-    asked = spark.createDataFrame([(100, changed), (101, mixed)], "doc_id bigint, text string")
+    shape = "Then Bea pays 31 coins for the ride and Bea pays 47 coins for the boat while we pay 58 coins more"
+    asked = [(100, changed), (101, mixed), (102, shape), (103, fares.replace("12", "31").replace("Tim", "Ann"))]
+    asked = spark.createDataFrame(asked, "doc_id bigint, text string")
     found = template_decontamination.find_benchmark_questions(docs.select("doc_id", "text").union(asked), bench).collect()
-    assert {(r["doc_id"], r["item_id"]) for r in found} == {(len(_texts()) - 1, 7), (100, 7)}
+    # One value that clashes (101) leaves the rest of a copy found; a text whose values all clash (102) is none.
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(len(_texts()) - 1, 7), (100, 7), (101, 7), (103, 10)}
     assert template_decontamination.without_benchmark_questions(docs, bench).count() == docs.count() - 1
 
 
