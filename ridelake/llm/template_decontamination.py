@@ -5,7 +5,8 @@ words are lower-cased and lose their punctuation.  Windows of template words are
 and looked up among those of the benchmark.  Where they meet, changed words behind the
 placeholders must agree: one value of the question stands for one value of the document.
 That separates a re-parameterised question from text that merely has its shape.  Unchanged
-words count whatever stands elsewhere.
+words count whatever stands elsewhere; their windows are looked up as well, so copies in
+another case or without punctuation are found.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ UNITS = frozenset(
     "gb tb degree degrees celsius fahrenheit".split()
 )
 _PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "“”‘’«»„…–—¿¡"
+_NO_PUNCTUATION = str.maketrans("", "", _PUNCTUATION)
 _WORD, _NUMBER, _UNIT, _NAME = range(4)
 _PLACEHOLDERS = np.array([0, *(xxh3_64_intdigest(f"<{kind}>") for kind in ("number", "unit", "name"))], np.uint64)
 
@@ -43,42 +45,51 @@ _CHANGED = 1
 _SLICE = 1 << 21
 
 
-def _word_form(word: str) -> tuple[int, int, bool]:
-    """Hash of a word, the kind of placeholder it would be, and whether a sentence ends there."""
+def _word_form(word: str) -> tuple[int, int, bool, bool]:
+    """Hash of a word without case and punctuation, its kind of placeholder, whether a sentence ends there, and whether it is a word."""
     core = word.strip(_PUNCTUATION)
     lower = core.lower()
-    if any(map(str.isdigit, core)):
+    letters = core.isalpha()
+    if not letters and any(map(str.isdigit, core)):
         kind = _NUMBER
     elif lower in UNITS:
         kind = _UNIT
     else:
         kind = _NAME if core[:1].isupper() and core[1:] == lower[1:] else _WORD
-    return xxh3_64_intdigest(lower), kind, word.rstrip("\"'”’»)")[-1:] in (".", "!", "?", ":")
+    plain = lower if core.isascii() else core.casefold()
+    if not letters:
+        plain = plain.translate(_NO_PUNCTUATION)
+    return xxh3_64_intdigest(plain), kind, word.rstrip("\"'”’»)")[-1:] in (".", "!", "?", ":"), bool(core)
 
 
 class Templates:
-    """Templates of several texts, in one sequence of words."""
+    """Templates of several texts, in one sequence of words.
+
+    ``windows`` are those of template words and ``plain_windows`` those of the words
+    themselves, which stay the same in another case or without punctuation.
+    """
 
     def __init__(self, texts: list[str], window: int):
         index: defaultdict[str, int] = defaultdict()
         index.default_factory = index.__len__
         codes = [np.fromiter(map(index.__getitem__, text.split()), np.int64) for text in texts]
-        self.bounds = np.cumsum([0, *map(len, codes)])
-        self.codes = np.concatenate([np.zeros(0, np.int64), *codes])
-        forms = [_word_form(word) for word in index]
-        plain = np.array([form[0] for form in forms], np.uint64)
-        kinds = np.array([form[1] for form in forms], np.int8)
-        ends = np.array([form[2] for form in forms], bool)
-        self.surface = plain[self.codes] if forms else plain
-        self.kinds = kinds[self.codes] if forms else kinds
+        bounds = np.cumsum([0, *map(len, codes)])
+        codes = np.concatenate([np.zeros(0, np.int64), *codes])
+        forms = list(zip(*map(_word_form, index), strict=True)) or [()] * 4
+        plain, kinds, ends, is_word = (
+            np.array(form, kind)[codes] for form, kind in zip(forms, (np.uint64, np.int8, bool, bool), strict=True)
+        )
         # A capital that opens a sentence does not make a name.
-        opens = np.ones(len(self.codes) + 1, bool)
-        opens[1:] = ends[self.codes] if forms else False
-        opens[self.bounds[:-1]] = True
-        self.kinds[(self.kinds == _NAME) & opens[:-1]] = _WORD
+        opens = np.concatenate([[True], ends])
+        opens[bounds[:-1]] = True
+        kinds[(kinds == _NAME) & opens[:-1]] = _WORD
+        # Punctuation that stands alone is no word.
+        self.bounds = np.concatenate([[0], np.cumsum(is_word)])[bounds]
+        self.surface, self.kinds = plain[is_word], kinds[is_word]
         self.hashes = np.where(self.kinds == _WORD, self.surface, _PLACEHOLDERS[self.kinds])
         self.owner = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.windows = window_hashes(self.hashes, window)
+        self.plain_windows = window_hashes(self.surface, window)
         last = self.bounds[1:][self.owner[: len(self.windows)]]
         self.whole = np.arange(len(self.windows)) + window <= last
 
@@ -96,7 +107,7 @@ def _in_runs(flags: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class Questions:
-    """Templates of benchmark items with their windows sorted by hash."""
+    """Templates of benchmark items with their windows, plain and template ones, sorted by hash."""
 
     ids: list[int | None]
     templates: Templates
@@ -107,22 +118,32 @@ class Questions:
         places = np.flatnonzero(self.templates.whole)
         # A window made mostly of placeholders fits any text.
         slots = np.concatenate([[0], np.cumsum(self.templates.kinds != _WORD)])
-        places = places[2 * (slots[places + self.window] - slots[places]) <= self.window]
-        order = np.argsort(self.templates.windows[places], kind="stable")
-        self.places = places[order]
-        self.keys = self.templates.windows[self.places]
+        shaped = places[2 * (slots[places + self.window] - slots[places]) <= self.window]
+        keys = np.concatenate([self.templates.plain_windows[places], self.templates.windows[shaped]])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.places = keys[order], np.concatenate([places, shaped])[order]
+        # Most windows of a text are in no item; one look at their upper bits tells.
+        self.bits = max(10, (8 * len(keys)).bit_length())
+        self.likely = np.zeros(1 << self.bits, bool)
+        self.likely[keys >> np.uint64(64 - self.bits)] = True
+
+    def _met(self, windows: np.ndarray, whole: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(window of a text, place in the items) wherever one of ``windows`` is known."""
+        at = np.flatnonzero(self.likely[windows >> np.uint64(64 - self.bits)] & whole)
+        first = np.searchsorted(self.keys, windows[at])
+        last = np.searchsorted(self.keys, windows[at], side="right")
+        for i in np.flatnonzero(first < last).tolist():
+            for place in self.places[first[i] : last[i]].tolist():
+                yield int(at[i]), place
 
     def found(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """(text, item, words found, words that differ) for each item that a text repeats."""
         docs, questions = Templates(texts, self.window), self.templates
-        low = np.searchsorted(self.keys, docs.windows)
-        hit = docs.whole & (np.append(self.keys, 0)[low] == docs.windows) & (low < len(self.keys))
-        aligned: set[tuple[int, int, int]] = set()
-        for at, first in zip(np.flatnonzero(hit).tolist(), low[hit].tolist(), strict=True):
-            while first < len(self.keys) and self.keys[first] == docs.windows[at]:
-                place = int(self.places[first])
-                aligned.add((int(docs.owner[at]), int(questions.owner[place]), at - place))
-                first += 1
+        aligned = {
+            (int(docs.owner[at]), int(questions.owner[place]), at - place)
+            for windows in (docs.plain_windows, docs.windows)
+            for at, place in self._met(windows, docs.whole)
+        }
         sizes = np.diff(questions.bounds)
         covered: dict[tuple[int, int], np.ndarray] = {}
         for doc, item, shift in sorted(aligned):

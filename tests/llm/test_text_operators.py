@@ -143,6 +143,14 @@ def test_changed_questions_are_found_and_inconsistent_ones_not(spark, docs):
     assert template_decontamination.without_benchmark_questions(docs, bench).count() == docs.count() - 1
 
 
+@pytest.mark.parametrize("copied", [str.lower, str.upper, lambda text: text.replace(".", "").replace(",", "")])
+def test_questions_are_found_in_other_case_and_without_punctuation(copied):
+    asked = [QUESTION, "On May 3, Ann Lee, Bob Ray, and Tim Fox met Eve Orr. In Rome, Ann paid 1,200 euros."]
+    items = template_decontamination.Templates(asked, 8)
+    found = template_decontamination.Questions([0, 1], items, 8, 0.5).found([copied(text) for text in asked])
+    assert [(doc, item, changed) for doc, item, _, changed in found] == [(0, 0, 0), (1, 1, 0)]
+
+
 def test_licenses_in_wrapped_text(spark):
     grant, notice, warranty = (license_rules.SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-warranty"))
     wrapped = f"Intro.\n{grant}:\n\n{notice}.\n\n{warranty}.".replace("Software", "Software\n")
