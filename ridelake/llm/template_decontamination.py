@@ -90,8 +90,8 @@ class Templates:
         self.owner = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.windows = window_hashes(self.hashes, window)
         self.plain_windows = window_hashes(self.surface, window)
-        last = self.bounds[1:][self.owner[: len(self.windows)]]
-        self.whole = np.arange(len(self.windows)) + window <= last
+        #: Words from each place to the end of its text.
+        self.left = self.bounds[1:][self.owner] - np.arange(len(self.owner))
 
 
 def _in_runs(flags: np.ndarray, size: int) -> np.ndarray:
@@ -113,23 +113,32 @@ class Questions:
     templates: Templates
     window: int
     min_share: float
+    passage: int
 
     def __post_init__(self):
-        places = np.flatnonzero(self.templates.whole)
+        places = np.flatnonzero(self.templates.left >= self.window)
         # A window made mostly of placeholders fits any text.
         slots = np.concatenate([[0], np.cumsum(self.templates.kinds != _WORD)])
         shaped = places[2 * (slots[places + self.window] - slots[places]) <= self.window]
-        keys = np.concatenate([self.templates.plain_windows[places], self.templates.windows[shaped]])
+        keys = [self.templates.plain_windows[places], self.templates.windows[shaped]]
+        known = [places, shaped]
+        # An item shorter than a window is one whole window of its own size.
+        sizes, starts = np.diff(self.templates.bounds), self.templates.bounds[:-1]
+        self.short = np.unique(sizes[(sizes > 0) & (sizes < self.window)]).tolist()
+        for size in self.short:
+            known.append(starts[sizes == size])
+            keys.append(window_hashes(self.templates.surface, size)[known[-1]])
+        keys, known = np.concatenate(keys), np.concatenate(known)
         order = np.argsort(keys, kind="stable")
-        self.keys, self.places = keys[order], np.concatenate([places, shaped])[order]
+        self.keys, self.places = keys[order], known[order]
         # Most windows of a text are in no item; one look at their upper bits tells.
         self.bits = max(10, (8 * len(keys)).bit_length())
         self.likely = np.zeros(1 << self.bits, bool)
         self.likely[keys >> np.uint64(64 - self.bits)] = True
 
-    def _met(self, windows: np.ndarray, whole: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(window of a text, place in the items) wherever one of ``windows`` is known."""
-        at = np.flatnonzero(self.likely[windows >> np.uint64(64 - self.bits)] & whole)
+    def _met(self, docs: Templates, windows: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+        """(place in the texts, place in the items) wherever one of ``windows``, each of ``size`` words, is known."""
+        at = np.flatnonzero(self.likely[windows >> np.uint64(64 - self.bits)] & (docs.left[: len(windows)] >= size))
         first = np.searchsorted(self.keys, windows[at])
         last = np.searchsorted(self.keys, windows[at], side="right")
         for i in np.flatnonzero(first < last).tolist():
@@ -139,28 +148,33 @@ class Questions:
     def found(self, texts: list[str]) -> list[tuple[int, int, int, int]]:
         """(text, item, words found, words that differ) for each item that a text repeats."""
         docs, questions = Templates(texts, self.window), self.templates
+        windows = [(docs.plain_windows, self.window), (docs.windows, self.window)]
+        windows += [(window_hashes(docs.surface, size), size) for size in self.short]
         aligned = {
             (int(docs.owner[at]), int(questions.owner[place]), at - place)
-            for windows in (docs.plain_windows, docs.windows)
-            for at, place in self._met(windows, docs.whole)
+            for hashes, size in windows
+            for at, place in self._met(docs, hashes, size)
         }
         sizes = np.diff(questions.bounds)
         covered: dict[tuple[int, int], np.ndarray] = {}
+        passages = set()
         for doc, item, shift in sorted(aligned):
             known = covered.setdefault((doc, item), np.zeros(sizes[item], np.int8))
             start = questions.bounds[item]
             low = max(start, docs.bounds[doc] - shift)
             high = min(questions.bounds[item + 1], docs.bounds[doc + 1] - shift)
-            same, repeated = self._repeated(docs, low, high, shift)
+            same, repeated = self._repeated(docs, low, high, shift, min(self.window, sizes[item]))
+            if _in_runs(same, self.passage).any():
+                passages.add((doc, item))
             part = known[low - start : high - start]
             np.maximum(part, np.where(repeated, 1 + same, 0), out=part)
         return [
             (doc, item, int(np.count_nonzero(known)), int(np.count_nonzero(known == _CHANGED)))
             for (doc, item), known in covered.items()
-            if np.count_nonzero(known) >= self.min_share * sizes[item]
+            if (doc, item) in passages or np.count_nonzero(known) >= self.min_share * sizes[item]
         ]
 
-    def _repeated(self, docs: Templates, low: int, high: int, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    def _repeated(self, docs: Templates, low: int, high: int, shift: int, window: int) -> tuple[np.ndarray, np.ndarray]:
         """Which words ``low`` to ``high`` of the items stand unchanged in the documents ``shift`` words on, and which are repeated."""
         there, questions = slice(low + shift, high + shift), self.templates
         asked, given = questions.surface[low:high], docs.surface[there]
@@ -169,38 +183,49 @@ class Questions:
         if not same.all():
             # Each value of the question stands for the one that most often takes its place; words
             # with another value are not repeated, but the windows without them still are.
-            slots = np.flatnonzero(_in_runs(fits, self.window) & (questions.kinds[low:high] != _WORD))
+            slots = np.flatnonzero(_in_runs(fits, window) & (questions.kinds[low:high] != _WORD))
             pairs = list(zip(asked[slots].tolist(), given[slots].tolist(), strict=True))
             often = sorted(Counter(pairs).items(), key=lambda entry: (entry[1], entry[0][0] == entry[0][1]))
             value = dict(pair for pair, _ in often)
             fits[slots] = [old == new or value[old] == new for old, new in pairs]
-        return same, _in_runs(fits, self.window)
+        return same, _in_runs(fits, window)
 
 
-def question_blocks(benchmark: DataFrame, window: int, min_share: float, block_bytes: int) -> Iterator[Questions]:
+def question_blocks(
+    benchmark: DataFrame, window: int, min_share: float, passage: int, block_bytes: int
+) -> Iterator[Questions]:
     """The benchmark's items in blocks of about ``block_bytes``, each small enough to send to every task."""
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield Questions([row["item_id"] for row in rows], Templates([row["text"] for row in rows], window), window, min_share)
+        templates = Templates([row["text"] for row in rows], window)
+        yield Questions([row["item_id"] for row in rows], templates, window, min_share, passage)
 
 
 def find_benchmark_questions(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.5, block_bytes: int = 4 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    min_share: float = 0.5,
+    passage: int = 20,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Benchmark items that documents repeat: (doc_id, item_id, words_found, words_changed).
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  An item is found when
     consistent windows of ``window`` template words cover at least ``min_share`` of its
-    words; words_changed counts those that differ from the item, as its numbers may.  Null
-    and blank texts match nothing, nor do items with fewer words than a window or made
-    mostly of placeholders.  Repeated rows are judged, and returned, one by one.
+    words, or when a text repeats ``passage`` of its words in a row unchanged, however long
+    the item is.  An item shorter than a window is found where all its words stand
+    unchanged.  words_changed counts those that differ from the item, as its numbers may.
+    Case and punctuation never count.  Null and blank texts match nothing.  Items made
+    mostly of placeholders are found unchanged, but not with other values, since their
+    shape fits any text.  Repeated rows are judged, and returned, one by one.
     """
     ship_package(docs.sparkSession)
     schema = "doc_id bigint, item_id bigint, words_found bigint, words_changed bigint"
     found = docs.sparkSession.createDataFrame([], schema)
-    for questions in question_blocks(benchmark, window, min_share, block_bytes):
+    for questions in question_blocks(benchmark, window, min_share, passage, block_bytes):
 
         def searched(batches: Iterator[pa.RecordBatch], questions: Questions = questions) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -222,12 +247,17 @@ def find_benchmark_questions(
 
 
 def without_benchmark_questions(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.5, block_bytes: int = 4 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    min_share: float = 0.5,
+    passage: int = 20,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """The documents that repeat no benchmark item, with all their columns."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.struct(*docs.columns).alias("row"))
-    for questions in question_blocks(benchmark, window, min_share, block_bytes):
+    for questions in question_blocks(benchmark, window, min_share, passage, block_bytes):
 
         def cleaned(batches: Iterator[pa.RecordBatch], questions: Questions = questions) -> Iterator[pa.RecordBatch]:
             for batch in batches:

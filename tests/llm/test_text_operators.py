@@ -147,10 +147,21 @@ def test_changed_questions_are_found_and_inconsistent_ones_not(spark, docs):
 def test_questions_are_found_in_other_case_and_without_punctuation(copied):
     asked = [QUESTION, "On May 3, Ann Lee, Bob Ray, and Tim Fox met Eve Orr. In Rome, Ann paid 1,200 euros."]
     items = template_decontamination.Templates(asked, 8)
-    found = template_decontamination.Questions([0, 1], items, 8, 0.5).found([copied(text) for text in asked])
+    found = template_decontamination.Questions([0, 1], items, 8, 0.5, 20).found([copied(text) for text in asked])
     assert [(doc, item, changed) for doc, item, _, changed in found] == [(0, 0, 0), (1, 1, 0)]
 
 
+def test_short_items_number_rows_and_long_passages_are_found(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(250)]
+    asked = ["What is the capital of France?", "Add 3 4 5 6 7 8 9 10 11 12 13 14", " ".join(words), "..."]
+    bench = spark.createDataFrame(list(enumerate(asked)), "item_id bigint, text string")
+    texts = [f"Quiz: {asked[0]} Paris.", f"So: {asked[1]}.", " ".join(["Then", *words[90:190], "end"]), "What is the capital of Spain?"]
+    texts += ["the capital of France", " ".join(words[:15]), "..."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = template_decontamination.find_benchmark_questions(docs, bench).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 6, 0), (1, 1, 13, 0), (2, 2, 100, 0)]
+
+
 def test_licenses_in_wrapped_text(spark):
     grant, notice, warranty = (license_rules.SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-warranty"))
     wrapped = f"Intro.\n{grant}:\n\n{notice}.\n\n{warranty}.".replace("Software", "Software\n")
