@@ -170,6 +170,42 @@ def test_licenses_in_wrapped_text(spark):
     assert sorted((r["doc_id"], r["license"]) for r in got) == [(1, "MIT"), (2, "MIT")]
 
 
+@pytest.mark.parametrize(
+    ("text", "stated"),
+    [
+        ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS FOR USE, "
+         "REPRODUCTION, AND DISTRIBUTION\n\n1. Definitions.", ["Apache-2.0"]),
+        ("GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc. "
+         "<https://fsf.org/>\nEveryone is permitted to copy and distribute verbatim copies\nof this license document, but "
+         "changing it is not allowed.\n", ["AGPL-3.0-only"]),
+        ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General "
+         "Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) "
+         "any later version.", ["LGPL-2.1-or-later"]),
+        ("<one line to give the program's name and a brief idea of what it does.>\nCopyright (C) <year>  <name of author>\n\n"
+         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+         "later version.", []),
+        ("This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+         "which is available at https://www.eclipse.org/legal/epl-2.0/", ["EPL-2.0"]),
+        ("To the extent possible under law, A. Person has waived all copyright and related or neighboring rights to this work.",
+         ["CC0-1.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.", ["CC-BY-NC-3.0"]),
+        ("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nx = 1\n# SPDX-License-Identifier: GPL-2.0+ */", ["(MIT OR Apache-2.0)", "GPL-2.0+"]),
+    ],
+)
+def test_stated_licenses(text, stated):
+    rules = license_rules.SentenceRules(license_rules.SENTENCES, license_rules.RULES, 12)
+    assert [entry[0] for entry in rules.licenses(text)] == stated
+
+
+def test_holder_names_in_license_texts():
+    rules = license_rules.SentenceRules(license_rules.SENTENCES, license_rules.RULES, 12)
+    parts = [license_rules.SENTENCES[f"bsd-{part}"] for part in ("grant", "source", "binary", "names")]
+    assert [entry[0] for entry in rules.licenses(".\n".join(parts[:3]))] == ["BSD-2-Clause"]
+    assert [entry[0] for entry in rules.licenses(".\n".join(parts).format("Google Inc.", "its"))] == ["BSD-3-Clause"]
+
+
 def test_quality_rules_keep_prose_and_reject_symbols(docs):
     judged = {r["doc_id"]: r for r in outlier_rules.judge_documents(docs, min_group=10).collect()}
     texts = _texts()
