@@ -110,11 +110,24 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
 
 
 def keep_first_of_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
-    """The documents without their near duplicates: of each group, the smallest doc_id stays.
+    """The documents without their near duplicates: of each group, the row with the smallest doc_id stays.
 
-    Columns are those of ``docs``.  Rows that share a doc_id count as one document,
-    of which one row stays.  Rows without a doc_id cannot be named and stay unjudged.
+    Columns are those of ``docs``.  Every row is judged by its own text, so different texts
+    under one doc_id all stay, and near copies without a doc_id are dropped like others.
+    Rows with a doc_id come before rows without; among equals, fingerprint and text decide.
     """
-    firsts = near_duplicate_groups(docs, shingle, max_distance).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.union(docs.where("doc_id IS NULL"))
+    ship_package(docs.sparkSession)
+    # Plain columns that are never null, so that one exchange serves the join and the last step.
+    key = {"unnamed": F.col("doc_id").isNull(), "id": F.coalesce("doc_id", F.lit(0)), "digest": F.xxhash64("text")}
+    keys = [value.alias(name) for name, value in key.items()]
+    prints = docs.select(F.struct(*keys).alias("doc_id"), "text").mapInArrow(
+        partial(_fingerprints, shingle=shingle),
+        "doc_id struct<unnamed: boolean, id: bigint, digest: bigint>, bits bigint",
+    )
+    order = F.struct("doc_id.unnamed", "doc_id.id", "bits", "doc_id.digest")
+    firsts = written(prints.groupBy("bits").agg(F.min(order).alias("first")), "simhash-firsts")
+    groups = connected_components(linked_fingerprints(firsts.select("bits", F.col("bits").alias("node")), max_distance))
+    named = firsts.join(groups.withColumnRenamed("node", "bits"), "bits", "left")
+    kept = named.groupBy(F.coalesce("component", "bits")).agg(F.min("first").alias("first")).select("first.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *keys)
+    return rows.join(kept, list(key), "left_semi").dropDuplicates(list(key)).select("row.*")

@@ -97,6 +97,13 @@ def test_simhash_groups_match_brute_force(docs):
     assert sorted(r[0] for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(set(group.values()))
 
 
+def test_rows_are_kept_by_their_own_text(spark):
+    one, two, three = (" ".join(random.Random(i).choices("river stone lamp green moon tree".split(), k=60)) for i in range(3))
+    rows = [(1, one), (2, one), (2, two), (2, two), (None, three), (None, three), (None, two)]
+    kept = simhash_ball.keep_first_of_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, one), (2, two), (None, three)], key=repr)
+
+
 def test_encoding_equals_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     known = Tokenizer.from_file(path)
