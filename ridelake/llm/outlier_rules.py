@@ -142,7 +142,7 @@ def judge_documents(
     docs: DataFrame,
     cutoff: float = 25.7,
     core_share: float = 0.75,
-    min_group: int = 200,
+    min_group: int = 5 * len(VECTOR),
     tolerance: float = 0.02,
 ) -> DataFrame:
     """``docs`` with text statistics, base_failed, distance and kept.
@@ -153,7 +153,8 @@ def judge_documents(
     is judged within its language and source: kept is false where the squared Mahalanobis
     distance from the robust centre exceeds ``cutoff``, which one in 10,000 documents would do
     if the statistics were normal.  Null languages and sources are
-    groups like any other; groups of fewer than ``min_group`` documents are judged with
+    groups like any other; groups of fewer than ``min_group`` documents, by default five
+    for each statistic, are too small for an estimate of their own and are judged with
     their language, or with all documents of such languages.
 
     The estimate starts from each group's medians and refits to the ``core_share`` of

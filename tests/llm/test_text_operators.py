@@ -222,6 +222,14 @@ def test_quality_rules_keep_prose_and_reject_symbols(docs):
     assert outlier_rules.keep_regular_documents(docs).columns == docs.columns
 
 
+def test_small_groups_are_judged_by_their_own_documents(spark):
+    words = [a + b for a in ("river", "stone", "lamp", "moon") for b in ("bank", "light", "s", "side", "way", "work")]
+    texts = [" ".join(random.Random(i).choices(words, k=80)) for i in range(300)]
+    rows = [(i, text.upper() if i < 40 else text, "en", "signs" if i < 40 else f"books{i % 2}") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    assert outlier_rules.keep_regular_documents(docs).where("source = 'signs'").count() >= 38
+
+
 def test_quality_scores_separate_held_out_labels(spark, docs):
     good = [(i, " ".join(random.Random(i).choices("the river runs past old green stones".split(), k=80)), 1) for i in range(60)]
     bad = [(100 + i, " ".join(random.Random(i).choices("BUY!! NOW!! $$$ FREE!! ###".split(), k=80)), 0) for i in range(60)]
