@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import (
+    collocations,
+    hilbert_shards,
     lexicon_bpe,
     license_rules,
     outlier_rules,
@@ -18,6 +20,7 @@ from ridelake.llm import (
     template_decontamination,
     training_order,
     url_trees,
+    vector_codes,
 )
 from ridelake.session import new_run_folder
 
@@ -117,3 +120,40 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents state, by known sentences in order."""
     return license_rules.scan_licenses(table(spark, folder, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in every language."""
+    return collocations.find_collocations(table(spark, folder, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all usable vectors, with the errors of vectors and labels."""
+    codes, books = vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, each a run of the Hilbert order of their metadata."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").withColumns(
+        {"size": F.octet_length(text).cast("bigint") + 1, "text_crc32": F.crc32(text.cast("binary"))}
+    )
+    placed = hilbert_shards.write_shards(
+        docs, new_run_folder(spark, "hilbert-shards"), ["lang", "source", "size", "doc_id"]
+    )
+    return placed.select(
+        "row.doc_id",
+        "row.size",
+        "row.text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
