@@ -68,42 +68,47 @@ def _add_children(trie: PhraseTrie, states: np.ndarray, symbols: np.ndarray) ->
     places = np.empty(len(edges), np.int64)
 
     def reserve(size: int) -> None:
-        more = size - len(trie.check)
-        if more > 0:
-            trie.check = np.append(trie.check, np.full(more + len(trie.check), _FREE))
+        if size > len(trie.check):
+            trie.check = np.append(trie.check, np.full(size + (size >> 2) - len(trie.check), _FREE))
 
     cursor = 0
     for i in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
         spread = children[first[i] : first[i] + sizes[i]] - children[first[i]]
         while True:
             reserve(cursor + _WINDOW + int(spread[-1]) + 1)
-            free = cursor + np.flatnonzero(trie.check[cursor : cursor + _WINDOW] == _FREE)
-            fits = free[(trie.check[free[:, None] + spread] == _FREE).all(axis=1)]
-            if len(fits):
+            fits = cursor + np.flatnonzero(trie.check[cursor : cursor + _WINDOW] == _FREE)
+            # Most places fail at the first few children, so these are tried one by one.
+            for offset in spread[1:]:
+                if len(fits) < 2:
+                    break
+                fits = fits[trie.check[fits + offset] == _FREE]
+            if len(fits) and (trie.check[fits[0] + spread] == _FREE).all():
                 break
             cursor += _WINDOW
         places[first[i] : first[i] + sizes[i]] = fits[0] + spread
         trie.check[fits[0] + spread] = parents[i]
-    single = sizes == 1
-    reserve(len(trie.check) + np.count_nonzero(single))
-    places[first[single]] = np.flatnonzero(trie.check == _FREE)[: np.count_nonzero(single)]
-    trie.check[places[first[single]]] = parents[single]
+    single = first[sizes == 1]
+    reserve(np.count_nonzero(trie.check != _FREE) + len(single))
+    places[single] = np.flatnonzero(trie.check == _FREE)[: len(single)]
+    trie.check[places[single]] = parents[sizes == 1]
     trie.base = np.append(trie.base, np.zeros(len(trie.check) - len(trie.base), np.int64))
     trie.base[parents] = places[first] - children[first]
     return places[where]
 
 
-def compile_trie(langs: list[str], phrases: list[bytes]) -> PhraseTrie:
+def compile_trie(langs: pa.Array, phrases: pa.Array) -> PhraseTrie:
     """Trie of phrases of one length (words joined by one space), each below its language."""
-    trie = PhraseTrie(defaultdict(count(1).__next__), {}, np.zeros(2, np.int64), np.full(2, _TAKEN))
-    if phrases:
-        names, tongues = np.unique(np.array(langs, object), return_inverse=True)
-        words = np.array([[trie.symbols[word] for word in phrase.split(b" ")] for phrase in phrases])
-        states = _add_children(trie, np.ones(len(phrases), np.int64), tongues + 1)
-        trie.roots = dict(zip(names[tongues].tolist(), states.tolist(), strict=True))
-        for symbols in words.T:
-            states = _add_children(trie, states, symbols)
-    trie.symbols = dict(trie.symbols)
+    trie = PhraseTrie({}, {}, np.zeros(2, np.int64), np.full(2, _TAKEN))
+    if len(phrases):
+        words = pc.split_pattern(phrases, b" ").flatten().dictionary_encode()
+        tongues = langs.dictionary_encode()
+        trie.symbols = {word: i for i, word in enumerate(words.dictionary.to_pylist(), 1)}
+        places = tongues.indices.to_numpy()
+        states = _add_children(trie, np.ones(len(phrases), np.int64), places.astype(np.int64) + 1)
+        for place, i in zip(*np.unique(places, return_index=True), strict=True):
+            trie.roots[tongues.dictionary[place].as_py()] = int(states[i])
+        for symbols in words.indices.to_numpy().reshape(len(phrases), -1).T:
+            states = _add_children(trie, states, symbols.astype(np.int64) + 1)
     used = int(np.flatnonzero(trie.check != _FREE)[-1]) + 1
     # The last place stays taken, so that no step beyond the array finds a child.
     trie.check, trie.base = np.append(trie.check[:used], _TAKEN), np.append(trie.base[:used], 0)
@@ -203,7 +208,7 @@ def _trie_of(frequent: DataFrame, most_bytes: int) -> Broadcast | None:
     if size > most_bytes:
         return None
     found = frequent.select("lang", "phrase").toArrow()
-    trie = compile_trie(found.column("lang").to_pylist(), found.column("phrase").to_pylist())
+    trie = compile_trie(*(column.combine_chunks() for column in found.columns))
     return frequent.sparkSession.sparkContext.broadcast(trie)
 
 

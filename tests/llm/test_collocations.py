@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridelake.llm.collocations import compile_trie, find_collocations
@@ -70,12 +71,10 @@ def test_trie_accepts_its_phrases_only():
     random.seed(6)
     words = [f"w{i}".encode() for i in range(60)]
     phrases = {(random.choice(["en", "fr"]), b" ".join(random.choices(words, k=2))) for _ in range(900)}
-    trie = compile_trie(*map(list, zip(*sorted(phrases), strict=True)))
+    trie = compile_trie(*map(pa.array, zip(*sorted(phrases), strict=True)))
+    symbols = np.array([trie.symbols.get(word, 0) for word in words])
     for lang in ("en", "fr"):
-        for first in words:
-            state = np.array([trie.roots[lang]])
-            for word in (first, None):
-                if word:
-                    state = trie.step(state, np.array([trie.symbols.get(word, 0)]))
-            ends = trie.step(np.repeat(state, len(words)), np.array([trie.symbols.get(w, 0) for w in words]))
-            assert [(lang, first + b" " + w) in phrases for w in words] == (ends > 0).tolist()
+        firsts = trie.step(np.full(len(words), trie.roots[lang]), symbols)
+        for word, state in zip(words, firsts, strict=True):
+            ends = trie.step(np.full(len(words), state), symbols)
+            assert [(lang, word + b" " + other) in phrases for other in words] == (ends > 0).tolist()
