@@ -29,7 +29,10 @@ from ridelake.session import ship_package
 _FOLD = bytes(ord(".") if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 #: Bytes of text whose words are held at once.
-_SLICE = 1 << 22
+_SLICE = 1 << 21
+
+#: Groups in which the phrases of a language are ranked before the whole language is.
+_HEATS = 64
 
 #: Places tried at once for the children of a state.
 _WINDOW = 512
@@ -293,12 +296,16 @@ def find_collocations(
         .groupBy("lang", _spelled(F.col("held")).alias("phrase"))
         .agg(F.max("a").alias("longer"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    best_first = (F.desc("score"), F.desc("a"), F.asc("phrase"))
+    heat = F.pmod(F.xxhash64("phrase"), F.lit(_HEATS))
     return (
         _scored(phrases, counts)
         .join(held, ["lang", "phrase"], "left")
         .where(F.coalesce(100 * F.col("longer") < contained_percent * F.col("a"), F.lit(True)))
-        .withColumn("rank", F.row_number().over(order).cast("bigint"))
+        # No phrase beyond the limit in its heat can be within it overall.
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", heat).orderBy(*best_first)))
+        .where(F.col("rank") <= most)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best_first)).cast("bigint"))
         .where(F.col("rank") <= most)
         .join(words.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
         .select("lang", "rank", F.col("phrase").cast("string").alias("phrase"), "a", "l", "r", "n", "score")
