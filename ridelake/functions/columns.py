@@ -6,8 +6,11 @@ code generation and push down where the optimizer can use them.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelake.functions.schemas import TRIP_SCHEMA
 
@@ -24,6 +27,10 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][.SSSSSS][.SSS]XXX"
 
 
+# Field name that no payload can hold by plan or accident.
+_MARKER = secrets.token_hex(8)
+
+
 def is_json_value(text: str | Column) -> Column:
     """True when a text is exactly one JSON value, with nothing before or after it.
 
@@ -40,16 +47,38 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def payload_struct(value: str | Column = "value") -> Column:
-    """Parse a JSON payload (binary or text) into the 13-field trip struct.
+def parsed_payload(text: str | Column) -> Column:
+    """A payload read as the first element of an array, with a marker as the second.
+
+    ``trip_of`` takes the trip from it.  The two are apart so that the payload is parsed in a
+    projection of its own, once, however often the result is read.
+    """
+    marked = F.concat(F.lit("["), col_of(text), F.lit(f',{{"{_MARKER}":1}}]'))
+    element = T.StructType([*TRIP_SCHEMA.fields, T.StructField(_MARKER, T.IntegerType())])
+    return F.from_json(marked, T.ArrayType(element), {**STRICT_JSON, "timestampFormat": TS_FORMAT})
+
 
-    Permissive: broken JSON or a non-object gives all fields null, a wrongly
-    typed field is null alone, names match exactly and unknown fields are
-    ignored.  A ``ts`` needs a date, a time and an offset.
+def trip_of(parsed: str | Column, text: str | Column) -> Column:
+    """The trip in a parsed payload, or null if the payload is not exactly one JSON object.
+
+    Anything behind the object, brackets included, moves the marker or leaves it out.
     """
-    text = col_of(value).cast("string")
-    whole = F.when(is_json_value(text) & F.ltrim(text).startswith("{"), text)
-    return F.from_json(whole, TRIP_SCHEMA, {"timestampFormat": TS_FORMAT})
+    p, t = col_of(parsed), col_of(text)
+    whole = (F.size(p) == 2) & (F.get(p, F.lit(1)).getField(_MARKER) == 1)
+    return F.when(F.is_valid_utf8(t) & whole & F.ltrim(t).startswith("{"), F.get(p, F.lit(0)))
+
+
+def trip_field(trip: str | Column, text: str | Column, name: str) -> Column:
+    """One field of a trip.  Numbers may also be sent as the texts NaN and Infinity."""
+    t, value = col_of(text), col_of(trip).getField(name)
+    if TRIP_SCHEMA[name].dataType != T.DoubleType():
+        return value
+    # The second look into the payload is for the few that hold such a text at all.
+    named = F.when(
+        col_of(trip).isNotNull() & (t.contains('NaN"') | t.contains('Infinity"') | t.contains('INF"')),
+        F.get_json_object(t, f"$.{name}"),
+    )
+    return F.coalesce(value, F.when(named.rlike("^(NaN|[+-]?INF|[+-]?Infinity)$"), named.cast("double")))
 
 
 def event_date(ts: str | Column = "ts") -> Column:
