@@ -23,13 +23,14 @@ from ridelake.functions.schemas import (
     SCAN_SCHEMA,
 )
 from ridelake.operators import analytics, feeds, freshness, marts, messages, models, quality
-from ridelake.plans import gold_merge, trip_state
+from ridelake.plans import cycles, gold_merge, quality_runs, trip_state
 from ridelake.plans.backfill import backfill_from_replay
-from ridelake.plans.refresh import refresh_marts
+from ridelake.plans.refresh import GOLD, SILVER, refresh_marts, replace_marts
 from ridelake.plans.watch import run_watch
 from ridelake.session import STORE_SETTING, job_folder, new_run_folder, shared_root, use_utc
 from ridelake.sources import feeds as feed_files
-from ridelake.sources.tables import current_location, lake_table, publish_table, read_table, stored_table
+from ridelake.sources.store import LakeStore
+from ridelake.sources.tables import lake_table, publish_table, read_table, source_stamp, stored_table
 from ridelake.streaming import feeds as stream_feeds
 from ridelake.streaming import freshness as stream_freshness
 from ridelake.streaming import ingest
@@ -43,6 +44,7 @@ SINCE = dt.date(2025, 9, 21)
 MARKET = "CA-AB"
 RUN_TS = dt.datetime(2025, 9, 29, 0, 0, 0, tzinfo=dt.timezone.utc)
 BRONZE_SUITE_NAME = "bronze_trips"
+RUN_DATES = [dt.date(2025, 9, 7) + dt.timedelta(days=7 * i) for i in range(5)]
 LATE_SECONDS = 3600
 # Watched storage prefixes: the bronze, silver and gold tables, landed feeds,
 # the ingest checkpoint, and an archive prefix that holds no objects.
@@ -66,26 +68,39 @@ def _bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
     return lake_table(spark, lake_dir, "bronze_trips")
 
 
-def _mart_root(spark: SparkSession, lake_dir: str, name: str) -> str:
-    """Location of a mart built from ``lake_dir``: lasting with a store, else this session's."""
+def _marts(spark: SparkSession, lake_dir: str) -> LakeStore:
+    """Store of the marts built from ``lake_dir``: lasting with a store setting, else this session's."""
     if spark.conf.get(STORE_SETTING, None):
-        return job_folder(spark, lake_dir, name)
+        return LakeStore(spark, job_folder(spark, lake_dir, "marts"))
     lake = hashlib.sha1(lake_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/ridelake/marts/{lake}/{name}"
+    return LakeStore(spark, f"{shared_root(spark)}/ridelake/marts/{lake}")
+
+
+def _publish_marts(spark: SparkSession, lake_dir: str) -> LakeStore:
+    """Replace both marts with those of current bronze, and note which bronze that was."""
+    store = _marts(spark, lake_dir)
+    change = store.change()
+    change.note("bronze", source_stamp(spark, _bronze_path(lake_dir)))
+    replace_marts(change, _bronze(spark, lake_dir), AS_OF, SILVER_DAYS)
+    change.commit()
+    return store
 
 
 def silver_trips(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Replace the silver table with this run's rows and return the published version."""
-    silver = marts.silver_trips(_bronze(spark, lake_dir), AS_OF, SILVER_DAYS)
-    location = publish_table(silver, _mart_root(spark, lake_dir, "silver_trips"))
-    return read_table(spark, location, silver.schema)
+    change = _marts(spark, lake_dir).change()
+    change.replace(SILVER, marts.silver_trips(_bronze(spark, lake_dir), AS_OF, SILVER_DAYS))
+    change.commit()
+    return change.read(SILVER)
 
 
 def gold_market_hourly_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Replace the gold table with this run's hourly KPIs and return the published version."""
-    gold = marts.gold_market_hourly_kpis(_bronze(spark, lake_dir), AS_OF, SILVER_DAYS)
-    location = publish_table(gold, _mart_root(spark, lake_dir, "gold_market_hourly_kpis"))
-    return read_table(spark, location, gold.schema)
+    change = _marts(spark, lake_dir).change()
+    change.note("bronze", source_stamp(spark, _bronze_path(lake_dir)))
+    change.replace(GOLD, marts.gold_market_hourly_kpis(_bronze(spark, lake_dir), AS_OF, SILVER_DAYS))
+    change.commit()
+    return change.read(GOLD)
 
 
 def hourly_kpis_full_history(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -94,7 +109,14 @@ def hourly_kpis_full_history(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def latest_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The 20 newest gold KPI rows (hour descending, then market), for the dashboard's latest view."""
+    """The 20 newest gold KPI rows (hour descending, then market), for the dashboard's latest view.
+
+    Reads published gold, which is rebuilt first only if bronze has changed since.
+    """
+    use_utc(spark)
+    store = _marts(spark, lake_dir)
+    if GOLD in store.tables() and store.note("bronze") == source_stamp(spark, _bronze_path(lake_dir)):
+        return marts.latest_kpis(store.read(GOLD), 20)
     return marts.latest_kpis(gold_market_hourly_kpis(spark, lake_dir), 20)
 
 
@@ -124,22 +146,19 @@ def market_daily_kpis(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Check that the published gold's hourly trip counts add up to published silver's rows per date and market.
+    """Publish both marts from current bronze, and check that stored gold adds up to stored silver."""
+    store = _publish_marts(spark, lake_dir)
+    return marts.mart_reconciliation(store.read(SILVER), store.read(GOLD))
 
-    A mart that was never published is built first.
-    """
-    published = []
-    for name, build in (("silver_trips", silver_trips), ("gold_market_hourly_kpis", gold_market_hourly_kpis)):
-        use_utc(spark)
-        location = current_location(spark, _mart_root(spark, lake_dir, name))
-        published.append(spark.read.parquet(location) if location else build(spark, lake_dir))
-    return marts.mart_reconciliation(*published)
+
+def _bronze_path(lake_dir: str) -> str:
+    return f"{lake_dir.rstrip('/')}/bronze_trips.parquet"
 
 
 def _stored_bronze(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Bronze with its columns as stored, for checks of the column layout."""
     use_utc(spark)
-    return stored_table(spark, f"{lake_dir.rstrip('/')}/bronze_trips.parquet", BRONZE_SCHEMA)
+    return stored_table(spark, _bronze_path(lake_dir), BRONZE_SCHEMA)
 
 
 def _rules(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -161,13 +180,29 @@ def expect_duration_between(spark: SparkSession, lake_dir: str) -> DataFrame:
     return quality.validate(_bronze(spark, lake_dir), quality.BRONZE_SUITE[3:])
 
 
+def _quality_store(spark: SparkSession, lake_dir: str) -> LakeStore:
+    return LakeStore(spark, job_folder(spark, lake_dir, "quality"))
+
+
 def validate_bronze_suite(spark: SparkSession, lake_dir: str) -> DataFrame:
     """One checkpoint run of the declared bronze suite, kept as a run record."""
     suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
-    report = quality.validate_run(_stored_bronze(spark, lake_dir), suite, RUN_TS)
-    runs = job_folder(spark, lake_dir, "quality_runs")
-    report.write.mode("append").parquet(runs)
-    return read_table(spark, runs, report.schema)
+    return quality_runs.record_run(_quality_store(spark, lake_dir), _stored_bronze(spark, lake_dir), suite, RUN_TS)
+
+
+def quality_run_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Judge bronze as it stood at five dates, keep the reports, and read the history of all runs."""
+    suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
+    store = LakeStore(spark, job_folder(spark, lake_dir, "quality_history"))
+    quality_runs.record_past_runs(store, _stored_bronze(spark, lake_dir), suite, RUN_DATES)
+    return quality_runs.run_history(store)
+
+
+def scheduled_refresh_cycles(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Ingest, validate and publish week by week on one store; a later run goes on where this one stopped."""
+    suite = quality.suite_from_rules(_rules(spark, lake_dir), BRONZE_SUITE_NAME)
+    store = LakeStore(spark, job_folder(spark, lake_dir, "refresh_cycles"))
+    return cycles.run_cycles(_messages(spark, lake_dir), store, suite, SILVER_DAYS)
 
 
 def validate_declared_suites(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -198,10 +233,8 @@ def mart_refresh(spark: SparkSession, lake_dir: str) -> DataFrame:
         suite,
         AS_OF,
         RUN_TS,
-        _mart_root(spark, lake_dir, "silver_trips"),
-        _mart_root(spark, lake_dir, "gold_market_hourly_kpis"),
+        _marts(spark, lake_dir),
         SILVER_DAYS,
-        runs_path=job_folder(spark, lake_dir, "refresh_runs"),
     )
 
 

@@ -1,14 +1,11 @@
-"""Gated mart refresh: validate bronze, then publish silver, then gold.
+"""Gated mart refresh: validate bronze, then publish silver and gold together.
 
-The suite runs first, in one scan.  Only when every expectation succeeds is
-silver staged and gold staged from that very silver version; then both are made
-current.  If either cannot be built, both marts stay as they were.  A failing suite publishes nothing: both
-marts stay as they were and remain readable.  Each publish is atomic (see
-``ridelake.sources.tables``), so readers never see a half-written mart.
+The suite runs first, in one scan.  Only when every expectation succeeds are silver and gold
+replaced, in one commit of their store: readers see both old marts or both new ones, and a job
+that stops in between leaves both as they were.
 
-Silver and gold are derived from the same bronze DataFrame that was validated,
-whose file listing is fixed when it is created, so the rows checked are the
-rows published.
+Silver and gold come from the same bronze DataFrame that was validated, whose file listing is
+fixed when it is created, so the rows checked are the rows published.
 """
 
 from __future__ import annotations
@@ -17,9 +14,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from ridelake.functions.schemas import SILVER_COLUMNS
 from ridelake.operators import marts, quality
-from ridelake.sources.tables import commit_table, read_table, stage_table
+from ridelake.sources.store import Change, LakeStore
+
+SILVER, GOLD, RUNS = "silver_trips", "gold_market_hourly_kpis", "refresh_runs"
+
+
+def replace_marts(change: Change, bronze: DataFrame, as_of: dt.date | str, days: int = 7) -> None:
+    """Stage silver, and gold from that very silver."""
+    change.replace(SILVER, marts.silver_trips(bronze, as_of, days))
+    change.replace(GOLD, marts.market_hourly_kpis(change.read(SILVER)))
 
 
 def refresh_marts(
@@ -27,29 +31,20 @@ def refresh_marts(
     suite: list[quality.Expectation],
     as_of: dt.date | str,
     run_ts: dt.datetime | str,
-    silver_root: str,
-    gold_root: str,
+    store: LakeStore,
     days: int = 7,
-    silver_name: str | None = None,
-    gold_name: str | None = None,
-    runs_path: str | None = None,
 ) -> DataFrame:
-    """Validate ``bronze`` and, if it passes, replace silver and then gold.
+    """Validate ``bronze`` and, if it passes, replace both marts of ``store``.
 
-    Returns the validation report (one row per expectation, with run_name).
-    When ``runs_path`` is given the report is appended there as a run record.
+    Returns the validation report (one row per expectation, with run_name), which is also
+    appended to the store's table of runs.
     """
-    spark = bronze.sparkSession
-    report = quality.validate_run(bronze, suite, run_ts)
-    rows = report.collect()
-    kept = spark.createDataFrame(rows, report.schema)
-    if runs_path:
-        kept.write.mode("append").parquet(runs_path)
-    if rows and all(bool(r["success"]) for r in rows):
-        silver = marts.silver_trips(bronze, as_of, days)
-        silver_loc = stage_table(silver, silver_root)
-        staged = read_table(spark, silver_loc, silver.select(*SILVER_COLUMNS).schema)
-        gold_loc = stage_table(marts.market_hourly_kpis(staged), gold_root)
-        commit_table(spark, silver_root, silver_loc, silver_name)
-        commit_table(spark, gold_root, gold_loc, gold_name)
-    return kept
+    judged = quality.validate_run(bronze, suite, run_ts)
+    rows = judged.collect()
+    report = bronze.sparkSession.createDataFrame(rows, judged.schema)
+    change = store.change()
+    change.append(RUNS, report.coalesce(1))
+    if rows and all(bool(row["success"]) for row in rows):
+        replace_marts(change, bronze, as_of, days)
+    change.commit()
+    return report

@@ -26,9 +26,13 @@ def run_watch(
     """Scan, record the scan and send new alerts; return this run's scan rows."""
     spark = listing.sparkSession
     scans = freshness_watch(listing, prefixes, as_of, sla_seconds)
+    now = F.col("scan_ts") == F.lit(as_of).cast("timestamp")
+    if path_exists(spark, history_path):
+        # A scan that is run again adds only prefixes not scanned at that time before.
+        known = read_table(spark, history_path, SCAN_HISTORY_SCHEMA).where(now).select("prefix")
+        scans = scans.join(known, "prefix", "left_anti").select(*scans.columns)
     scans.write.mode("append").parquet(history_path)
-    history = read_table(spark, history_path, SCAN_HISTORY_SCHEMA)
-    this_run = history.where(F.col("scan_ts") == F.lit(as_of).cast("timestamp"))
+    this_run = read_table(spark, history_path, SCAN_HISTORY_SCHEMA).where(now & F.col("prefix").isin(prefixes))
     alerts = this_run.where("breach").select(
         "prefix",
         minute_of("scan_ts").alias("minute"),

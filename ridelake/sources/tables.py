@@ -47,7 +47,8 @@ def lake_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{lake_dir.rstrip('/')}/{name}.parquet", TABLE_SCHEMAS.get(name))
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as an object of it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -55,14 +56,23 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
-def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
+def source_stamp(spark: SparkSession, path: str) -> str:
+    """Changes when files are added to a table, removed from it or replaced: size, file count and newest folder time."""
+    fs, source = file_system(spark, path)
+    content = fs.getContentSummary(source)
+    times = [fs.getFileStatus(source).getModificationTime()]
+    times += [status.getModificationTime() for status in fs.listStatus(source)]
+    return f"{content.getLength()}-{content.getFileCount()}-{max(times)}"
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file atomically: write a hidden temporary name, then rename."""
     jvm = spark.sparkContext._jvm
-    fs, target = _fs(spark, path)
+    fs, target = file_system(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".tmp-{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
@@ -73,9 +83,19 @@ def _write_text_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish pointer {path}")
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """Content of a small file."""
+    fs, source = file_system(spark, path)
+    stream = fs.open(source)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def current_location(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the newest published version of a table, or None."""
-    fs, root = _fs(spark, f"{table_root.rstrip('/')}/{POINTER_DIR}")
+    fs, root = file_system(spark, f"{table_root.rstrip('/')}/{POINTER_DIR}")
     if not fs.exists(root):
         return None
     names = sorted(
@@ -85,15 +105,7 @@ def current_location(spark: SparkSession, table_root: str) -> str | None:
     )
     if not names:
         return None
-    fs2, newest = _fs(spark, f"{table_root.rstrip('/')}/{POINTER_DIR}/{names[-1]}")
-    stream = fs2.open(newest)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return reader.readLine()
-    finally:
-        stream.close()
+    return read_text_file(spark, f"{table_root.rstrip('/')}/{POINTER_DIR}/{names[-1]}")
 
 
 def stage_table(
@@ -114,7 +126,7 @@ def stage_table(
 def commit_table(spark: SparkSession, table_root: str, location: str, name: str | None = None) -> None:
     """Make a staged version current; optionally repoint catalog table ``name``."""
     pointer = f"{table_root.rstrip('/')}/{POINTER_DIR}/{time.time_ns():020d}-{uuid.uuid4().hex}"
-    _write_text_file(spark, pointer, location)
+    write_text_file(spark, pointer, location)
     if name:
         exists = spark.catalog.tableExists(name)
         if exists:

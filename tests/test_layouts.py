@@ -13,7 +13,8 @@ from ridelake.plans import jobs, refresh
 from ridelake.session import STORE_SETTING
 from ridelake.sources import feeds
 from ridelake.sources.inventory import object_store_inventory
-from ridelake.sources.tables import current_location, stored_table
+from ridelake.sources.store import LakeStore
+from ridelake.sources.tables import stored_table
 from ridelake.streaming.common import run_to_end
 from ridelake.streaming.freshness import start_stream_alerts
 from tests.conftest import bronze_df, trip, utc
@@ -42,16 +43,16 @@ def test_a_moved_data_column_still_fails(spark, partitioned, tmp_path):
 
 
 def test_refresh_publishes_both_marts_or_none(spark, partitioned, tmp_path, monkeypatch):
-    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    store = LakeStore(spark, str(tmp_path / "marts"))
     bronze = stored_table(spark, partitioned, BRONZE_SCHEMA)
-    args = (bronze, quality.BRONZE_SUITE, dt.date(2025, 9, 28), utc(2025, 9, 29), silver, gold)
+    args = (bronze, quality.BRONZE_SUITE, dt.date(2025, 9, 28), utc(2025, 9, 29), store)
     with monkeypatch.context() as patch:
         patch.setattr(marts, "market_hourly_kpis", lambda trips: trips.select(F.raise_error(F.lit("made to fail"))))
         with pytest.raises(Exception, match="made to fail"):
             refresh.refresh_marts(*args)
-    assert current_location(spark, silver) is None and current_location(spark, gold) is None
+    assert store.tables() == []
     refresh.refresh_marts(*args)
-    assert current_location(spark, silver) and current_location(spark, gold)
+    assert {refresh.SILVER, refresh.GOLD} <= set(store.tables())
 
 
 @pytest.mark.parametrize(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.schemas import SILVER_COLUMNS
 from ridelake.operators import quality
-from ridelake.plans.refresh import refresh_marts
-from ridelake.sources.tables import current_location, lake_table, read_published
+from ridelake.plans.refresh import GOLD, SILVER, refresh_marts
+from ridelake.sources.store import LakeStore
+from ridelake.sources.tables import lake_table
 from tests.conftest import bronze_df, trip, utc
 
 
@@ -102,18 +103,16 @@ def test_run_name_format(spark):
 
 def test_failed_suite_publishes_nothing_and_success_publishes_both(spark, tmp_path):
     good = bronze_df(spark, [trip(str(i), ts=utc(2025, 1, 9, i)) for i in range(5)])
-    silver_root, gold_root = str(tmp_path / "silver"), str(tmp_path / "gold")
-    rep = refresh_marts(good, quality.BRONZE_SUITE, dt.date(2025, 1, 10), utc(2025, 1, 10), silver_root, gold_root)
+    store = LakeStore(spark, str(tmp_path))
+    rep = refresh_marts(good, quality.BRONZE_SUITE, dt.date(2025, 1, 10), utc(2025, 1, 10), store)
     assert all(r["success"] for r in rep.collect())
-    first_silver = current_location(spark, silver_root)
-    silver_schema = good.select(*SILVER_COLUMNS).schema
-    assert read_published(spark, silver_root, silver_schema).count() == 5
+    first = store.snapshot()["tables"]
+    assert store.read(SILVER).count() == 5 and store.read(SILVER).columns == SILVER_COLUMNS
     bad = bronze_df(spark, [trip(None, ts=utc(2025, 1, 9))])
-    rep = refresh_marts(bad, quality.BRONZE_SUITE, dt.date(2025, 1, 10), utc(2025, 1, 11), silver_root, gold_root)
+    rep = refresh_marts(bad, quality.BRONZE_SUITE, dt.date(2025, 1, 10), utc(2025, 1, 11), store)
     assert not all(r["success"] for r in rep.collect())
-    assert current_location(spark, silver_root) == first_silver
-    gold = spark.read.parquet(current_location(spark, gold_root))
-    assert gold.agg(F.sum("trips")).first()[0] == 5
+    assert all(store.snapshot()["tables"][name] == first[name] for name in (SILVER, GOLD))
+    assert store.read(GOLD).agg(F.sum("trips")).first()[0] == 5
 
 
 def test_declared_suites_against_pandas(spark, sf001):
