@@ -22,7 +22,18 @@ from ridelake.functions.schemas import (
     OBJECT_LISTING_SCHEMA,
     SCAN_SCHEMA,
 )
-from ridelake.operators import analytics, feeds, freshness, marts, messages, models, quality
+from ridelake.operators import (
+    analytics,
+    feeds,
+    forecast,
+    freshness,
+    marts,
+    messages,
+    models,
+    quality,
+    shifts,
+    transit,
+)
 from ridelake.plans import cycles, gold_merge, quality_runs, trip_state
 from ridelake.plans.backfill import backfill_from_replay
 from ridelake.plans.refresh import GOLD, SILVER, refresh_marts, replace_marts
@@ -45,6 +56,7 @@ MARKET = "CA-AB"
 RUN_TS = dt.datetime(2025, 9, 29, 0, 0, 0, tzinfo=dt.timezone.utc)
 BRONZE_SUITE_NAME = "bronze_trips"
 RUN_DATES = [dt.date(2025, 9, 7) + dt.timedelta(days=7 * i) for i in range(5)]
+FORECAST_FROM = dt.date(2025, 9, 22)
 LATE_SECONDS = 3600
 # Watched storage prefixes: the bronze, silver and gold tables, landed feeds,
 # the ingest checkpoint, and an archive prefix that holds no objects.
@@ -551,6 +563,48 @@ def feed_trip_spans(spark: SparkSession, lake_dir: str) -> DataFrame:
     return feeds.feed_trip_spans(feed_files.read_feed_table(_landed(spark, lake_dir), "stop_times"))
 
 
+def transit_stop_ride_demand(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Ride pickups and dropoffs within walking distance of every transit stop."""
+    stops = feed_files.read_feed_table(_landed(spark, lake_dir), "stops").checkpoint(eager=True)
+    return transit.stop_ride_demand(_bronze(spark, lake_dir), stops)
+
+
+def feed_change_log(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stops, routes and trips that each downloaded feed adds, removes or changes."""
+    shared_root(spark)
+    members = feed_files.feed_members(feed_files.extract_all(_archives(spark, lake_dir))).checkpoint(eager=True)
+    files = members.withColumn("ingest_date", F.to_date("fetched_at"))
+    parsed = feed_files.parse_feed_files(files, list(transit.ENTITIES)).checkpoint(eager=True)
+    tables = {name: feed_files.feed_table(parsed, name, ("archive_path",)) for name in transit.ENTITIES}
+    return transit.feed_changes(members, tables)
+
+
+def driver_shifts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Completed trips of every driver grouped into work shifts."""
+    return shifts.driver_shifts(_bronze(spark, lake_dir))
+
+
+def _forecast_store(spark: SparkSession, lake_dir: str) -> LakeStore:
+    """Write next week's forecast and, where trips are known already, its errors; return their store."""
+    bronze = _bronze(spark, lake_dir)
+    store = LakeStore(spark, job_folder(spark, lake_dir, "demand_forecast"))
+    change = store.change()
+    change.replace("forecast", forecast.demand_forecast(bronze, FORECAST_FROM))
+    change.replace("errors", forecast.forecast_errors(change.read("forecast"), bronze))
+    change.commit()
+    return store
+
+
+def market_demand_forecast(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Expected trips per hour and market for the coming week, from the history before it."""
+    return _forecast_store(spark, lake_dir).read("forecast")
+
+
+def demand_forecast_errors(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per market, how far the week's forecast was off, beside the naive forecast."""
+    return _forecast_store(spark, lake_dir).read("errors")
+
+
 def pickup_hotspot_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Eight pickup hotspots per market (k-means fixed point)."""
     return models.pickup_hotspot_clusters(_bronze(spark, lake_dir), k=8)

@@ -271,68 +271,67 @@ def landing_rejects(spark, landing_path: str) -> DataFrame:
 # Every column of the four tables, once, in a fixed order: parsed files carry
 # all of them as text and each table keeps its own.
 ALL_FEED_COLUMNS = list(dict.fromkeys(c for spec in FEED_TABLES.values() for c, _ in spec))
-PARSED_SCHEMA = "region string, ingest_date date, feed_table string, " + ", ".join(
+PARSED_SCHEMA = "region string, ingest_date date, archive_path string, feed_table string, " + ", ".join(
     f"`{c}` string" for c in ALL_FEED_COLUMNS
 )
 
+#: Data rows of a file that are held at once.
+BLOCK_ROWS = 20_000
 
-def _csv_rows(content: bytes, names: list[str]) -> list[list[str | None]]:
-    """Data rows of one CSV file, projected by header name onto ``names``."""
-    text = bytes(content).decode("utf-8", errors="replace")
-    if text.startswith("\ufeff"):
-        text = text[1:]
+
+def csv_blocks(content: bytes, names: list[str], block_rows: int = BLOCK_ROWS) -> Iterator[list[list[str | None]]]:
+    """Data rows of one CSV file, projected by header name onto ``names``, in blocks."""
     # One unclosed quote makes the rest of a file a single field.
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = next(reader, None)
-    if header is None:
-        return []
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
+    reader = csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors="replace", newline=""))
     position: dict[str, int] = {}
-    for i, h in enumerate(header):
-        position.setdefault(h, i)
-    idx = [position.get(n) for n in names]
-    out = []
-    for rec in reader:
-        if not rec or (len(rec) == 1 and rec[0] == ""):
+    for i, name in enumerate(next(reader, [])):
+        position.setdefault(name, i)
+    places = [position.get(name) for name in names]
+    block = []
+    for record in reader:
+        if not record or record == [""]:
             continue
-        vals = []
-        for i in idx:
-            v = rec[i] if i is not None and i < len(rec) else None
-            vals.append(v if v != "" else None)
-        out.append(vals)
-    return out
+        block.append([(record[i] or None) if i is not None and i < len(record) else None for i in places])
+        if len(block) == block_rows:
+            yield block
+            block = []
+    if block:
+        yield block
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["region", "ingest_date", "feed_table"] + ALL_FEED_COLUMNS
     for batch in batches:
         for row in batch.itertuples(index=False):
-            table = row.file_name[: -len(".txt")]
+            table = row.file_name.removesuffix(".txt")
             names = [c for c, _ in FEED_TABLES[table]]
-            rows = []
-            for vals in _csv_rows(row.content, names):
-                by_name = dict(zip(names, vals))
-                rows.append([row.region, row.ingest_date, table] + [by_name.get(c) for c in ALL_FEED_COLUMNS])
-            if rows:
-                yield pd.DataFrame(rows, columns=cols)
+            for block in csv_blocks(bytes(row.content), names):
+                parsed = pd.DataFrame(block, columns=names).reindex(columns=ALL_FEED_COLUMNS).astype(object)
+                parsed = parsed.where(parsed.notna(), None)
+                for i, column in enumerate(("region", "ingest_date", "archive_path")):
+                    parsed.insert(i, column, getattr(row, column))
+                parsed.insert(3, "feed_table", table)
+                yield parsed
 
 
 def parse_feed_files(landed: DataFrame, tables: list[str] | None = None) -> DataFrame:
     """Data rows of the landed schedule files, all as text, tagged by ``feed_table``.
 
-    Each file is parsed once, by one task.  CSV is read by header (columns
+    Each file is parsed once, by one task, in blocks of bounded size.  CSV is read by header (columns
     matched by exact name, any order; extra ones ignored, missing ones null): a
     byte-order mark is skipped, quoted fields may hold commas, line breaks and
     doubled quotes, text is kept exactly and an empty field is null.
     """
     ship_package(landed.sparkSession)
     names = [f"{t}.txt" for t in (tables or list(FEED_TABLES))]
-    files = landed.where(F.col("file_name").isin(names)).select("region", "ingest_date", "file_name", "content")
+    files = landed.where(F.col("file_name").isin(names)).select(
+        "region", "ingest_date", "archive_path", "file_name", "content"
+    )
     return files.mapInPandas(_parse_files, PARSED_SCHEMA)
 
 
-def feed_table(parsed: DataFrame, table: str) -> DataFrame:
-    """One typed table from parsed feed rows.
+def feed_table(parsed: DataFrame, table: str, keep: tuple[str, ...] = ("region", "ingest_date")) -> DataFrame:
+    """One typed table from parsed feed rows, behind the columns in ``keep`` (archive_path is another).
 
     Integer and double columns are read after trimming blanks, null when
     unreadable; text columns are kept exactly.
@@ -341,7 +340,7 @@ def feed_table(parsed: DataFrame, table: str) -> DataFrame:
         (F.col(c) if t == "string" else F.trim(F.col(c)).try_cast(t)).alias(c)
         for c, t in FEED_TABLES[table]
     ]
-    return parsed.where(F.col("feed_table") == table).select("region", "ingest_date", *typed)
+    return parsed.where(F.col("feed_table") == table).select(*keep, *typed)
 
 
 def read_feed_table(landed: DataFrame, table: str) -> DataFrame:
