@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_128_digest
 
-from ridelake.llm.common import span_hashes, text_bytes, window_hashes, with_blocks, word_spans
+from ridelake.llm.common import MULTIPLIER, mixed, text_bytes, window_hashes, with_blocks, word_spans
 from ridelake.session import ship_package
 
 #: Latin-1 characters that stand for one word in an automaton.  Words that share them
@@ -34,6 +35,30 @@ from ridelake.session import ship_package
 _CODE = 3
 
 
+#: Words up to this size are compared byte for byte, longer ones by a 128-bit hash.
+_EXACT = 15
+
+
+def word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of each word.
+
+    A word of up to 15 bytes is taken whole, with its length, as a 128-bit number; a longer
+    one is represented by its XXH3 hash.  Memory depends on the number of words only.
+    """
+    octets, lengths = np.frombuffer(data, np.uint8), ends - starts
+    halves = [np.zeros(len(starts), np.uint64), lengths.astype(np.uint64) << np.uint64(56)]
+    for i in range(int(min(lengths.max(initial=0), _EXACT))):
+        present = np.flatnonzero(lengths > i)
+        halves[i // 8][present] |= octets[starts[present] + i].astype(np.uint64) << np.uint64(i % 8 * 8)
+    long = np.flatnonzero(lengths > _EXACT)
+    if len(long):
+        spans = zip(starts[long].tolist(), ends[long].tolist(), strict=True)
+        digests = np.frombuffer(b"".join([xxh3_128_digest(data[a:b]) for a, b in spans]), np.uint64)
+        halves[0][long], halves[1][long] = digests[::2], digests[1::2]
+    low, high = halves
+    return mixed(mixed(low) + high * MULTIPLIER), mixed(mixed(high ^ MULTIPLIER) * MULTIPLIER + low)
+
+
 class _Block:
     """The words of a block's documents in one sequence, in document order."""
 
@@ -46,8 +71,10 @@ class _Block:
         self.texts = [texts[i] for i in order]
         data = b"\n".join(self.texts)
         starts, ends = word_spans(data)
-        self.hashes = span_hashes(data, starts, ends)
+        self.hashes, others = word_hashes(data, starts, ends)
+        #: Windows are the same if both of their hashes are.
         self.windows = window_hashes(self.hashes, window)
+        self.checks = window_hashes(others, window)
         #: Index of the first word of each document, and of the one after its last.
         offsets = np.cumsum([0] + [len(text) + 1 for text in self.texts])
         self.bounds = np.searchsorted(starts, offsets)
@@ -106,7 +133,12 @@ def _repeated_candidates(key: tuple, docs: pa.Table, phrases: pa.Table, window:
     values, first = np.unique(block.windows[starts], return_index=True)
     owner = block.rows.field("doc_id").take(pa.array(block.document[starts[first]]))
     return pa.table(
-        {"block": pa.repeat(key[0], len(values)), "value": values.view(np.int64), "doc_id": owner.cast(pa.int64())}
+        {
+            "block": pa.repeat(key[0], len(values)),
+            "value": values.view(np.int64),
+            "check": block.checks[starts[first]].view(np.int64),
+            "doc_id": owner.cast(pa.int64()),
+        }
     )
 
 
@@ -114,10 +146,11 @@ def _strip(docs: pa.Table, earlier: pa.Table, window: int) -> pa.Table:
     """The block's documents without the words that repeated windows cover."""
     block = _Block(docs, window)
     starts = np.flatnonzero(block.whole)
-    values = block.windows[starts]
-    repeated = np.ones(len(values), bool)
-    repeated[np.unique(values, return_index=True)[1]] = False
-    repeated |= np.isin(values, earlier.column("value").to_numpy().view(np.uint64))
+    values, checks = block.windows[starts], block.checks[starts]
+    _, first, where = np.unique(values, return_index=True, return_inverse=True)
+    repeated = (checks == checks[first[where]]) & (first[where] < np.arange(len(values)))
+    known = [earlier.column(name).to_numpy().view(np.uint64) for name in ("value", "check")]
+    repeated |= np.isin(values, known[0]) & np.isin(checks, known[1])
     cover = np.zeros(len(block.hashes) + 1, np.int64)
     np.add.at(cover, starts[repeated], 1)
     np.add.at(cover, starts[repeated] + window, -1)
@@ -177,14 +210,14 @@ def strip_repeated_passages(
         .cogroup(recurring.groupBy("block"))
         .applyInArrow(
             lambda key, table, phrases: _repeated_candidates(key, table, phrases, window, phrase),
-            "block bigint, value bigint, doc_id bigint",
+            "block bigint, value bigint, check bigint, doc_id bigint",
         )
     )
     rank = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     earlier = (
-        candidates.withColumn("first", F.min(rank).over(Window.partitionBy("value")))
+        candidates.withColumn("first", F.min(rank).over(Window.partitionBy("value", "check")))
         .where(F.col("first") < rank)
-        .select("block", "value")
+        .select("block", "value", "check")
     )
     result = T.StructType(
         [
