@@ -29,7 +29,9 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from tokenizers import Regex, Tokenizer
 from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import Split
 
 from ridelake.llm.common import text_slices
 from ridelake.session import ship_package
@@ -43,6 +45,9 @@ _COUNTED = 1 << 24
 #: Distinct parts between white space, and their token ids, that a worker remembers before it starts afresh.
 _REMEMBERED = 1 << 21
 
+#: Characters below this one, Latin letters and signs, are the same in all Unicode versions.
+_SETTLED = "\u0250"
+
 _MARKS = frozenset(".,;:!?|")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -82,6 +87,9 @@ class WordTokenizer:
         self._pieces = regex.compile(split["pattern"]["Regex"])
         self._specials = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self._characters = _byte_characters()
+        # The tokenizer library's own rules, for characters on which Unicode tables differ.
+        self._normalizer = Tokenizer.from_str(definition).normalizer
+        self._splitter = Split(Regex(split["pattern"]["Regex"]), split["behavior"].lower(), split["invert"])
 
     def __reduce__(self):
         return load_tokenizer, (self.definition,)
@@ -101,9 +109,9 @@ class WordTokenizer:
         return found + self._words(text[at:])
 
     def _words(self, text: str) -> list[str]:
-        # Lower-casing goes letter by letter, so a final sigma is like any other.
-        plain = text if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self._pieces.findall(plain.lower())
+        if text.isascii() or max(text) < _SETTLED:
+            return self._pieces.findall(unicodedata.normalize("NFC", text).lower())
+        return [word for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))]
 
     def merge(self, word: str) -> list[int]:
         """Token ids of one word, merged pair by pair in the order of the vocabulary's ranks."""
