@@ -10,7 +10,6 @@ shortest code wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 from ridelake.llm.common import text_bytes
 from ridelake.session import ship_package
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 #: Bytes coded at once.
 _SLICE = 1 << 20
 
@@ -186,7 +183,7 @@ def identify_languages(
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch.column("text"))
-            lettered = [bool(names) and bool(_LETTER.search(text.decode("utf-8", "replace"))) for text in texts]
+            lettered = [bool(names) and any(map(str.isalpha, text.decode("utf-8", "ignore"))) for text in texts]
             langs, scores = ["und"] * len(texts), np.zeros(len(texts))
             if any(lettered):
                 bits = code_lengths(texts, model.value, order)

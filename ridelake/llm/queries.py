@@ -60,7 +60,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def robust_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts, base rules and outlier verdict of every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
-    return outlier_rules.judge_documents(docs).drop("text", "lang", "source")
+    judged = outlier_rules.judge_documents(docs).drop("text", "lang", "source")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
 def _remainder(modulus: int) -> Column:
