@@ -1,48 +1,60 @@
 """The keyed latest-version trip table, merged batch by batch.
 
-Each merge publishes one new version holding both the trip rows and the
-positions of every message merged so far, so the table and its record of
-applied messages always change together, atomically.  Re-merging a batch
-finds all of its messages applied and leaves the table as it was.
+Trips lie in buckets by a hash of their id, and a merge rewrites only the buckets that its batch
+touches.  The positions of the merged messages are added to a second table in the same commit, so
+merging a batch again finds all of its messages applied and leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ridelake.operators.messages import POSITION_COLUMNS, TRIP_STATE_COLUMNS, merge_trip_state
-from ridelake.sources.tables import commit_table, current_location, read_table
-
-POSITIONS_SCHEMA = "msg_partition int, msg_offset bigint"
-
-
-def _current(spark: SparkSession, table_root: str, schema) -> tuple[DataFrame | None, DataFrame | None]:
-    location = current_location(spark, table_root)
-    if location is None:
-        return None, None
-    return read_table(spark, f"{location}/trips", schema), read_table(spark, f"{location}/applied", POSITIONS_SCHEMA)
-
-
-def merge_batch(batch: DataFrame, table_root: str) -> str:
-    """Merge one batch of raw messages into the table at ``table_root``; return the new version."""
-    spark = batch.sparkSession
-    from ridelake.operators.messages import trip_latest_state
-
-    schema = trip_latest_state(batch.limit(0)).schema
-    state, applied = _current(spark, table_root, schema)
-    merged, positions = merge_trip_state(state, applied, batch)
-    location = f"{table_root.rstrip('/')}/_versions/{time.time_ns():020d}-{uuid.uuid4().hex}"
-    merged.write.parquet(f"{location}/trips")
-    positions.select(*POSITION_COLUMNS).write.parquet(f"{location}/applied")
-    commit_table(spark, table_root, location)
-    return location
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridelake.operators.messages import (
+    POSITION_COLUMNS,
+    TRIP_STATE_COLUMNS,
+    latest_versions,
+    trip_latest_state,
+)
+from ridelake.sources.store import LakeStore
+
+TRIPS, APPLIED, BUCKETS = "trips", "applied", "buckets"
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def merge_batch(batch: DataFrame, table_root: str, buckets: int = 32) -> None:
+    """Merge one batch of raw messages into the table at ``table_root``.
+
+    The first merge sets the number of buckets; choose it so that one holds a few hundred
+    megabytes.
+    """
+    store = LakeStore(batch.sparkSession, table_root)
+    change = store.change()
+    buckets = store.note(BUCKETS) or buckets
+    change.note(BUCKETS, buckets)
+    if change.has(APPLIED):
+        # The bounds let the scan of applied positions skip most row groups.
+        low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        applied = change.read(APPLIED).where(F.col("msg_offset").between(low, high))
+        batch = batch.join(applied, POSITION_COLUMNS, "left_anti")
+    delta = trip_latest_state(batch).select("*", _bucket(buckets)).checkpoint()
+    touched = [row["bucket"] for row in delta.select("bucket").distinct().collect()]
+    if change.has(TRIPS):
+        known = change.read(TRIPS).where(F.col("bucket").isin(touched)).select(delta.columns)
+        merged = latest_versions(known.union(delta)).select("*", _bucket(buckets))
+        change.rewrite(TRIPS, change.partitions(TRIPS, "bucket", touched), merged.repartition("bucket"))
+    else:
+        change.replace(TRIPS, delta.repartition("bucket"), ["bucket"])
+    change.append(APPLIED, batch.select(*POSITION_COLUMNS).sort(*POSITION_COLUMNS))
+    change.commit()
+    store.remove_superseded()
 
 
 def read_trips(spark: SparkSession, table_root: str, schema) -> DataFrame:
-    state, _ = _current(spark, table_root, schema)
-    if state is None:
+    store = LakeStore(spark, table_root)
+    if TRIPS not in store.tables():
         return spark.createDataFrame([], schema)
-    return state.select(*TRIP_STATE_COLUMNS)
+    return store.read(TRIPS).select(*TRIP_STATE_COLUMNS)

@@ -8,9 +8,7 @@ Every regular file is listed, including empty files and names starting with
 read.
 
 Roots are folders of a file system mounted on every executor (``file:`` or
-plain paths), such as a shared volume. Other roots (object stores such as
-``s3a://``) are listed page by page through their Hadoop file system, empty and hidden files
-included.
+plain paths), such as a shared volume, or object stores such as ``s3a://``.
 """
 
 from __future__ import annotations
@@ -19,10 +17,11 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridelake.session import new_run_folder, ship_package
+from ridelake.session import ship_package
 
 INVENTORY_SCHEMA = "path string, size bigint, last_modified timestamp"
 
@@ -92,28 +91,53 @@ def _is_local(root: str) -> bool:
     return "://" not in root or root.startswith("file:")
 
 
-def object_store_inventory(spark: SparkSession, root: str, page: int = 100_000) -> DataFrame:
+def _store_folder(fs: pafs.FileSystem, folder: str) -> list[pafs.FileInfo]:
+    return fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+
+
+def _walk_store(seeds: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All files below the given prefixes; one folder's entries are held at a time."""
+    for batch in seeds:
+        for root, prefix in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            fs, base = pafs.FileSystem.from_uri(root)
+            waiting = [prefix]
+            while waiting:
+                entries = _store_folder(fs, waiting.pop())
+                waiting += [e.path for e in entries if e.type == pafs.FileType.Directory]
+                yield _listed([e for e in entries if e.type == pafs.FileType.File], base)
+
+
+def _listed(files: list[pafs.FileInfo], base: str) -> pa.RecordBatch:
+    start = len(base.rstrip("/")) + 1
+    times = pa.array([file.mtime_ns // 1000 for file in files], pa.int64()).cast(pa.timestamp("us", "UTC"))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([file.path[start:] for file in files], pa.string()), pa.array([file.size for file in files], pa.int64()), times],
+        ["path", "size", "last_modified"],
+    )
+
+
+def object_store_inventory(spark: SparkSession, root: str, prefixes: int = 1000) -> DataFrame:
     """Every file under an object-store root, empty and hidden ones included.
 
-    Stores list their keys page by page.  Each ``page`` of entries is added to a table in
-    the shared folder, so a long listing never stays in memory.
+    The driver lists folders from the top, level by level, until it has ``prefixes`` of them
+    (or no more); Spark tasks list what lies below.  Stores are read by Arrow's file systems
+    (``s3:``, ``gs:``, ``hdfs:`` and others), which find credentials where the provider's own
+    tools do.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    base = fs.makeQualified(path).toString().rstrip("/") + "/"
-    entries, schema = fs.listFiles(path, True), "path string, size bigint, modified bigint"
-    target, rows, more = new_run_folder(spark, "listing"), [], True
-    while more:
-        more = entries.hasNext()
-        if more:
-            entry = entries.next()
-            rows.append((entry.getPath().toString()[len(base) :], entry.getLen(), entry.getModificationTime()))
-        if len(rows) >= page or not more:
-            spark.createDataFrame(rows, schema).write.mode("append").parquet(target)
-            rows = []
-    listed = spark.read.schema(schema).parquet(target)
-    return listed.select("path", "size", F.timestamp_millis("modified").alias("last_modified"))
+    ship_package(spark)
+    root = root.replace("s3a://", "s3://", 1)
+    fs, base = pafs.FileSystem.from_uri(root)
+    top: list[pafs.FileInfo] = []
+    folders = [base]
+    while folders and len(folders) < prefixes:
+        entries = [entry for folder in folders for entry in _store_folder(fs, folder)]
+        top += [entry for entry in entries if entry.type == pafs.FileType.File]
+        folders = [entry.path for entry in entries if entry.type == pafs.FileType.Directory]
+    found = spark.createDataFrame(pa.Table.from_batches([_listed(top, base)])).select("path", "size", "last_modified")
+    if folders:
+        seeds = spark.createDataFrame([(root, folder) for folder in folders], "root string, prefix string")
+        found = found.union(seeds.repartition(len(folders)).mapInArrow(_walk_store, INVENTORY_SCHEMA))
+    return found
 
 
 def file_inventory(spark: SparkSession, roots: list[str], tasks: int | None = None, max_depth: int = 3) -> DataFrame:

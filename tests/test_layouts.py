@@ -86,7 +86,7 @@ def test_times_without_date_or_offset_are_null(spark):
 
 def test_an_unclosed_quote_is_one_long_field():
     content = b'stop_id,stop_name\na,"' + b"x" * 200_000
-    assert feeds._csv_rows(content, ["stop_id"]) == [["a"]]
+    assert next(feeds.csv_blocks(content, ["stop_id"])) == [["a"]]
 
 
 def test_dates_are_compared_as_dates(spark):
@@ -101,7 +101,7 @@ def test_object_listing_has_empty_and_hidden_files(spark, tmp_path):
     for name in ("a/x.txt", "a/_hidden", ".dot", "empty"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("" if name == "empty" else "x")
-    got = {r["path"] for r in object_store_inventory(spark, f"file://{tmp_path}", page=3).collect()}
+    got = {r["path"] for r in object_store_inventory(spark, f"file://{tmp_path}", prefixes=3).collect()}
     assert {"a/x.txt", "a/_hidden", ".dot", "empty"} <= got
 
 

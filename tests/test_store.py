@@ -26,7 +26,7 @@ def _files(root) -> dict[str, float]:
     return found
 
 
-def test_a_change_is_seen_whole_or_not_at_all(spark, tmp_path):
+def test_a_change_is_seen_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     store = LakeStore(spark, str(tmp_path))
     first = store.change()
     first.replace("a", spark.range(3))
@@ -44,8 +44,11 @@ def test_a_change_is_seen_whole_or_not_at_all(spark, tmp_path):
     third.replace("a", spark.range(9))
     with pytest.raises(RuntimeError):
         third.commit()
-    # Another session's files stay; the one that wrote them may delete them.
-    assert len(later.remove_superseded()) == 1 and store.remove_superseded() == []
+    # Only the run that wrote a file may delete it.
+    with monkeypatch.context() as another_run:
+        another_run.setattr("ridelake.sources.store._MADE", set())
+        assert len(later.remove_superseded()) == 1
+    assert store.remove_superseded() == []
     assert store.read("b").count() == 1
 
 
@@ -194,6 +197,20 @@ def test_a_stopped_run_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, s
     assert LakeStore(spark, str(tmp_path)).read("bronze_trips").select("trip_id").distinct().count() == 33
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, tmp_path):
+    from ridelake.plans.trip_state import merge_batch
+
+    merge_batch(_log(spark, [_message(i, WEEKS[0]) for i in range(200)]), str(tmp_path), buckets=8)
+    before = _files(tmp_path / "trips")
+    newer = _log(spark, [_message(300, WEEKS[1], trip_id="t0-7", fare=1.5)])
+    for _ in range(2):
+        merge_batch(newer, str(tmp_path))
+        after = _files(tmp_path / "trips")
+        assert len(before) == 8 and len(set(before.items()) & set(after.items())) == 7
+    trips = {r["trip_id"]: r for r in LakeStore(spark, str(tmp_path)).read("trips").collect()}
+    assert len(trips) == 200 and (trips["t0-7"]["versions"], trips["t0-7"]["fare"]) == (2, 1.5)
+
+
 @pytest.fixture
 def lasting(spark, tmp_path):
     """A store setting, and a small lake whose tables the test may replace."""
