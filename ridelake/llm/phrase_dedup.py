@@ -72,9 +72,9 @@ class _Block:
         data = b"\n".join(self.texts)
         starts, ends = word_spans(data)
         self.hashes, others = word_hashes(data, starts, ends)
-        #: Windows are the same if both of their hashes are.
+        #: Windows are the same if both of their hashes, 96 bits together, are.
         self.windows = window_hashes(self.hashes, window)
-        self.checks = window_hashes(others, window)
+        self.checks = (window_hashes(others, window) >> np.uint64(32)).astype(np.uint32)
         #: Index of the first word of each document, and of the one after its last.
         offsets = np.cumsum([0] + [len(text) + 1 for text in self.texts])
         self.bounds = np.searchsorted(starts, offsets)
@@ -136,7 +136,7 @@ def _repeated_candidates(key: tuple, docs: pa.Table, phrases: pa.Table, window:
         {
             "block": pa.repeat(key[0], len(values)),
             "value": values.view(np.int64),
-            "check": block.checks[starts[first]].view(np.int64),
+            "check": block.checks[starts[first]].view(np.int32),
             "doc_id": owner.cast(pa.int64()),
         }
     )
@@ -149,8 +149,11 @@ def _strip(docs: pa.Table, earlier: pa.Table, window: int) -> pa.Table:
     values, checks = block.windows[starts], block.checks[starts]
     _, first, where = np.unique(values, return_index=True, return_inverse=True)
     repeated = (checks == checks[first[where]]) & (first[where] < np.arange(len(values)))
-    known = [earlier.column(name).to_numpy().view(np.uint64) for name in ("value", "check")]
-    repeated |= np.isin(values, known[0]) & np.isin(checks, known[1])
+    known = earlier.column("value").to_numpy().view(np.uint64), earlier.column("check").to_numpy().view(np.uint32)
+    if len(known[0]):
+        order = np.argsort(known[0])
+        at = order[np.minimum(np.searchsorted(known[0], values, sorter=order), len(order) - 1)]
+        repeated |= (known[0][at] == values) & (known[1][at] == checks)
     cover = np.zeros(len(block.hashes) + 1, np.int64)
     np.add.at(cover, starts[repeated], 1)
     np.add.at(cover, starts[repeated] + window, -1)
@@ -210,7 +213,7 @@ def strip_repeated_passages(
         .cogroup(recurring.groupBy("block"))
         .applyInArrow(
             lambda key, table, phrases: _repeated_candidates(key, table, phrases, window, phrase),
-            "block bigint, value bigint, check bigint, doc_id bigint",
+            "block bigint, value bigint, check int, doc_id bigint",
         )
     )
     rank = F.coalesce("doc_id", F.lit((1 << 63) - 1))
