@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -248,13 +248,33 @@ def trip_duration_model(trips: DataFrame, max_iter: int = 40, max_depth: int = 5
     )
 
 
+def with_rider_history(trips: DataFrame) -> DataFrame:
+    """Adds the rider's training trips of earlier UTC days, and how many were canceled.
+
+    ``trips`` has rider_id, ts, label (1 if canceled) and held_out.  Columns added: prior_trips and
+    prior_cancels, both 0 without a rider or a history.  Only one row per rider and day is ordered.
+    """
+    known = ~F.col("held_out")
+    earlier = Window.partitionBy("rider_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        trips.where(F.col("rider_id").isNotNull())
+        .groupBy("rider_id", F.to_date("ts").alias("day"))
+        .agg(F.count_if(known).alias("n"), F.sum(F.when(known, F.col("label")).otherwise(0.0)).alias("cancels"))
+        .select("rider_id", "day", F.sum("n").over(earlier).alias("n"), F.sum("cancels").over(earlier).alias("cancels"))
+    )
+    joined = trips.withColumn("day", F.to_date("ts")).join(days, ["rider_id", "day"], "left")
+    return joined.select(
+        *trips.columns,
+        F.coalesce("n", F.lit(0)).alias("prior_trips"),
+        F.coalesce("cancels", F.lit(0.0)).alias("prior_cancels"),
+    )
+
+
 def cancellation_risk_model(trips: DataFrame, reg: float = 0.01) -> DataFrame:
     """Logistic model of the chance a trip is canceled, scored on held-out trips.
 
-    Features: market, hour of day, distance and the rider's history in the
-    training split (trips and cancellations, the trip itself left out).  The
-    history is a ``groupBy`` over riders joined back, so a very active rider
-    is combined map-side rather than ordered in one task.
+    Features: market, hour of day, distance and the rider's trips and
+    cancellations on earlier days, as far as they are in the training split.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -270,17 +290,7 @@ def cancellation_risk_model(trips: DataFrame, reg: float = 0.01) -> DataFrame:
         status.isin(CANCELED, "cancelled").cast("double").alias("label"),
     )
     data = _time_features(base).withColumn("held_out", holdout_flag())
-    history = (
-        data.where(~F.col("held_out") & F.col("rider_id").isNotNull())
-        .groupBy("rider_id")
-        .agg(F.count(F.lit(1)).alias("r_trips"), F.sum("label").alias("r_cancels"))
-    )
-    own = F.when(~F.col("held_out") & F.col("rider_id").isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0))
-    with_history = data.join(history, "rider_id", "left").select(
-        "*",
-        (F.coalesce("r_trips", F.lit(0)) - own).alias("prior_trips"),
-        (F.coalesce("r_cancels", F.lit(0.0)) - own * F.col("label")).alias("prior_cancels"),
-    )
+    with_history = with_rider_history(data)
     with_history = with_history.withColumn(
         "prior_cancel_rate", (F.col("prior_cancels") + 0.1) / (F.col("prior_trips") + 1.0)
     ).withColumn("log_prior_trips", F.log1p("prior_trips"))
