@@ -3,8 +3,8 @@
 Documents become sequences of equal length.  A keyed Feistel network permutes their
 numbers, and numbers that fall outside the range are permuted again until they fall
 inside (cycle walking), so every sequence gets its own slot among all of them without
-a sort or a table of random numbers.  Shards hold equal runs of slots.  A training job
-reads them one after another and, after a stop, goes on at any slot.
+a sort or a table of random numbers.  Shards hold equal runs of slots in records of equal
+size.  A training job reads them one after another and, after a stop, goes on at any slot.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.common import mixed, small
@@ -28,6 +28,14 @@ from ridelake.session import ship_package
 #: Split pattern that belongs to byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Bytes before the tokens of a record.
+HEADER = 17
+
+#: Most bytes of shards that one task writes.
+TASK_BYTES = 1 << 30
+
+SEQUENCE_SCHEMA = "slot bigint, doc_id bigint, part int, n_tokens int, tokens binary, shard int"
+
 
 class SlotPermutation:
     """A permutation of 0 to size - 1 that is fixed by a key."""
@@ -108,17 +116,35 @@ def token_sequences(docs: DataFrame, ranks: str, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id bigint, part int, n_tokens int, tokens binary")
 
 
+def record_place(slot: int, length: int = 1024, shard_sequences: int = 8192) -> tuple[int, int]:
+    """Where a slot's record stands: its shard, and the first byte of its tokens in the shard's file."""
+    return slot // shard_sequences, slot % shard_sequences * _stride(length) + HEADER
+
+
+def _stride(length: int) -> int:
+    """Bytes of a record: header, tokens and a line feed."""
+    return HEADER + 2 * length + 1
+
+
+def _number(value: str, size: int) -> Column:
+    """A whole number as ``size`` bytes, most significant first."""
+    return F.unhex(F.lpad(F.hex(F.coalesce(value, F.lit(0)).cast("bigint")), 2 * size, "0"))
+
+
 def write_training_order(
     docs: DataFrame, ranks: str, path: str, key: int = 1, length: int = 1024, shard_sequences: int = 8192
 ) -> DataFrame:
     """Write all sequences of ``docs`` in training order and return them as a table.
 
     ``ranks`` is the content of a byte-level rank file of at most 65,535 tokens.  ``path``
-    must not exist yet.  Its folder ``shards`` gets one folder per shard, with one Parquet
-    file whose rows are the shard's slots in order: slot ``s`` is row
-    ``s % shard_sequences`` of shard ``s // shard_sequences``.  Columns are slot, doc_id,
-    part, n_tokens, tokens and shard; other columns of ``docs`` are ignored.  Repeated rows
-    are separate sequences, and null and empty texts give none.
+    must not exist yet.  Its folder ``shards`` gets one folder per shard, ``shard=0`` and so
+    on, with one plain file: the shard's slots in order, each a record of the same size, so
+    a reader finds any slot by arithmetic (``record_place``).  A record is 17 bytes of
+    header, ``length`` little-endian 16-bit ids and a line feed.  The header holds 1 if the
+    document has an id, the id (8 bytes), the part and the number of tokens (4 bytes each).
+
+    The table's columns are those of ``read_shards``; other columns of ``docs`` are ignored.
+    Repeated rows are separate sequences, and null and empty texts give none.
 
     Texts are encoded once, into the folder ``encoded``.  A sequence's number is its row in
     its file there plus the rows of the files before, so numbers are dense without a sort.
@@ -140,14 +166,46 @@ def write_training_order(
         return pd.Series(order.slots(numbers.to_numpy()))
 
     placed = encoded.join(small(before), "file").withColumn("slot", slot(F.col("before") + F.col("row")))
-    table = placed.select(
-        F.expr(f"int(slot div {shard_sequences})").alias("shard"), "slot", "doc_id", "part", "n_tokens", "tokens"
-    )
     shards = max(1, math.ceil(firsts[-1] / shard_sequences))
-    ordered = table.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").option("compression", "zstd").parquet(f"{path}/shards")
-    columns = "slot bigint, doc_id bigint, part int, n_tokens int, tokens binary, shard int"
-    return spark.read.schema(columns).parquet(f"{path}/shards")
+    # A task writes a run of shards: few enough to keep all cores busy, and at most about 1 GB.
+    run = max(1, min(TASK_BYTES // (shard_sequences * _stride(length)), shards // spark.sparkContext.defaultParallelism))
+    known = F.when(F.col("doc_id").isNull(), F.lit(b"\0")).otherwise(F.lit(b"\1"))
+    record = F.concat(known, _number("doc_id", 8), _number("part", 4), _number("n_tokens", 4), "tokens")
+    (
+        placed.withColumn("shard", F.expr(f"int(slot div {shard_sequences})"))
+        .repartitionById(math.ceil(shards / run), F.expr(f"int(shard div {run})"))
+        .sortWithinPartitions("shard", "slot")
+        # The text writer puts the bytes down as they are, with a line feed behind each record.
+        .select("shard", record.cast("string").alias("record"))
+        .write.partitionBy("shard")
+        .option("compression", "none")
+        .text(f"{path}/shards")
+    )
+    return read_shards(spark, path, length, shard_sequences)
+
+
+def read_shards(spark: SparkSession, path: str, length: int = 1024, shard_sequences: int = 8192) -> DataFrame:
+    """The sequences that ``write_training_order`` left in ``path``: (slot, doc_id, part, n_tokens, tokens, shard)."""
+    files = spark.read.format("binaryFile").load(f"{path}/shards")
+    if "shard" not in files.columns:
+        return spark.createDataFrame([], SEQUENCE_SCHEMA)
+    stride = _stride(length)
+    at = F.explode(F.expr(f"sequence(0, int(length div {stride}) - 1)")).alias("at")
+
+    def piece(start: int, size: int) -> Column:
+        return F.substring("content", F.col("at") * stride + start + 1, F.lit(size))
+
+    def number(start: int, size: int) -> Column:
+        return F.conv(F.hex(piece(start, size)), 16, -10)
+
+    return files.select("shard", "content", at).select(
+        (F.col("shard").cast("bigint") * shard_sequences + F.col("at")).alias("slot"),
+        F.when(piece(0, 1) == F.lit(b"\1"), number(1, 8).cast("bigint")).alias("doc_id"),
+        number(9, 4).cast("int").alias("part"),
+        number(13, 4).cast("int").alias("n_tokens"),
+        piece(HEADER, 2 * length).alias("tokens"),
+        "shard",
+    )
 
 
 def from_slot(table: DataFrame, slot: int, shard_sequences: int = 8192) -> DataFrame:

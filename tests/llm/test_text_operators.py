@@ -127,6 +127,19 @@ def test_training_order_round_trip(docs, tmp_path):
     encoding = training_order.load_encoding(ranks)
     assert encoding.decode(ids[ids < encoding.n_vocab].tolist()) == _texts()[3]
     assert training_order.from_slot(table, 20, 16).count() == len(rows) - 20
+    assert {r["doc_id"] for r in rows} == {r["doc_id"] for r in docs.where("text <> ''").collect()}
+    for row in rows:
+        shard, place = training_order.record_place(row["slot"], 64, 16)
+        (file,) = (tmp_path / "order" / "shards" / f"shard={shard}").glob("part-*")
+        with open(file, "rb") as records:
+            records.seek(place)
+            assert records.read(128) == bytes(row["tokens"])
+
+
+def test_training_order_of_no_text(docs, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="utf-8") as file:
+        table = training_order.write_training_order(docs.where("text IS NULL"), file.read(), str(tmp_path / "order"))
+    assert table.count() == 0 and table.columns == ["slot", "doc_id", "part", "n_tokens", "tokens", "shard"]
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 100, 4097])
