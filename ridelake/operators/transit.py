@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.columns import is_finite
+from ridelake.functions.columns import COMPLETED, clock_seconds, is_finite, status_is
 
 EARTH_RADIUS_M = 6_371_000
 
@@ -80,6 +80,12 @@ def latest_stops(stops: DataFrame) -> DataFrame:
     )
 
 
+def _stops_by_cell(known: DataFrame, grid: DistanceGrid) -> DataFrame:
+    """Each stop in every cell that can hold positions within reach of it."""
+    lat, lon = F.col("lat"), F.col("lon")
+    return known.select("region", "stop_id", lat.alias("stop_lat"), lon.alias("stop_lon"), F.inline(grid.near(lat, lon)))
+
+
 def stop_ride_demand(trips: DataFrame, stops: DataFrame, max_m: float = 400) -> DataFrame:
     """Rides that begin and end nearest to each transit stop: (region, stop_id, pickups, dropoffs, avg_pickup_m).
 
@@ -107,13 +113,7 @@ def stop_ride_demand(trips: DataFrame, stops: DataFrame, max_m: float = 400) ->
         .withColumn("row", grid.row(F.col("lat")))
         .withColumn("cell", grid.cell(F.col("row"), F.col("lon")))
     )
-    spread = known.select(
-        "region",
-        "stop_id",
-        F.col("lat").alias("stop_lat"),
-        F.col("lon").alias("stop_lon"),
-        F.inline(grid.near(F.col("lat"), F.col("lon"))),
-    )
+    spread = _stops_by_cell(known, grid)
     metres = distance_m(F.col("lat"), F.col("lon"), F.col("stop_lat"), F.col("stop_lon"))
     served = (
         points.join(spread, ["region", "row", "cell"])
@@ -137,6 +137,73 @@ def stop_ride_demand(trips: DataFrame, stops: DataFrame, max_m: float = 400) ->
     )
 
 
+def transit_alternatives(trips: DataFrame, stops: DataFrame, stop_times: DataFrame, max_m: float = 400) -> DataFrame:
+    """The fastest direct transit trip for each completed ride: (market, trip_id, ts, duration_sec, transit_sec).
+
+    ``stops`` and ``stop_times`` are the typed tables of landed feeds; each region's latest feed
+    with stops counts.  A transit trip serves a ride if it leaves a stop within ``max_m`` metres of
+    the pickup and later reaches one within ``max_m`` of the dropoff, on any day and at any time of
+    day.  transit_sec is null where none does.  Rides outside the regions, or with a position that is
+    not on the globe, are left out; repeated rows stay.
+
+    Rides with equal ends are looked up once, and so is every pair of stops that rides ask for.
+    """
+    grid = DistanceGrid(max_m)
+    latest = stops.groupBy("region").agg(F.max("ingest_date").alias("ingest_date")).where("region IS NOT NULL")
+    ends = ["pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon"]
+    on_globe = valid_position(F.col(ends[0]), F.col(ends[1])) & valid_position(F.col(ends[2]), F.col(ends[3]))
+    rides = (
+        trips.where(status_is("status", COMPLETED) & on_globe)
+        .select(F.col("market").alias("region"), "trip_id", "ts", "duration_sec", *ends)
+        .join(latest, "region", "left_semi")
+    )
+    asked = rides.select("region", *ends).distinct()
+    by_cell = _stops_by_cell(latest_stops(stops), grid)
+
+    def near(rows: DataFrame, end: str) -> DataFrame:
+        """``rows`` with each stop near one end of the ride."""
+        lat, lon = F.col(f"{end}_lat"), F.col(f"{end}_lon")
+        placed = rows.withColumn("row", grid.row(lat)).withColumn("cell", grid.cell(F.col("row"), lon))
+        met = placed.join(by_cell, ["region", "row", "cell"])
+        met = met.where(distance_m(lat, lon, F.col("stop_lat"), F.col("stop_lon")) <= max_m)
+        return met.select(*rows.columns, F.col("stop_id").alias(f"{end}_stop"))
+
+    pair = ["region", "pickup_stop", "dropoff_stop"]
+    served = near(near(asked, "pickup"), "dropoff")
+    calls = (
+        stop_times.join(latest, ["region", "ingest_date"])
+        .where("trip_id IS NOT NULL AND stop_id IS NOT NULL AND stop_sequence IS NOT NULL")
+        .select("region", F.col("trip_id").alias("run"), "stop_id", "stop_sequence", "departure_time", "arrival_time")
+    )
+    leaves = calls.select(
+        "region",
+        "run",
+        F.col("stop_id").alias("pickup_stop"),
+        F.col("stop_sequence").alias("from_sequence"),
+        clock_seconds("departure_time").alias("leaves"),
+    ).distinct()
+    reaches = calls.select(
+        "region",
+        "run",
+        F.col("stop_id").alias("dropoff_stop"),
+        F.col("stop_sequence").alias("to_sequence"),
+        clock_seconds("arrival_time").alias("reaches"),
+    ).distinct()
+    direct = (
+        served.select(*pair)
+        .distinct()
+        .join(leaves, ["region", "pickup_stop"])
+        .join(reaches, ["region", "run", "dropoff_stop"])
+        .where("to_sequence > from_sequence AND reaches >= leaves")
+        .groupBy(*pair)
+        .agg(F.min(F.col("reaches") - F.col("leaves")).alias("seconds"))
+    )
+    fastest = served.join(direct, pair).groupBy("region", *ends).agg(F.min("seconds").alias("transit_sec"))
+    return rides.join(fastest, ["region", *ends], "left").select(
+        F.col("region").alias("market"), "trip_id", "ts", "duration_sec", F.col("transit_sec").cast("int").alias("transit_sec")
+    )
+
+
 def feed_changes(members: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Stops, routes and trips that each feed adds, removes or changes: (region, archive_path, entity, id, change).
 

@@ -27,6 +27,7 @@ from ridelake.operators import (
     feeds,
     forecast,
     freshness,
+    growth,
     marts,
     messages,
     models,
@@ -57,6 +58,7 @@ RUN_TS = dt.datetime(2025, 9, 29, 0, 0, 0, tzinfo=dt.timezone.utc)
 BRONZE_SUITE_NAME = "bronze_trips"
 RUN_DATES = [dt.date(2025, 9, 7) + dt.timedelta(days=7 * i) for i in range(5)]
 FORECAST_FROM = dt.date(2025, 9, 22)
+ALERTS_UNTIL = dt.date(2025, 9, 29)
 LATE_SECONDS = 3600
 # Watched storage prefixes: the bronze, silver and gold tables, landed feeds,
 # the ingest checkpoint, and an archive prefix that holds no objects.
@@ -569,6 +571,12 @@ def transit_stop_ride_demand(spark: SparkSession, lake_dir: str) -> DataFrame:
     return transit.stop_ride_demand(_bronze(spark, lake_dir), stops)
 
 
+def ride_transit_alternatives(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The fastest direct transit trip between stops near the ends of each completed ride."""
+    _, tables = _feed_tables(spark, lake_dir)
+    return transit.transit_alternatives(_bronze(spark, lake_dir), tables["stops"], tables["stop_times"])
+
+
 def feed_change_log(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Stops, routes and trips that each downloaded feed adds, removes or changes."""
     shared_root(spark)
@@ -584,6 +592,16 @@ def driver_shifts(spark: SparkSession, lake_dir: str) -> DataFrame:
     return shifts.driver_shifts(_bronze(spark, lake_dir))
 
 
+def rider_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per market and week of riders' first trips, how many ride again in each later week."""
+    return growth.rider_retention(_bronze(spark, lake_dir))
+
+
+def market_volume_alerts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Hours in which a market's trips fell far below their usual level."""
+    return growth.volume_alerts(_bronze(spark, lake_dir), ALERTS_UNTIL)
+
+
 def _forecast_store(spark: SparkSession, lake_dir: str) -> LakeStore:
     """Write next week's forecast and, where trips are known already, its errors; return their store."""
     bronze = _bronze(spark, lake_dir)
