@@ -35,7 +35,7 @@ from ridelake.operators import (
     shifts,
     transit,
 )
-from ridelake.plans import cycles, gold_merge, quality_runs, trip_state
+from ridelake.plans import cycles, gold_merge, quality_runs, repair, trip_state
 from ridelake.plans.backfill import backfill_from_replay
 from ridelake.plans.refresh import GOLD, SILVER, refresh_marts, replace_marts
 from ridelake.plans.watch import run_watch
@@ -274,6 +274,13 @@ def unparseable_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
     return read_table(spark, location, listed.schema).drop("key", "value")
 
 
+def message_salvage(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Trips found inside messages that could not be read, moved to bronze."""
+    store = LakeStore(spark, job_folder(spark, lake_dir, "message_salvage"))
+    repair.load_log(store, _messages(spark, lake_dir))
+    return repair.salvage_trips(store)
+
+
 def duplicate_deliveries(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Messages delivered more than once: identical key and payload bytes."""
     return messages.duplicate_deliveries(_messages(spark, lake_dir))
