@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from ridelake.llm.common import written
+from ridelake.llm.common import small, written
 from ridelake.session import ship_package
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,17 +55,10 @@ def longest_rule(rules: dict[str, str]) -> Column:
     return fits
 
 
-def _suffixes(host: str) -> tuple[str, str]:
-    """Last label of a host, and its last two."""
-    labels = host.split(".")
-    return labels[-1], ".".join(labels[-2:])
-
-
-def lexical_features(url: str, host: str, path: str, shares: dict[str, float], usual: float) -> list[float]:
-    """``FEATURES`` of one URL; ``shares`` has the share of blocked examples by suffix."""
+def lexical_features(url: str, host: str, path: str) -> list[float]:
+    """``FEATURES`` of one URL, without the last two."""
     size = max(len(url), 1)
     entropy = -sum(n / size * math.log2(n / size) for n in Counter(url).values())
-    suffix, domain = _suffixes(host)
     query = url.partition("#")[0].partition("?")[2]
     return [
         float(len(url)),
@@ -75,24 +68,66 @@ def lexical_features(url: str, host: str, path: str, shares: dict[str, float], u
         entropy,
         float(sum(map(bool, re.split("[&;]", query)))),
         float(host.count("-")),
-        shares.get(suffix, usual),
-        shares.get(domain, usual),
     ]
 
 
-def _with_features(urls: DataFrame, shares: dict[str, float], usual: float) -> DataFrame:
-    """``urls`` (row with url, host and path) with a vector of lexical features."""
+#: Ends of a host whose share of blocked examples is a feature: how many labels each has.
+_ENDS = {"suffix": 1, "domain": 2}
+
+
+def _host_end(labels: int) -> Column:
+    """The last labels of a host."""
+    return F.substring_index("host", ".", -labels)
+
+
+def _half() -> Column:
+    """One of two halves of all URLs; equal URLs share it."""
+    return F.pmod(F.xxhash64("url"), F.lit(2)) == 0
+
+
+def count_blocked(examples: DataFrame) -> DataFrame:
+    """Examples and blocked ones by end of host, in total and in the first half: (end, n, blocked, half_n, half_blocked)."""
+    ends = F.explode(F.array_distinct(F.array(*(_host_end(labels) for labels in _ENDS.values())))).alias("end")
+    label, first = F.col("label"), F.col("first")
+    return (
+        examples.select(ends, "label", _half().alias("first"))
+        .groupBy("end")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(label).alias("blocked"),
+            F.count_if(first).alias("half_n"),
+            F.sum(F.when(first, label).otherwise(0.0)).alias("half_blocked"),
+        )
+    )
+
+
+def _with_features(urls: DataFrame, counts: DataFrame, usual: float, fitting: bool = False) -> DataFrame:
+    """``urls`` (with url, host and path) with a vector of lexical features.
+
+    While ``fitting``, an example's shares come from the half of the examples it is not in, so
+    that they cannot give its own label away.
+    """
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = batch.column("row")
             parts = zip(*(row.field(name).to_pylist() for name in ("url", "host", "path")), strict=True)
-            values = [lexical_features(url or "", host, path, shares, usual) for url, host, path in parts]
+            values = [lexical_features(url or "", host, path) for url, host, path in parts]
             yield pa.RecordBatch.from_arrays([row, pa.array(values, pa.list_(pa.float64()))], ["row", "values"])
 
     rows = urls.select(F.struct(*urls.columns).alias("row"))
     schema = StructType([*rows.schema, StructField("values", ArrayType(DoubleType()))])
-    return rows.mapInArrow(measured, schema).select("row.*", array_to_vector("values").alias("features"))
+    found = rows.mapInArrow(measured, schema).select("row.*", "values")
+    for name, labels in _ENDS.items():
+        n, blocked = F.col("n"), F.col("blocked")
+        if fitting:
+            n = F.when(_half(), n - F.col("half_n")).otherwise(F.col("half_n"))
+            blocked = F.when(_half(), blocked - F.col("half_blocked")).otherwise(F.col("half_blocked"))
+        # Ten examples' worth of the usual share keep rare ends near it.
+        share = F.coalesce((blocked + 10 * usual) / (n + 10), F.lit(usual)).alias(name)
+        known = found.withColumn("end", _host_end(labels)).join(counts, "end", "left")
+        found = known.select(*found.columns, share)
+    return found.select(*urls.columns, array_to_vector(F.concat("values", F.array(*_ENDS))).alias("features"))
 
 
 def filter_urls(
@@ -102,7 +137,8 @@ def filter_urls(
 
     ``rules`` maps a host and path to ``allow`` or ``block``.  The longest rule that fits
     decides; elsewhere, trees trained on the URLs that rules decide.  They see at most about
-    ``training_urls`` distinct URLs, picked by a hash.  Null urls are judged as empty ones.
+    ``training_urls`` distinct URLs, picked by a hash; the shares of blocked URLs by suffix and
+    domain are counted over all of them.  Null urls are judged as empty ones.
     When the rules decide no URL, or all alike, there is nothing to learn and the rest gets
     the one verdict seen, or ``allow``.  Other columns of ``pages`` are ignored.
     """
@@ -112,28 +148,22 @@ def filter_urls(
     urls = with_host_and_path(pages.select("page_id", "url")).withColumn("rule", known)
     urls = urls.withColumn("decided", decided if rules else F.lit(None).cast("string"))
 
-    labelled = urls.where("decided IS NOT NULL").select("url", "host", "path", (F.col("decided") == "block").cast("double").alias("label"))
-    labelled = labelled.distinct()
+    is_blocked = (F.col("decided") == "block").cast("double").alias("label")
+    examples = urls.where("decided IS NOT NULL").select("url", "host", "path", is_blocked)
+    labelled = examples.distinct()
     share = min(1.0, training_urls / max(labelled.count(), 1))
     sample = written(labelled.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20)), "url-examples")
 
-    blocked: dict[str, list[float]] = {}
-    for host, n, positive in sample.groupBy("host").agg(F.count("*"), F.sum("label")).toLocalIterator():
-        for suffix in _suffixes(host):
-            entry = blocked.setdefault(suffix, [0.0, 0.0])
-            entry[0] += n
-            entry[1] += positive
     seen = {row["label"] for row in sample.select("label").distinct().collect()}
     if len(seen) < 2:
         learned = urls.withColumn("learned", F.lit("block" if seen == {1.0} else "allow"))
     else:
         usual = sample.agg(F.avg("label")).first()[0]
-        # Ten examples' worth of the usual share keep rare suffixes near it.
-        shares = {suffix: (positive + 10 * usual) / (n + 10) for suffix, (n, positive) in blocked.items()}
+        counts = small(written(count_blocked(examples), "url-host-ends"))
         # Both verdicts weigh the same, however many examples the rules give of each.
         weight = F.when(F.col("label") == 1, 0.5 / usual).otherwise(0.5 / (1 - usual)).alias("weight")
         trainer = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, weightCol="weight")
-        model = trainer.fit(_with_features(sample, shares, usual).select("features", "label", weight))
-        judged = model.transform(_with_features(urls, shares, usual))
+        model = trainer.fit(_with_features(sample, counts, usual, fitting=True).select("features", "label", weight))
+        judged = model.transform(_with_features(urls, counts, usual))
         learned = judged.withColumn("learned", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
     return learned.select("page_id", "host", "path", "rule", F.coalesce("decided", "learned").alias("verdict"))

@@ -7,6 +7,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from ridelake.llm import url_trees
 from ridelake.llm.lexicon_bpe import load_tokenizer
 from ridelake.llm.phrase_dedup import strip_repeated_passages, word_hashes
 from ridelake.llm.ppm_language import identify_languages
@@ -49,3 +50,10 @@ def test_patterned_words_are_told_apart(spark):
     docs = spark.createDataFrame([(1, f"{one} {rest}", "en"), (2, f"{other} {rest}", "en"), (3, f"{one} {rest}", "en")], SCHEMA)
     removed = strip_repeated_passages(docs).select("row.doc_id", "n_removed").collect()
     assert sorted(map(tuple, removed)) == [(1, 0), (2, 0), (3, 20)]
+
+
+def test_blocked_shares_count_every_example(spark):
+    urls = [("http://a.b.net/1", "a.b.net", 1.0), ("http://b.net/2", "b.net", 0.0), ("http://net/3", "net", 1.0), ("", "", 0.0)]
+    rows = spark.createDataFrame(urls * 3, "url string, host string, label double")
+    got = {r["end"]: (r["n"], r["blocked"]) for r in url_trees.count_blocked(rows).collect()}
+    assert got == {"net": (9, 6.0), "b.net": (6, 3.0), "": (3, 0.0)}
