@@ -228,11 +228,18 @@ def write_landed(landed: DataFrame, landing_path: str) -> None:
 
 
 def read_landed(spark, landing_path: str) -> DataFrame:
+    """Landed files (none before the first landing)."""
+    if not path_exists(spark, landing_path):
+        return spark.createDataFrame([], LANDED_SCHEMA)
     return spark.read.schema(LANDED_SCHEMA).parquet(landing_path).select(*LANDED_SCHEMA.fieldNames())
 
 
 def read_archive_log(spark, landing_path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_LOG_SCHEMA).parquet(f"{landing_path}/{ARCHIVE_LOG_DIR}")
+    """The archive log (empty before the first landing)."""
+    log_path = f"{landing_path}/{ARCHIVE_LOG_DIR}"
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], ARCHIVE_LOG_SCHEMA)
+    return spark.read.schema(ARCHIVE_LOG_SCHEMA).parquet(log_path)
 
 
 def land_archives(archives: DataFrame, landing_path: str) -> None:

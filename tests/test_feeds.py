@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.schemas import FEED_ARCHIVE_SCHEMA
 from ridelake.operators import feeds
+from ridelake.plans import jobs
 from ridelake.sources import feeds as feed_files
 from ridelake.sources.tables import lake_table
 from ridelake.streaming.common import file_stream, run_to_end
@@ -240,3 +241,14 @@ def test_incremental_landing_skips_archives_seen_before(spark, tmp_path):
     assert run() == first
     log = feed_files.read_archive_log(spark, landing)
     assert log.select("archive_path").distinct().count() == arch.count()
+
+
+def test_incremental_landing_reads_a_table_stored_as_a_folder(spark, tmp_path):
+    table = str(tmp_path / "feed_archives.parquet")
+    spark.createDataFrame([], FEED_ARCHIVE_SCHEMA).write.parquet(table)
+    assert jobs.incremental_feed_landing(spark, str(tmp_path)).count() == 0
+    archives(spark).repartition(3).write.mode("append").parquet(table)
+    landed = jobs.incremental_feed_landing(spark, str(tmp_path))
+    want = jobs.gtfs_feed_landing(spark, str(tmp_path))
+    assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, want.collect()))
+    assert landed.count() == 6
