@@ -1,10 +1,12 @@
 """Models over bronze: pickup hotspots, fare regression, duration and cancellation.
 
-- Hotspots: Lloyd's k-means per market.  Points stay distributed; each
-  iteration assigns every point to its nearest centre with a row-local
-  expression over the market's centre array (no shuffle) and averages the
-  assigned points with one ``groupBy``.  Only the centres, ``k`` per market,
-  reach the driver, to test convergence.
+- Hotspots: Lloyd's k-means per market.  Points stay distributed; a pass
+  assigns every point to its nearest centre with a row-local expression over
+  the market's centre array (no shuffle).  Only points about as far from two
+  centres can change sides in the next steps, so one task per market makes
+  many steps over a bounded number of these and the sums of all others, until
+  the centres have moved so far that a new pass is due.  Only the centres,
+  ``k`` per market, reach the driver.
 - Fare regression: ordinary least squares per market, solved in closed form
   from one pass of numerically stable moment aggregates
   (``var_pop``/``covar_pop`` merge partial results, so a hot market is
@@ -16,12 +18,16 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from ridelake.functions.columns import CANCELED, is_finite
+from ridelake.session import ship_package
 
 # ---------------------------------------------------------------- hotspots
 
@@ -29,6 +35,12 @@ from ridelake.functions.columns import CANCELED, is_finite
 #: Centres sent to every task; with more, the join shuffles.
 MAX_BROADCAST_CENTRES = 100_000
 
+#: Points of a market that one task moves centres over.
+NEAR_POINTS = 100_000
+
+#: Bands of gaps per doubling, and the band of points as far from two centres.
+BANDS, LOWEST_BAND = 4, -10_000
+
 
 def _pickup_points(trips: DataFrame) -> DataFrame:
     lat, lon = F.col("pickup_lat"), F.col("pickup_lon")
@@ -56,23 +68,42 @@ def _initial_centres(points: DataFrame, k: int, seed: int) -> list[tuple]:
     return centres
 
 
-def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Nearest centre of each point: smallest squared distance, then smallest id."""
+def _with_market(rows: DataFrame, markets: DataFrame, few: bool) -> DataFrame:
+    """Joins one row per market; that moves no other rows as long as there are few markets."""
+    return rows.join(F.broadcast(markets) if few else markets, "market")
+
+
+def _assign(points: DataFrame, centres: DataFrame, k: int, few: bool) -> DataFrame:
+    """Nearest of each point's up to k centres: smallest squared distance, then smallest id.
+
+    ``gap`` is how much farther away the next centre is; null if there is none.
+    """
     per_market = centres.groupBy("market").agg(
-        F.collect_list(F.struct("cluster_id", "clat", "clon")).alias("__c")
+        F.sort_array(F.collect_list(F.struct("cluster_id", "clat", "clon"))).alias("centres")
     )
-    # A join with the centres moves no points as long as there are few markets.
-    joined = points.join(F.broadcast(per_market) if centres.count() <= MAX_BROADCAST_CENTRES else per_market, "market")
-    nearest = F.array_min(
-        F.transform(
-            "__c",
-            lambda c: F.struct(
-                ((F.col("lat") - c["clat"]) ** 2 + (F.col("lon") - c["clon"]) ** 2).alias("d"),
-                c["cluster_id"].alias("cluster_id"),
-            ),
+
+    def squared(i: int) -> F.Column:
+        centre = F.get("centres", F.lit(i))
+        north, east = F.col("lat") - centre["clat"], F.col("lon") - centre["clon"]
+        return north * north + east * east
+
+    # One column per centre: array functions with lambdas take ten times as long.
+    distances, none = [f"d{i}" for i in range(k)], F.lit(None).cast("double")
+    at = F.coalesce(*[F.when(F.col(d) == F.col("nearest"), i) for i, d in enumerate(distances)])
+    second = F.least(none, none, *[F.when(F.col("at") != i, F.col(d)) for i, d in enumerate(distances)])
+    return (
+        _with_market(points, per_market, few)
+        .select("*", *[squared(i).alias(d) for i, d in enumerate(distances)])
+        .withColumn("nearest", F.least(none, none, *distances))
+        .withColumn("at", at)
+        .select(
+            "market",
+            "lat",
+            "lon",
+            F.get("centres", "at")["cluster_id"].alias("cluster_id"),
+            (F.sqrt(second) - F.sqrt("nearest")).alias("gap"),
         )
     )
-    return joined.select("market", "lat", "lon", nearest["cluster_id"].alias("cluster_id"))
 
 
 def _means(assigned: DataFrame) -> DataFrame:
@@ -81,49 +112,106 @@ def _means(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _close(a: float, b: float, tol: float) -> bool:
-    return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+def _near_and_far(assigned: DataFrame, near_points: int, few: bool) -> DataFrame:
+    """Points that may soon change their centre, and all others added up per centre.
+
+    Points are banded by the logarithm of ``gap``.  A market's lowest bands, together up to
+    ``near_points`` points, are near and stay single, equal points in one row.  For the
+    others ``near_lat`` is null.  ``last`` is the highest near band, null if none is.
+    """
+    band = F.when(F.col("gap") == 0, LOWEST_BAND).otherwise(F.floor(BANDS * F.log2("gap")))
+    banded = assigned.withColumn("band", band.cast("int"))
+    running = F.sum("n").over(Window.partitionBy("market").orderBy(F.col("band").asc_nulls_last()))
+    last = (
+        banded.groupBy("market", "band")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("market", "band", running.alias("n"))
+        .groupBy("market")
+        .agg(F.max(F.when(F.col("n") <= near_points, F.col("band"))).alias("last"))
+    )
+    near = F.col("band") <= F.col("last")
+    single = [F.when(near, F.col(c)).alias(f"near_{c}") for c in ("lat", "lon")]
+    return (
+        _with_market(banded, last, few)
+        .groupBy("market", "cluster_id", "last", *single)
+        .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n"))
+    )
+
+
+def _move_centres(centres: pd.DataFrame, rows: pd.DataFrame, tol: float) -> pd.DataFrame:
+    """Steps of Lloyd's algorithm for one market, as many as its near points allow.
+
+    A far point keeps its centre as long as no centre has moved by half the point's gap.
+    """
+    centres = centres.sort_values("cluster_id")
+    ids, at = centres["cluster_id"].to_numpy(), centres[["clat", "clon"]].to_numpy()
+    is_far = rows["near_lat"].isna().to_numpy()
+    n = rows["n"].to_numpy(float)
+    # The far points' sums and numbers by centre, and the near points one by one.
+    far = np.zeros((len(ids), 3))
+    sums = np.column_stack([rows["lat"] * n, rows["lon"] * n, n])
+    far[np.searchsorted(ids, rows["cluster_id"][is_far])] = sums[is_far]
+    near_lat, near_lon, weight = (column[~is_far] for column in (rows["near_lat"].to_numpy(), rows["near_lon"].to_numpy(), n))
+    last = rows["last"].iloc[0]
+    reach = np.inf if not is_far.any() else 0.0 if pd.isna(last) else 0.499 * 2 ** ((last + 1) / BANDS)
+    start, settled = at, False
+    while not settled and np.hypot(*(at - start).T).max() <= reach:
+        nearest, least = np.zeros(len(weight), int), np.full(len(weight), np.inf)
+        for i, (lat, lon) in enumerate(at):
+            distance = (near_lat - lat) ** 2 + (near_lon - lon) ** 2
+            nearest[distance < least] = i
+            np.minimum(least, distance, out=least)
+        added = (weight * near_lat, weight * near_lon, weight)
+        sums = far + np.column_stack([np.bincount(nearest, value, len(ids)) for value in added])
+        kept = sums[:, 2] > 0
+        moved = sums[kept, :2] / sums[kept, 2:]
+        scale = np.maximum(1, np.maximum(abs(moved), abs(at[kept])))
+        settled = bool(kept.all() and (abs(moved - at[kept]) <= tol * scale).all())
+        ids, at, start, far = ids[kept], moved, start[kept], far[kept]
+    return pd.DataFrame(
+        {"market": centres["market"].iloc[0], "cluster_id": ids, "clat": at[:, 0], "clon": at[:, 1], "settled": settled}
+    )
 
 
 def pickup_hotspot_clusters(
-    trips: DataFrame, k: int = 8, tol: float = 1e-12, seed: int = 17
+    trips: DataFrame, k: int = 8, tol: float = 1e-12, seed: int = 17, near_points: int = NEAR_POINTS
 ) -> DataFrame:
     """k pickup hotspots per market: centres equal the means of their nearest points.
 
     Iterates until the centres stop moving (a fixed point of Lloyd's
-    algorithm); clusters that lose all points are dropped.  Each iteration
-    reassigns only the points of markets whose centres still moved, so a
-    market that converges early costs nothing further until the final pass.
+    algorithm); clusters that lose all points are dropped.  Each pass reads
+    only the points of markets whose centres still move, so a market that
+    converges early costs nothing further until the final pass.
+    ``near_points`` bounds the points of a market that one task works on; it
+    changes the number of passes, not the result.
     """
     spark = trips.sparkSession
+    ship_package(spark)
     points = _pickup_points(trips).persist(StorageLevel.MEMORY_AND_DISK)
     schema = "market string, cluster_id int, clat double, clon double"
     centres_by_market: dict = {}
-    for m, c, la, lo in _initial_centres(points, k, seed):
-        centres_by_market.setdefault(m, []).append((m, c, la, lo))
-    active = set(centres_by_market)
     try:
+        for m, c, la, lo in _initial_centres(points, k, seed):
+            centres_by_market.setdefault(m, []).append((m, c, la, lo))
+        few = len(centres_by_market) * k <= MAX_BROADCAST_CENTRES
+        active = set(centres_by_market)
         while active:
-            moving = [row for m in active for row in centres_by_market[m]]
-            centres = spark.createDataFrame(moving, schema)
-            # A hash-set membership test on the market; the set has one entry per market.
-            rows = _means(_assign(points.where(F.col("market").isin(sorted(active))), centres)).collect()
-            updated: dict = {}
-            for r in rows:
-                updated.setdefault(r["market"], []).append((r["market"], r["cluster_id"], r["clat"], r["clon"]))
-            still = set()
+            centres = spark.createDataFrame([row for m in active for row in centres_by_market[m]], schema)
+            # The join with the centres keeps the points of these markets only.
+            rows = _near_and_far(_assign(points, centres, k, few), near_points, few)
+            moved = (
+                centres.groupBy("market")
+                .cogroup(rows.groupBy("market"))
+                .applyInPandas(partial(_move_centres, tol=tol), f"{schema}, settled boolean")
+                .collect()
+            )
             for m in active:
-                new = sorted(updated.get(m, []), key=lambda t: t[1])
-                old = {c: (la, lo) for _, c, la, lo in centres_by_market[m]}
-                stable = len(new) == len(old) and all(
-                    c in old and _close(old[c][0], la, tol) and _close(old[c][1], lo, tol) for _, c, la, lo in new
-                )
-                centres_by_market[m] = new
-                if not stable:
-                    still.add(m)
-            active = still
+                centres_by_market[m] = []
+            for m, c, la, lo, _ in moved:
+                centres_by_market[m].append((m, c, la, lo))
+            active = {r["market"] for r in moved if not r["settled"]}
         current = [row for rows_ in centres_by_market.values() for row in rows_]
-        final = _means(_assign(points, spark.createDataFrame(current, schema))).collect()
+        final = _means(_assign(points, spark.createDataFrame(current, schema), k, few)).collect()
     finally:
         points.unpersist()
     return spark.createDataFrame(
