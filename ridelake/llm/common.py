@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.session import new_run_folder
+from ridelake.sources.tables import file_system
 
 #: Odd multiplier of the polynomial that combines word hashes into window hashes.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -34,6 +36,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder in the cluster's shared folder, for files that are needed only inside the block."""
+    path = new_run_folder(spark, name)
+    try:
+        yield path
+    finally:
+        fs, folder = file_system(spark, path)
+        fs.delete(folder, True)
+
+
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, each query's shuffle files go when it ends; else they stay until garbage collection."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 bytes of an Arrow string column; null becomes empty."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]

@@ -18,11 +18,12 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import mixed, small
+from ridelake.llm.common import mixed, passing_folder, passing_shuffles, small
 from ridelake.session import ship_package
 
 #: Split pattern that belongs to byte-level rank files.
@@ -126,9 +127,37 @@ def _stride(length: int) -> int:
     return HEADER + 2 * length + 1
 
 
-def _number(value: str, size: int) -> Column:
-    """A whole number as ``size`` bytes, most significant first."""
-    return F.unhex(F.lpad(F.hex(F.coalesce(value, F.lit(0)).cast("bigint")), 2 * size, "0"))
+def _records(rows: pa.RecordBatch, length: int) -> bytes:
+    """The records of sequences, one behind the other."""
+    layout = [("known", "u1"), ("doc_id", ">i8"), ("part", ">i4"), ("n_tokens", ">i4"), ("tokens", f"V{2 * length}")]
+    out = np.zeros(rows.num_rows, [*layout, ("end", "u1")])
+    out["known"] = rows["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+    out["doc_id"] = rows["doc_id"].fill_null(0).to_numpy()
+    out["part"], out["n_tokens"] = rows["part"].to_numpy(), rows["n_tokens"].to_numpy()
+    out["tokens"] = np.frombuffer(b"".join(rows["tokens"].to_pylist()), f"V{2 * length}")
+    out["end"] = ord("\n")
+    return out.tobytes()
+
+
+def _shard_records(ordered: DataFrame, length: int, shard_sequences: int) -> DataFrame:
+    """Records of whole Parquet files, each the sequences of one shard in order: (shard, slot, records).
+
+    A row holds the records of up to 1,024 slots, from ``slot`` on, without the last line feed.
+    """
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                for rows in pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches(1024):
+                    slot = rows["slot"][0].as_py()
+                    columns = [[slot // shard_sequences], [slot], [_records(rows, length)[:-1]]]
+                    types = (pa.int32(), pa.int64(), pa.binary())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)],
+                        ["shard", "slot", "records"],
+                    )
+
+    return ordered.select("content").mapInArrow(lay_out, "shard int, slot bigint, records binary")
 
 
 def write_training_order(
@@ -146,15 +175,38 @@ def write_training_order(
     The table's columns are those of ``read_shards``; other columns of ``docs`` are ignored.
     Repeated rows are separate sequences, and null and empty texts give none.
 
-    Texts are encoded once, into the folder ``encoded``.  A sequence's number is its row in
-    its file there plus the rows of the files before, so numbers are dense without a sort.
+    Texts are encoded once, into compressed files.  A sequence's number is its row in its
+    file there plus the rows of the files before, so numbers are dense without a sort.  The
+    shuffle into training order ends in compressed files too, and records get their full
+    size only when the encoded texts and the shuffle's files are gone: at no time does the
+    disk hold all of them.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    token_sequences(docs, ranks, length).write.option("compression", "zstd").parquet(f"{path}/encoded")
-    encoded = spark.read.schema("doc_id bigint, part int, n_tokens int, tokens binary").parquet(f"{path}/encoded")
-    encoded = encoded.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    files = sorted(map(tuple, encoded.groupBy("file").count().collect()))
+    with passing_folder(spark, "ordered-sequences") as ordered:
+        with passing_folder(spark, "encoded-texts") as encoded:
+            token_sequences(docs, ranks, length).write.option("compression", "zstd").parquet(encoded)
+            with passing_shuffles(spark):
+                _write_ordered(spark, encoded, ordered, key, length, shard_sequences)
+        (
+            _shard_records(spark.read.format("binaryFile").load(ordered), length, shard_sequences)
+            .sortWithinPartitions("shard", "slot")
+            # The text writer puts the bytes down as they are, with a line feed behind each row.
+            .select("shard", F.col("records").cast("string"))
+            .write.partitionBy("shard")
+            .option("compression", "none")
+            .text(f"{path}/shards")
+        )
+    return read_shards(spark, path, length, shard_sequences)
+
+
+def _write_ordered(
+    spark: SparkSession, encoded: str, ordered: str, key: int, length: int, shard_sequences: int
+) -> None:
+    """Give every encoded sequence its slot and write them in order, one compressed file per shard."""
+    rows = spark.read.schema("doc_id bigint, part int, n_tokens int, tokens binary").parquet(encoded)
+    rows = rows.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = sorted(map(tuple, rows.groupBy("file").count().collect()))
     firsts = list(accumulate((count for _, count in files), initial=0))
     order = SlotPermutation(firsts[-1], key)
     before = spark.createDataFrame(
@@ -165,23 +217,19 @@ def write_training_order(
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(order.slots(numbers.to_numpy()))
 
-    placed = encoded.join(small(before), "file").withColumn("slot", slot(F.col("before") + F.col("row")))
+    placed = rows.join(small(before), "file").withColumn("slot", slot(F.col("before") + F.col("row")))
     shards = max(1, math.ceil(firsts[-1] / shard_sequences))
     # A task writes a run of shards: few enough to keep all cores busy, and at most about 1 GB.
     run = max(1, min(TASK_BYTES // (shard_sequences * _stride(length)), shards // spark.sparkContext.defaultParallelism))
-    known = F.when(F.col("doc_id").isNull(), F.lit(b"\0")).otherwise(F.lit(b"\1"))
-    record = F.concat(known, _number("doc_id", 8), _number("part", 4), _number("n_tokens", 4), "tokens")
     (
         placed.withColumn("shard", F.expr(f"int(slot div {shard_sequences})"))
         .repartitionById(math.ceil(shards / run), F.expr(f"int(shard div {run})"))
         .sortWithinPartitions("shard", "slot")
-        # The text writer puts the bytes down as they are, with a line feed behind each record.
-        .select("shard", record.cast("string").alias("record"))
+        .select("slot", "doc_id", "part", "n_tokens", "tokens", "shard")
         .write.partitionBy("shard")
-        .option("compression", "none")
-        .text(f"{path}/shards")
+        .option("compression", "zstd")
+        .parquet(ordered)
     )
-    return read_shards(spark, path, length, shard_sequences)
 
 
 def read_shards(spark: SparkSession, path: str, length: int = 1024, shard_sequences: int = 8192) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -22,6 +24,7 @@ from ridelake.llm import (
     training_order,
     url_trees,
 )
+from ridelake.session import shared_root
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, block int, row string, kept string"
 QUESTION = "Alice has 12 apples and gives Bob 5 of them. How many apples does Alice have left after that day?"
@@ -142,6 +145,27 @@ def test_training_order_of_no_text(docs, tmp_path):
     assert table.count() == 0 and table.columns == ["slot", "doc_id", "part", "n_tokens", "tokens", "shard"]
 
 
+def test_training_order_leaves_only_its_shards(spark, docs, tmp_path):
+    def held():
+        """Shuffle files, and Parquet files in the shared folder."""
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        shuffled = {file for folder in blocks.localDirs() for file in Path(str(folder)).rglob("shuffle_*.data")}
+        return shuffled | set(Path(shared_root(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="utf-8") as file:
+        ranks = file.read()
+    docs.count()
+    before = held()
+    table = training_order.write_training_order(docs, ranks, str(tmp_path / "order"), length=64, shard_sequences=16)
+    for _ in range(100):  # Spark removes shuffle files in the background
+        if held() <= before:
+            break
+        time.sleep(0.1)
+    assert held() <= before
+    assert [folder.name for folder in (tmp_path / "order").iterdir()] == ["shards"]
+    assert table.count() > 16
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 100, 4097])
 def test_slots_are_a_permutation(size):
     order = training_order.SlotPermutation(size, key=9)
