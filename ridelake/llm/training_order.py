@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.common import mixed, passing_folder, passing_shuffles, small
 from ridelake.session import ship_package
+from ridelake.sources.tables import path_exists
 
 #: Split pattern that belongs to byte-level rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -182,6 +183,8 @@ def write_training_order(
     disk hold all of them.
     """
     spark = docs.sparkSession
+    if path_exists(spark, f"{path}/shards"):
+        raise FileExistsError(f"{path} already holds a training order")
     ship_package(spark)
     with passing_folder(spark, "ordered-sequences") as ordered:
         with passing_folder(spark, "encoded-texts") as encoded:

@@ -164,6 +164,8 @@ def test_training_order_leaves_only_its_shards(spark, docs, tmp_path):
     assert held() <= before
     assert [folder.name for folder in (tmp_path / "order").iterdir()] == ["shards"]
     assert table.count() > 16
+    with pytest.raises(FileExistsError):
+        training_order.write_training_order(docs, ranks, str(tmp_path / "order"))
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 100, 4097])
