@@ -5,7 +5,8 @@ its last words, each one fewer, are.  So the frequent phrases of one level are c
 a double-array trie and broadcast, and every text position walks the trie at the same time,
 one word per step, with numpy.  Positions whose walk and whose right neighbour's walk are both
 accepted begin a candidate of the next level.  Tasks count what begins at accepted positions,
-and Spark sums the counts.
+and Spark sums the counts.  Until then a candidate is a single number, made of its place in the
+trie and its last word; only those that prove frequent are spelled out.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import text_bytes, written
+from ridelake.llm.common import small_batches, text_bytes, written
 from ridelake.session import ship_package
 
 #: Lower-cases A-Z and turns every character that ends a piece into a full stop.
@@ -31,6 +32,9 @@ _FOLD = bytes(ord(".") if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 el
 #: Bytes of text whose words are held at once.
 _SLICE = 1 << 21
 
+#: Bytes of text that a task takes in at once.
+_BATCH = 1 << 23
+
 #: Groups in which the phrases of a language are ranked before the whole language is.
 _HEATS = 64
 
@@ -58,6 +62,27 @@ class PhraseTrie:
         at = np.clip(self.base[states] + symbols, 0, len(self.check) - 1)
         return np.where(self.check[at] == states, at, 0)
 
+    def numbers(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """One number for each phrase of the trie together with a word that follows it."""
+        return states * (len(self.symbols) + 1) + symbols
+
+    def spelled(self, numbers: np.ndarray, size: int) -> tuple[pa.Array, pa.Array]:
+        """Language and words of phrases of ``size`` words, by their numbers."""
+        words = pa.array([b"", *self.symbols], pa.binary())
+        states, symbols = np.divmod(numbers, len(self.symbols) + 1)
+        parts = [words.take(pa.array(symbols))]
+        for _ in range(size - 1):
+            parents = self.check[states]
+            parts.insert(0, words.take(pa.array(states - self.base[parents])))
+            states = parents
+        langs = {state: lang for lang, state in self.roots.items()}
+        return pa.array([langs[state] for state in states.tolist()], pa.string()), _joined(parts)
+
+
+def _joined(words: list[pa.Array]) -> pa.Array:
+    """Phrases from their first words, their second words and so on."""
+    return pc.binary_join_element_wise(*words, b" ")
+
 
 def _add_children(trie: PhraseTrie, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Give each distinct (state, symbol) a place of its own; returns the place of every pair.
@@ -114,7 +139,8 @@ def compile_trie(langs: pa.Array, phrases: pa.Array) -> PhraseTrie:
             states = _add_children(trie, states, symbols.astype(np.int64) + 1)
     used = int(np.flatnonzero(trie.check != _FREE)[-1]) + 1
     # The last place stays taken, so that no step beyond the array finds a child.
-    trie.check, trie.base = np.append(trie.check[:used], _TAKEN), np.append(trie.base[:used], 0)
+    trie.check = np.append(trie.check[:used], _TAKEN).astype(np.int32)
+    trie.base = np.append(trie.base[:used], 0).astype(np.int32)
     return trie
 
 
@@ -146,47 +172,43 @@ def _numbered(text: bytes) -> tuple[np.ndarray, list[bytes]]:
     return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), list(numbers)
 
 
-def _walked(ids: np.ndarray, words: list[bytes], steps: int, trie: PhraseTrie | None, lang: str) -> np.ndarray:
-    """State of each position after ``steps`` words; 0 where they are no known phrase.
-
-    Without a trie, runs of words within a piece are told apart by numbers of their own.
-    """
-    if trie:
-        symbols = np.fromiter((trie.symbols.get(word, 0) for word in words), np.int64, len(words))[ids]
-        states = np.full(len(ids), trie.roots.get(lang, 0))
-        for i in range(steps):
-            states = trie.step(states[: len(ids) - i], symbols[i:])
-        return states
-    states = np.ones(len(ids), np.int64)
-    for i in range(steps):
-        before, after = states[: len(ids) - i], ids[i:]
-        runs = np.unique(before * len(words) + after, return_inverse=True)[1] + 1
-        states = np.where((before > 0) & (after > 0), runs, 0)
-    return states
-
-
-def _phrase_counts(text: bytes, size: int, trie: PhraseTrie | None, lang: str) -> tuple[pa.Array, np.ndarray]:
-    """Phrases of ``size`` words in a text that may be frequent, and how often each occurs there."""
+def _phrase_counts(text: bytes, size: int) -> tuple[pa.Array, np.ndarray]:
+    """Phrases of ``size`` words in a text, and how often each occurs there."""
     ids, words = _numbered(text)
     spelled = pa.array(words, pa.binary())
     if size == 1:
         return spelled[1:], np.bincount(ids, minlength=len(words))[1:]
     if len(ids) < size:
         return pa.array([], pa.binary()), np.zeros(0, np.int64)
-    states = _walked(ids, words, size - 1, trie, lang)
+    # Runs of words within a piece are told apart by numbers of their own.
+    runs = ids
+    for i in range(1, size):
+        before, after = runs[:-1], ids[i:]
+        known = np.unique(before * len(words) + after, return_inverse=True)[1] + 1
+        runs = np.where((before > 0) & (after > 0), known, 0)
+    found, first, counts = np.unique(runs, return_index=True, return_counts=True)
+    first, counts = first[found > 0], counts[found > 0]
+    return _joined([spelled.take(pa.array(ids[first + i])) for i in range(size)]), counts
+
+
+def _candidate_counts(text: bytes, size: int, trie: PhraseTrie, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the phrases of ``size`` words that may be frequent, and how often each occurs in a text."""
+    ids, words = _numbered(text)
+    if len(ids) < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    symbols = np.fromiter((trie.symbols.get(word, 0) for word in words), np.int64, len(words))[ids]
+    states = np.full(len(ids), trie.roots.get(lang, 0))
+    for i in range(size - 1):
+        states = trie.step(states[: len(ids) - i], symbols[i:])
     begins = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
-    _, first, counts = np.unique(
-        states[begins] * len(words) + ids[begins + size - 1], return_index=True, return_counts=True
-    )
-    parts = [spelled.take(pa.array(ids[begins[first] + i])) for i in range(size)]
-    return pc.binary_join_element_wise(*parts, b" "), counts
+    return np.unique(trie.numbers(states[begins], symbols[begins + size - 1]), return_counts=True)
 
 
-def count_phrases(docs: DataFrame, size: int, trie: Broadcast | None = None) -> DataFrame:
-    """How often phrases of ``size`` words occur within pieces: (lang, phrase, n).
+def count_phrases(docs: DataFrame, size: int, least: int = 1, trie: Broadcast | None = None) -> DataFrame:
+    """Phrases of ``size`` words that occur ``least`` times or more within pieces: (lang, phrase, n).
 
     With the trie of the frequent phrases one word shorter, phrases that cannot be frequent
-    are left out.
+    are left out, and the others are shuffled and summed as numbers.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,13 +218,23 @@ def count_phrases(docs: DataFrame, size: int, trie: Broadcast | None = None) ->
                 by_lang[lang].append(text)
             for lang, texts in by_lang.items():
                 for text in _slices(texts):
-                    phrases, counts = _phrase_counts(text, size, trie.value if trie else None, lang)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(phrases)), phrases, pa.array(counts)], ["lang", "phrase", "n"]
-                    )
+                    if trie:
+                        numbers, counts = _candidate_counts(text, size, trie.value, lang)
+                        found = {"number": pa.array(numbers)}
+                    else:
+                        phrases, counts = _phrase_counts(text, size)
+                        found = {"lang": pa.repeat(lang, len(phrases)), "phrase": phrases}
+                    yield pa.RecordBatch.from_pydict(found | {"n": pa.array(counts)})
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, phrases = trie.value.spelled(batch.column("number").to_numpy(), size)
+            yield pa.RecordBatch.from_pydict({"lang": langs, "phrase": phrases, "n": batch.column("n")})
 
-    rows = docs.mapInArrow(counted, "lang string, phrase binary, n bigint")
-    return rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    keys = {"number": "bigint"} if trie else {"lang": "string", "phrase": "binary"}
+    rows = docs.mapInArrow(counted, ", ".join(f"{key} {kind}" for key, kind in keys.items()) + ", n bigint")
+    sums = rows.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return sums.mapInArrow(spelled, "lang string, phrase binary, n bigint") if trie else sums
 
 
 def _trie_of(frequent: DataFrame, most_bytes: int) -> Broadcast | None:
@@ -273,14 +305,14 @@ def find_collocations(
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text <> ''")
-    words = written(count_phrases(texts, 1), "phrases-1")
-    levels = [words.where(F.col("n") >= min_count)]
-    for size in range(2, max_words + 1):
-        trie = _trie_of(levels[-1], trie_bytes)
-        frequent = count_phrases(texts, size, trie).where(F.col("n") >= min_count)
-        levels.append(written(frequent, f"phrases-{size}"))
-        if trie:
-            trie.destroy()
+    with small_batches(docs.sparkSession, _BATCH):
+        words = written(count_phrases(texts, 1), "phrases-1")
+        levels = [words.where(F.col("n") >= min_count)]
+        for size in range(2, max_words + 1):
+            trie = _trie_of(levels[-1], trie_bytes)
+            levels.append(written(count_phrases(texts, size, min_count, trie), f"phrases-{size}"))
+            if trie:
+                trie.destroy()
     counts = levels[0]
     for level in levels[1:]:
         counts = counts.union(level)

@@ -59,6 +59,18 @@ def passing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Inside the block, Python gets rows in batches of about ``most_bytes``, which bounds what a task holds at once."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, "64m")
+    spark.conf.set(name, str(most_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 bytes of an Arrow string column; null becomes empty."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]

@@ -9,7 +9,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from ridelake.llm import collocations
 from ridelake.llm.collocations import compile_trie, find_collocations
 
 SCHEMA = "doc_id bigint, text string, lang string, phrase string, n int, words string, rank int"
@@ -78,3 +80,30 @@ def test_trie_accepts_its_phrases_only():
         for word, state in zip(words, firsts, strict=True):
             ends = trie.step(np.full(len(words), state), symbols)
             assert [(lang, word + b" " + other) in phrases for other in words] == (ends > 0).tolist()
+
+
+def test_numbered_phrases_are_spelled_out():
+    trie = compile_trie(pa.array(["en", "fr", "en"]), pa.array([b"ice cream", b"ice cream", b"cream tea"]))
+    ice, cream, tea = (np.array([trie.symbols[word]]) for word in (b"ice", b"cream", b"tea"))
+    ends = [trie.step(trie.step(np.array([trie.roots[lang]]), ice), cream) for lang in ("en", "fr")]
+    langs, phrases = trie.spelled(np.concatenate([trie.numbers(end, tea) for end in ends]), 3)
+    assert (langs.to_pylist(), phrases.to_pylist()) == (["en", "fr"], [b"ice cream tea"] * 2)
+
+
+def test_tasks_take_in_a_few_megabytes_at_once(spark, monkeypatch):
+    text = F.repeat(F.lit("ice cream. "), F.lit(100_000))
+    docs = spark.range(0, 30, 1, 1).select(text.alias("text"), F.lit("en").alias("lang"))
+    largest, written = [], collocations.written
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes])})
+
+    def noted(df, name):
+        largest.append(docs.mapInArrow(sizes, "size bigint").agg(F.max("size")).first()[0])
+        return written(df, name)
+
+    monkeypatch.setattr(collocations, "written", noted)
+    (best,) = find_collocations(docs).collect()
+    assert (best["phrase"], best["a"]) == ("ice cream", 3_000_000)
+    assert len(largest) == 3 and max(largest) < 12_000_000
