@@ -7,12 +7,14 @@ texts stay UTF-8 bytes from Arrow to the hash functions.
 
 from __future__ import annotations
 
+import ctypes
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,30 @@ def small_batches(spark: SparkSession, most_bytes: int) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers wait for their next task beside the executor's own work.  What they freed
+    stays with them otherwise, which can be several times what they use.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def releasing(
+    step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``step``, a function for ``mapInArrow``, with freed memory returned when its task ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        release_memory()
+
+    return run
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """UTF-8 bytes of an Arrow string column; null becomes empty."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
@@ -119,13 +145,13 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed(out)
 
 
-def text_slices(texts: list[str], most: int) -> Iterator[tuple[int, int]]:
-    """Ranges that split ``texts`` after about ``most`` characters each."""
+def text_slices(column: pa.Array, most: int) -> Iterator[tuple[int, list[str]]]:
+    """A string column in slices of about ``most`` bytes: first row and texts of each; null becomes empty."""
     start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= most or i + 1 == len(texts):
-            yield start, i + 1
+    for i, length in enumerate(pc.binary_length(column).to_pylist()):
+        size += length or 0
+        if size >= most or i + 1 == len(column):
+            yield start, [text or "" for text in column.slice(start, i + 1 - start).to_pylist()]
             start, size = i + 1, 0
 
 

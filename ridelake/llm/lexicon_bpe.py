@@ -33,7 +33,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import Split
 
-from ridelake.llm.common import text_slices
+from ridelake.llm.common import releasing, text_slices
 from ridelake.session import ship_package
 
 #: Characters encoded together.
@@ -268,9 +268,9 @@ class LexiconEncoder:
         return encoded, texts_back
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load_encoder(tokenizer: WordTokenizer, file: str) -> LexiconEncoder:
-    """The encoder for a lexicon file, built once per process."""
+    """The encoder for a lexicon file, built once per process; that of an earlier file goes, with all it remembers."""
     return LexiconEncoder(tokenizer, file)
 
 
@@ -286,6 +286,7 @@ def frequent_words(docs: DataFrame, tokenizer: WordTokenizer, most: int) -> Data
             [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"]
         )
 
+    @releasing
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks: Counter[str] = Counter()
         read = 0
@@ -331,13 +332,13 @@ def encode_documents(docs: DataFrame, definition: str, lexicon_words: int = 200_
     spark.sparkContext.addFile(path)
     encoder = LexiconEncoder(tokenizer, os.path.basename(path))
 
+    @releasing
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("row")
-            texts = [text or "" for text in column.field("text").to_pylist()]
-            for start, end in text_slices(texts, _SLICE):
-                rows = column.slice(start, end - start)
-                ids, back = encoder.encode(texts[start:end])
+            for start, texts in text_slices(column.field("text"), _SLICE):
+                rows = column.slice(start, len(texts))
+                ids, back = encoder.encode(texts)
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([rows, lists, pa.array(back, pa.string())], ["row", "ids", "decoded"])

@@ -19,6 +19,9 @@ A phrase or window adds one row per block to a shuffle, not one per occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
 
-from ridelake.llm.common import MULTIPLIER, mixed, text_bytes, window_hashes, with_blocks, word_spans
+from ridelake.llm.common import MULTIPLIER, mixed, release_memory, text_bytes, window_hashes, with_blocks, word_spans
 from ridelake.session import ship_package
 
 #: Latin-1 characters that stand for one word in an automaton.  Words that share them
@@ -84,6 +87,18 @@ class _Block:
         self.whole = np.arange(len(self.windows)) + window <= last
 
 
+def _releasing(step: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    """``step``, which works on one block, with the memory of its arrays returned when it ends."""
+
+    @wraps(step)
+    def run(*args: object) -> pa.Table:
+        result = step(*args)
+        release_memory()
+        return result
+
+    return run
+
+
 def _smallest(values: np.ndarray, size: int) -> np.ndarray:
     """Smallest value in each run of ``size`` values."""
     span = 1
@@ -101,6 +116,7 @@ def _picked(block: _Block, window: int, phrase: int) -> np.ndarray:
     return _smallest(window_hashes(block.hashes, phrase), window - phrase + 1)[block.whole]
 
 
+@_releasing
 def _block_phrases(key: tuple, table: pa.Table, window: int, phrase: int) -> pa.Table:
     picked = np.unique(_picked(_Block(table, window), window, phrase))
     return pa.table({"block": pa.repeat(key[0], len(picked)), "phrase": picked.view(np.int64)})
@@ -121,6 +137,7 @@ def _located(block: _Block, phrases: np.ndarray, phrase: int) -> np.ndarray:
     return after[after % _CODE == 0] // _CODE - phrase
 
 
+@_releasing
 def _repeated_candidates(key: tuple, docs: pa.Table, phrases: pa.Table, window: int, phrase: int) -> pa.Table:
     """Distinct windows around located phrases, with the block's first document that has them."""
     block = _Block(docs, window)
@@ -142,6 +159,7 @@ def _repeated_candidates(key: tuple, docs: pa.Table, phrases: pa.Table, window:
     )
 
 
+@_releasing
 def _strip(docs: pa.Table, earlier: pa.Table, window: int) -> pa.Table:
     """The block's documents without the words that repeated windows cover."""
     block = _Block(docs, window)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ridelake.llm.common import text_slices, window_hashes
+from ridelake.llm.common import releasing, text_slices, window_hashes
 from ridelake.session import ship_package
 
 #: Units of measure and currencies, as they stand after numbers.
@@ -227,14 +227,14 @@ def find_benchmark_questions(
     found = docs.sparkSession.createDataFrame([], schema)
     for questions in question_blocks(benchmark, window, min_share, passage, block_bytes):
 
+        @releasing
         def searched(batches: Iterator[pa.RecordBatch], questions: Questions = questions) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("doc_id").to_pylist()
-                texts = [text or "" for text in batch.column("text").to_pylist()]
                 rows = [
                     (ids[start + doc], questions.ids[item], words, changed)
-                    for start, end in text_slices(texts, _SLICE)
-                    for doc, item, words, changed in questions.found(texts[start:end])
+                    for start, texts in text_slices(batch.column("text"), _SLICE)
+                    for doc, item, words, changed in questions.found(texts)
                 ]
                 columns = zip(*rows, strict=True) if rows else [[]] * 4
                 yield pa.RecordBatch.from_arrays(
@@ -259,12 +259,12 @@ def without_benchmark_questions(
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     for questions in question_blocks(benchmark, window, min_share, passage, block_bytes):
 
+        @releasing
         def cleaned(batches: Iterator[pa.RecordBatch], questions: Questions = questions) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts = [text or "" for text in batch.column("row").field("text").to_pylist()]
-                clean = np.ones(len(texts), bool)
-                for start, end in text_slices(texts, _SLICE):
-                    clean[[start + hit[0] for hit in questions.found(texts[start:end])]] = False
+                clean = np.ones(len(batch), bool)
+                for start, texts in text_slices(batch.column("row").field("text"), _SLICE):
+                    clean[[start + hit[0] for hit in questions.found(texts)]] = False
                 yield batch.filter(pa.array(clean))
 
         rows = rows.mapInArrow(cleaned, rows.schema)
